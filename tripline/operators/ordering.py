@@ -1,0 +1,28 @@
+"""Previews, sorts and top-k.  A sort followed by a limit runs as a per-task
+top-k and a merge (``TakeOrderedAndProject``), never as a full sort."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+
+def preview(df: DataFrame, n: int = 100) -> DataFrame:
+    """Any ``n`` rows (fewer if the table is smaller); which rows is not defined."""
+    return df.limit(n)
+
+
+def sort_by_aggregate(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows sorted by the given order (a range-partitioned distributed sort)."""
+    return df.orderBy(*order)
+
+
+def top_k_rows(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows in the given order."""
+    return df.orderBy(*order).limit(k)
+
+
+def top_k_groups(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` groups of an aggregated frame in the given order."""
+    return df.orderBy(*order).limit(k)
