@@ -225,3 +225,30 @@ def zone_pair_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zone_labels(_t(spark, data_dir, "zones"))
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of zones over green and yellow trips."""
+    from tripline.plans.zone_flow import zone_flow_rank as plan
+    from tripline.session import checkpoint_root
+
+    configure(spark)
+    checkpoint_root(spark)
+    trips = _t(spark, data_dir, "green_trips").select("PULocationID", "DOLocationID").unionByName(
+        _t(spark, data_dir, "yellow_trips").select("PULocationID", "DOLocationID")
+    )
+    return plan(trips, _t(spark, data_dir, "zones"))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the yellow trip duration model and score the held-out months."""
+    from tripline.plans.models import trip_duration_model as plan
+
+    return plan(_t(spark, data_dir, "yellow_trips"), _t(spark, data_dir, "zones"))
+
+
+def tip_given_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the card-tip model on green and yellow trips and score the held-out months."""
+    from tripline.plans.models import tip_given_model as plan
+
+    return plan(_t(spark, data_dir, "green_trips"), _t(spark, data_dir, "yellow_trips"))

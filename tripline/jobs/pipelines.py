@@ -149,3 +149,27 @@ def layout_scan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.materialize_fhv_typed(fhv, f"{db}.fhv_plain")
     warehouse.partition_fhv_by_pickup_day(fhv, f"{db}.fhv_by_pickup_day")
     return warehouse.layout_scan_comparison(spark, f"{db}.fhv_plain", f"{db}.fhv_by_pickup_day")
+
+
+def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split yellow trips into a clean lake and a quarantine with reasons; return the quarantine."""
+    from tripline.plans.yellow import YELLOW_TABLE_COLUMNS, split_quarantine
+
+    configure(spark)
+    root = run_folder(spark, "quality")
+    split_quarantine(read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "zones"),
+                     f"{root}/clean", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select(*YELLOW_TABLE_COLUMNS, "reason")
+
+
+def zone_day_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the per zone and day pickup table for dashboards, partitioned by pickup day; return it."""
+    from tripline.plans.yellow import zone_day_pickups as plan
+
+    configure(spark)
+    out = run_folder(spark, "zone-day-pickups")
+    result = plan(read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "zones"))
+    result.write.mode("overwrite").partitionBy("pickup_day").parquet(out)
+    return spark.read.parquet(out).select(
+        "pickup_day", "PULocationID", "Zone", "trips", "total_distance", "max_distance"
+    )

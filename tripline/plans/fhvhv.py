@@ -98,3 +98,10 @@ def busiest_pickup_zones_sql(
         zones_view
     )
     return spark.sql(BUSIEST_PICKUP_ZONES_SPARK_SQL.format(trips=trips_view, zones=zones_view))
+
+
+def busiest_pickup_zones_from_files(spark: SparkSession, trips_uri: str, zones_csv_uri: str) -> DataFrame:
+    """:func:`busiest_pickup_zones_sql` over trips stored as Parquet and a zone lookup CSV with a header."""
+    from tripline.sources.files import csv_scan_inferred, parquet_scan
+
+    return busiest_pickup_zones_sql(spark, parquet_scan(spark, trips_uri), csv_scan_inferred(spark, zones_csv_uri))

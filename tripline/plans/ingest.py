@@ -166,3 +166,34 @@ def archived_row_counts(spark, archive: str, feeds: Mapping[str, Iterable[str]])
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# DuckDB forms of what the ingest flows publish, over the stored tables.
+INGEST_GREEN_MONTH_SQL = """
+SELECT * REPLACE (strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_datetime,
+                  strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_dropoff_datetime)
+FROM green_trips WHERE source_file = 'green_tripdata_2019-04.csv.gz'
+"""
+
+INGEST_FHV_MONTH_CSV_SQL = """
+SELECT dispatching_base_num, pickup_datetime, dropOff_datetime, PUlocationID, DOlocationID, SR_Flag,
+       Affiliated_base_number
+FROM fhv_trips WHERE source_file = 'fhv_tripdata_2019-01.csv.gz'
+"""
+
+BACKFILL_FHV_YEAR_SQL = """
+SELECT dispatching_base_num, pickup_datetime, dropOff_datetime, PUlocationID, DOlocationID, SR_Flag,
+       Affiliated_base_number, CAST(substr(source_file, 14, 4) AS INTEGER) AS year,
+       CAST(substr(source_file, 19, 2) AS INTEGER) AS month
+FROM fhv_trips WHERE substr(source_file, 14, 4) = '2019'
+"""
+
+ARCHIVE_ROW_COUNTS_SQL = """
+SELECT regexp_extract(source_file, '([a-z]+)_tripdata_([0-9]{4})-([0-9]{2})', 1) AS feed,
+       CAST(regexp_extract(source_file, '([a-z]+)_tripdata_([0-9]{4})-([0-9]{2})', 2) AS INTEGER) AS year,
+       CAST(regexp_extract(source_file, '([a-z]+)_tripdata_([0-9]{4})-([0-9]{2})', 3) AS INTEGER) AS month,
+       count(*) AS rows
+FROM (SELECT source_file FROM fhv_trips UNION ALL SELECT source_file FROM fhvhv_trips
+      UNION ALL SELECT source_file FROM green_trips UNION ALL SELECT source_file FROM yellow_trips)
+GROUP BY 1, 2, 3
+"""

@@ -246,3 +246,58 @@ def repartition_rows(df: DataFrame, uri: str, n: int = 12) -> None:
     from tripline.sinks.files import repartition_write
 
     repartition_write(df, uri, n)
+
+
+# DuckDB forms of what the load and layout flows leave in their tables, over the stored tables.
+_FILLED_YELLOW = """SELECT * REPLACE (CASE WHEN passenger_count IS NULL OR isnan(passenger_count) THEN 0.0
+                                 ELSE passenger_count END AS passenger_count) FROM yellow_trips"""
+
+LOAD_YELLOW_MONTH_SQL = f"""
+SELECT * FROM ({_FILLED_YELLOW}) WHERE source_file = 'yellow_tripdata_2019-04.parquet'
+"""
+
+RELOAD_MONTHS_SQL = f"""
+SELECT *, CAST(substr(source_file, 17, 4) AS INTEGER) AS year,
+       CAST(substr(source_file, 22, 2) AS INTEGER) AS month
+FROM ({_FILLED_YELLOW})
+WHERE source_file IN ('yellow_tripdata_2019-01.parquet', 'yellow_tripdata_2019-02.parquet',
+                      'yellow_tripdata_2019-03.parquet')
+"""
+
+CANONICAL_RIDES_SQL = """
+SELECT 'green' AS feed, VendorID, strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS pickup_datetime,
+       strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS dropoff_datetime,
+       passenger_count, PULocationID, DOLocationID, trip_distance, tip_amount, total_amount, payment_type,
+       CAST(substr(source_file, 16, 4) AS INTEGER) AS year, CAST(substr(source_file, 21, 2) AS INTEGER) AS month
+FROM green_trips
+UNION ALL
+SELECT 'yellow', VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CASE WHEN isnan(passenger_count) THEN NULL ELSE CAST(passenger_count AS BIGINT) END,
+       PULocationID, DOLocationID, trip_distance, tip_amount, total_amount, payment_type,
+       CAST(substr(source_file, 17, 4) AS INTEGER), CAST(substr(source_file, 22, 2) AS INTEGER)
+FROM yellow_trips
+"""
+
+FHVHV_ROWS_SQL = "SELECT * FROM fhvhv_trips"
+
+FHV_ROWS_AND_BASES_SQL = """
+SELECT count(*) AS trips, count(DISTINCT dispatching_base_num) AS dispatching_bases FROM fhv_trips
+"""
+
+FHV_PLAIN_SQL = """
+SELECT dispatching_base_num, pickup_datetime, dropOff_datetime, PUlocationID, DOlocationID, SR_Flag,
+       Affiliated_base_number FROM fhv_trips
+"""
+
+FHV_TYPED_SQL = """
+SELECT dispatching_base_num, strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S') AS pickup_datetime,
+       strptime(dropOff_datetime, '%Y-%m-%d %H:%M:%S') AS dropoff_datetime,
+       CAST(CAST(PUlocationID AS DECIMAL(38, 9)) AS BIGINT) AS PULocationID,
+       CAST(CAST(DOlocationID AS DECIMAL(38, 9)) AS BIGINT) AS DOLocationID,
+       CAST(CAST(SR_Flag AS DECIMAL(38, 9)) AS BIGINT) AS SR_Flag, Affiliated_base_number
+FROM fhv_trips
+"""
+
+FHV_BY_PICKUP_DAY_SQL = f"SELECT *, CAST(pickup_datetime AS DATE) AS pickup_day FROM ({FHV_TYPED_SQL})"
+
+FHV_BY_DROPOFF_DAY_SQL = f"SELECT *, CAST(dropoff_datetime AS DATE) AS dropoff_day FROM ({FHV_TYPED_SQL})"

@@ -187,3 +187,31 @@ SELECT * FROM (
 """
 
 YELLOW_TABLE_COLUMNS = YELLOW_COLUMNS + ("source_file",)
+
+
+def split_quarantine(yellow: DataFrame, zones: DataFrame, clean_uri: str, quarantine_uri: str) -> dict[str, int]:
+    """Write clean trips to ``clean_uri`` and bad trips with their reason to ``quarantine_uri``.
+
+    Both outputs are Parquet partitioned by file year and month, so a month can
+    be re-checked and replaced on its own.  The rule checks run once: the
+    flagged rows are kept (memory, spilling to disk) for the two writes.
+    Returns the number of quarantined rows per reason, gathered during the
+    quarantine write.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import Observation
+
+    from tripline.plans.ingest import with_file_month
+
+    flagged = with_file_month(quarantine_reason(yellow, zones)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        observation = Observation()
+        bad = flagged.where(F.col("reason").isNotNull()).observe(
+            observation, *[count_if(F.col("reason") == r).alias(r) for r in QUARANTINE_REASONS]
+        )
+        bad.write.mode("overwrite").partitionBy("year", "month").parquet(quarantine_uri)
+        clean = flagged.where(F.col("reason").isNull()).drop("reason")
+        clean.write.mode("overwrite").partitionBy("year", "month").parquet(clean_uri)
+        return {r: int(observation.get.get(r, 0)) for r in QUARANTINE_REASONS}
+    finally:
+        flagged.unpersist()
