@@ -12,7 +12,13 @@ from pyspark.sql.types import IntegerType
 from tripline.feeds import FHV_COLUMNS, FEEDS
 from tripline.plans import ingest, warehouse
 from tripline.session import configure, run_database, run_folder
-from tripline.sources.files import csv_scan_strings, lake_month_scan, read_table, text_schema
+from tripline.sources.files import (
+    EXACT_TEXT_NULL,
+    csv_scan_strings,
+    lake_month_scan,
+    read_table,
+    text_schema,
+)
 
 TRIP_TABLES = ("fhv_trips", "fhvhv_trips", "green_trips", "yellow_trips")
 
@@ -45,7 +51,7 @@ def backfill_fhv_year(spark: SparkSession, data_dir: str, year: int = 2019) -> D
     ingest.backfill_year(read_table(spark, data_dir, "fhv_trips"), lake, "fhv", year)
     schema = text_schema(FHV_COLUMNS).add("year", IntegerType()).add("month", IntegerType())
     return (
-        spark.read.schema(schema).option("header", True)
+        spark.read.schema(schema).option("header", True).option("nullValue", EXACT_TEXT_NULL)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(f"{lake}/fhv")
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tripline.feeds import FEEDS, Feed
 from tripline.functions import file_feed, file_month, file_year, parse_timestamp
 from tripline.sinks.files import lake_publish
+from tripline.sources.files import EXACT_TEXT_NULL
 
 log = logging.getLogger(__name__)
 
@@ -155,6 +156,7 @@ def archived_row_counts(spark, archive: str, feeds: Mapping[str, Iterable[str]])
     for feed, columns in feeds.items():
         part = (
             spark.read.option("header", True)
+            .option("nullValue", EXACT_TEXT_NULL)
             .schema(", ".join(f"`{c}` string" for c in columns) + ", year int, month int")
             .csv(f"{archive.rstrip('/')}/feed={feed}")
             .groupBy("year", "month")

@@ -30,16 +30,16 @@ MAX_MODEL_DURATION = 6 * 3600
 CATEGORICAL = ("pu", "do", "hour", "weekday")
 
 
-def feature_stages(numeric: Sequence[str] = ()) -> list:
+def feature_stages(numeric: Sequence[str] = (), categorical: Sequence[str] = CATEGORICAL) -> list:
     """One-hot encoding of the categorical fields, then one feature vector."""
     encoder = OneHotEncoder(
-        inputCols=list(CATEGORICAL),
-        outputCols=[f"{c}_vec" for c in CATEGORICAL],
+        inputCols=list(categorical),
+        outputCols=[f"{c}_vec" for c in categorical],
         handleInvalid="keep",
         dropLast=False,
     )
     assembler = VectorAssembler(
-        inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(numeric),
+        inputCols=[f"{c}_vec" for c in categorical] + list(numeric),
         outputCol="features",
         handleInvalid="skip",
     )
@@ -81,9 +81,64 @@ def duration_examples(yellow: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+# Training trips a zone or zone pair needs before its own mean outweighs the wider mean.
+SMOOTHING_TRIPS = 50.0
+
+
+def with_zone_means(rows: DataFrame, train: DataFrame, k: float = SMOOTHING_TRIPS,
+                    leave_one_out: bool = False) -> DataFrame:
+    """Add smoothed training mean durations of the row's pickup zone, dropoff zone and zone pair.
+
+    Means come from training rows only and are shrunk toward the wider mean
+    (all trips for a zone, the pickup zone for a pair) in proportion to how
+    few training trips back them, so a rarely seen pair cannot carry noise
+    into the model.  Each table has at most one row per zone or zone pair
+    and is joined to the rows as a lookup.  When ``rows`` are the training
+    rows themselves, ``leave_one_out`` takes each row's own duration out of
+    its means, so the model never learns from a feature that contains its label.
+    """
+    overall = F.lit(train.agg(F.avg("label").alias("m")).first()["m"]).cast("double")
+    shrink = F.lit(k)
+
+    def stats(keys, name):
+        return train.groupBy(*keys).agg(
+            F.sum("label").alias(f"{name}_sum"), F.count(F.lit(1)).cast("double").alias(f"{name}_n")
+        )
+
+    out = (
+        rows.join(stats(["pu"], "pu"), "pu", "left")
+        .join(stats(["do"], "do"), "do", "left")
+        .join(stats(["pu", "do"], "pair"), ["pu", "do"], "left")
+        .fillna(0.0, subset=["pu_sum", "pu_n", "do_sum", "do_n", "pair_sum", "pair_n"])
+    )
+    if leave_one_out:
+        out = out.withColumns(
+            {
+                **{f"{n}_sum": F.col(f"{n}_sum") - F.col("label") for n in ("pu", "do", "pair")},
+                **{f"{n}_n": F.col(f"{n}_n") - F.lit(1.0) for n in ("pu", "do", "pair")},
+            }
+        )
+    pu_mean = (F.col("pu_sum") + shrink * overall) / (F.col("pu_n") + shrink)
+    do_mean = (F.col("do_sum") + shrink * overall) / (F.col("do_n") + shrink)
+    out = out.withColumns({"pu_mean": pu_mean, "do_mean": do_mean})
+    pair_mean = (F.col("pair_sum") + shrink * F.col("pu_mean")) / (F.col("pair_n") + shrink)
+    return out.withColumn("pair_mean", pair_mean).drop(
+        "pu_sum", "pu_n", "do_sum", "do_n", "pair_sum", "pair_n"
+    )
+
+
+DURATION_NUMERIC = ("pair_mean", "pu_mean", "do_mean")
+
+
 def fit_duration_model(train: DataFrame) -> PipelineModel:
-    """Ridge-regularised linear regression of duration on one-hot zones, hour and weekday."""
-    return Pipeline(stages=feature_stages() + [LinearRegression(regParam=0.1)]).fit(train)
+    """Linear regression of duration on smoothed zone and zone-pair means and one-hot hour and weekday.
+
+    Zones enter through their smoothed means rather than one column per
+    zone, which keeps the model small and stops it fitting noise of rarely
+    seen zones.
+    """
+    stages = feature_stages(DURATION_NUMERIC, ("hour", "weekday")) + [LinearRegression(regParam=0.1)]
+    return Pipeline(stages=stages).fit(train)
 
 
 def trip_duration_model(yellow: DataFrame, zones: DataFrame,
@@ -94,9 +149,9 @@ def trip_duration_model(yellow: DataFrame, zones: DataFrame,
     seconds, and the RMSE of always predicting the training mean duration.
     """
     train, test = split_months(duration_examples(yellow, zones), held_out)
-    model = fit_duration_model(train)
     mean = train.agg(F.avg("label").alias("m")).first()["m"]
-    scored = model.transform(test)
+    model = fit_duration_model(with_zone_means(train, train, leave_one_out=True))
+    scored = model.transform(with_zone_means(test, train))
     err = F.col("prediction") - F.col("label")
     base = F.lit(mean).cast("double") - F.col("label")
     return scored.groupBy("month").agg(

@@ -23,6 +23,12 @@ PANDAS_MISSING_MARKERS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN",
 
 INDEX_COLUMN = "_c0"
 
+# Spark reads both an unquoted empty field and a quoted empty string as NULL
+# unless the NULL marker is something else.  With this marker (a NUL
+# character, which trip text never holds) an empty field reads as NULL and
+# ``""`` reads as the empty string, exactly as the writers below store them.
+EXACT_TEXT_NULL = "\u0000"
+
 
 def _as_list(uris: str | Iterable[str]) -> list[str]:
     return [uris] if isinstance(uris, str) else list(uris)
@@ -41,10 +47,12 @@ def parquet_scan(spark: SparkSession, uris: str | Iterable[str]) -> DataFrame:
 def csv_scan_strings(spark: SparkSession, uris: str | Iterable[str]) -> DataFrame:
     """Read CSV with a header, every column as text, blanks and case kept.
 
-    Only an empty field reads as NULL; ``NA`` stays the text ``NA``.
+    Only an empty field reads as NULL; a quoted empty string stays an empty
+    string and ``NA`` stays the text ``NA``.
     """
     return (
         spark.read.option("header", True)
+        .option("nullValue", EXACT_TEXT_NULL)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
@@ -105,6 +113,7 @@ def read_raw_csv(
         spark.read.schema(text_schema(columns))
         .option("header", True)
         .option("enforceSchema", False)
+        .option("nullValue", EXACT_TEXT_NULL)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")

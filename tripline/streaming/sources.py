@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripline.functions import file_name_from_path
+from tripline.sources.files import EXACT_TEXT_NULL
 
 
 def file_stream(
@@ -34,6 +35,7 @@ def file_stream(
         reader = (
             reader.option("header", True)
             .option("enforceSchema", False)
+            .option("nullValue", EXACT_TEXT_NULL)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST")
