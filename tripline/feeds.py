@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-# Monthly file names look like ``{feed}_tripdata_{YYYY}-{MM}.csv.gz`` or ``.parquet``.
-FILE_NAME_PATTERN = r"([a-z]+)_tripdata_(\d{4})-(\d{2})"
 # The whole monthly file name, as it appears at the end of a path or as a folder name.
 FILE_NAME_IN_PATH = r"([a-z]+_tripdata_\d{4}-\d{2}(?:\.[A-Za-z0-9]+)*)"
 

@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripline.feeds import FILE_NAME_IN_PATH, FILE_NAME_PATTERN
+from tripline.feeds import FILE_NAME_IN_PATH
 
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _WHOLE_NUMBER_TEXT = r"^\s*[+-]?\d+(\.0*)?\s*$"
@@ -114,19 +114,31 @@ def is_missing(c: Column | str) -> Column:
     return value.isNull() | F.isnan(value)
 
 
+_TRIPDATA = "_tripdata_"
+
+
+def _after_tripdata(source_file: Column | str) -> Column:
+    # ``YYYY-MM.ext`` after the marker; plain string search, no regular expression per row.
+    return F.substring_index(_col(source_file), _TRIPDATA, -1)
+
+
+def _named(source_file: Column | str) -> Column:
+    return F.locate(_TRIPDATA, _col(source_file)) > 0
+
+
 def file_feed(source_file: Column | str) -> Column:
-    """Feed name from a monthly file name (the part before ``_tripdata``)."""
-    return F.regexp_extract(_col(source_file), FILE_NAME_PATTERN, 1)
+    """Feed name from a monthly file name (the part before ``_tripdata``); NULL for other names."""
+    return F.when(_named(source_file), F.substring_index(_col(source_file), _TRIPDATA, 1))
 
 
 def file_year(source_file: Column | str) -> Column:
-    """Year named by a monthly file name, as ``int``."""
-    return F.regexp_extract(_col(source_file), FILE_NAME_PATTERN, 2).cast("int")
+    """Year named by a monthly file name, as ``int``; NULL for other names."""
+    return F.when(_named(source_file), F.substring(_after_tripdata(source_file), 1, 4).try_cast("int"))
 
 
 def file_month(source_file: Column | str) -> Column:
-    """Month named by a monthly file name, as ``int``."""
-    return F.regexp_extract(_col(source_file), FILE_NAME_PATTERN, 3).cast("int")
+    """Month named by a monthly file name, as ``int``; NULL for other names."""
+    return F.when(_named(source_file), F.substring(_after_tripdata(source_file), 6, 2).try_cast("int"))
 
 
 def file_month_start(source_file: Column | str) -> Column:

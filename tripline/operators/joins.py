@@ -15,13 +15,23 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
     The count stops after ``max_rows + 1`` rows, so the check costs little
-    even on a large input.
+    even on a large input.  A positive answer is remembered for the same plan
+    (same semantic hash), so a lookup joined several times is counted once.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), max_rows)
+    if _checked.get(key):
+        return True
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if small:
+        _checked[key] = True
+    return small
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
