@@ -175,7 +175,9 @@ def zone_day_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     out = run_folder(spark, "zone-day-pickups")
     result = plan(read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "zones"))
-    result.write.mode("overwrite").partitionBy("pickup_day").parquet(out)
+    # One day holds at most one row per pickup zone id, so gathering a day into one
+    # writer is bounded and gives one file per day instead of one per day and task.
+    result.repartition("pickup_day").write.mode("overwrite").partitionBy("pickup_day").parquet(out)
     return spark.read.parquet(out).select(
         "pickup_day", "PULocationID", "Zone", "trips", "total_distance", "max_distance"
     )

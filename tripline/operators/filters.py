@@ -26,6 +26,33 @@ def open_range(ts: Column | str, lo: str | Column, hi: str | Column) -> Column:
     return (c > _bound(lo)) & (c < _bound(hi))
 
 
+def _bound_text(value: str) -> str:
+    v = value.strip()
+    if len(v) == 8 and v.isdigit():
+        return f"{v[:4]}-{v[4:6]}-{v[6:]} 00:00:00"
+    if len(v) == 10:
+        return f"{v} 00:00:00"
+    return v
+
+
+def text_time_range(text: Column | str, lo: str, hi: str) -> Column:
+    """Closed range on a ``yyyy-MM-dd HH:mm:ss`` text column, exact and pushable to the scan.
+
+    For text of that fixed shape, string order is time order, so the text
+    comparison (which Parquet statistics can use to skip row groups) selects
+    the same rows as comparing parsed times; the parsed comparison is kept
+    as well, so text of another shape never qualifies.
+    """
+    from tripline.functions import parse_timestamp
+
+    c = F.col(text) if isinstance(text, str) else text
+    return (
+        (c >= F.lit(_bound_text(lo)))
+        & (c <= F.lit(_bound_text(hi)))
+        & closed_range(parse_timestamp(c, strict=False), lo, hi)
+    )
+
+
 def day_range(day: Column | str, lo: str, hi: str) -> Column:
     """Days whose dates lie between the dates of ``lo`` and ``hi``, both included.
 

@@ -22,7 +22,7 @@ from tripline.functions import (
     zone_label,
 )
 from tripline.operators.aggregates import count_if
-from tripline.operators.filters import closed_range, day_range
+from tripline.operators.filters import closed_range, day_range, text_time_range
 from tripline.operators.joins import sized_broadcast
 
 BASE = "dispatching_base_num"
@@ -240,13 +240,6 @@ LEFT JOIN zones dz ON CAST(CAST(t.DOlocationID AS DECIMAL(38, 9)) AS BIGINT) = d
 """
 
 
-def parsed_pickups(fhv: DataFrame, day_col: str | None = None) -> DataFrame:
-    """Raw trips with ``pickup_datetime`` typed (a typed table passes through unchanged)."""
-    if dict(fhv.dtypes).get("pickup_datetime") == "string":
-        return fhv.withColumn("pickup_datetime", parse_timestamp("pickup_datetime"))
-    return fhv
-
-
 def active_affiliated_bases(
     fhv: DataFrame, lo: str = "2019-03-01", hi: str = "2019-03-31", day_col: str | None = None
 ) -> DataFrame:
@@ -255,11 +248,13 @@ def active_affiliated_bases(
     On a table partitioned by pickup day pass ``day_col``: the day predicate
     prunes every partition outside the range and the exact time predicate is kept.
     """
-    trips = parsed_pickups(fhv)
-    predicate = closed_range("pickup_datetime", lo, hi)
+    if dict(fhv.dtypes).get("pickup_datetime") == "string":
+        predicate = text_time_range("pickup_datetime", lo, hi)
+    else:
+        predicate = closed_range("pickup_datetime", lo, hi)
     if day_col is not None:
         predicate = day_range(day_col, lo, hi) & predicate
-    return trips.where(predicate).select(AFFILIATED).distinct()
+    return fhv.where(predicate).select(AFFILIATED).distinct()
 
 
 ACTIVE_AFFILIATED_BASES_SQL = """
@@ -284,10 +279,11 @@ def trips_for_bases(
     partitions in range.
     """
     dropoff_col = "dropoff_datetime" if "dropoff_datetime" in fhv.columns else "dropOff_datetime"
-    dropoff = F.col(dropoff_col)
     if dict(fhv.dtypes)[dropoff_col] == "string":
-        dropoff = parse_timestamp(dropoff)
-    predicate = F.col(BASE).isin(list(bases)) & closed_range(dropoff, lo, hi)
+        in_range = text_time_range(dropoff_col, lo, hi)
+    else:
+        in_range = closed_range(dropoff_col, lo, hi)
+    predicate = F.col(BASE).isin(list(bases)) & in_range
     if day_col is not None:
         predicate = day_range(day_col, lo, hi) & predicate
     return fhv.where(predicate).agg(F.count(F.lit(1)).alias("trips"))

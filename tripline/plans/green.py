@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions import parse_timestamp, to_day, zone_label
 from tripline.operators.aggregates import count_rows
-from tripline.operators.filters import closed_range
+from tripline.operators.filters import text_time_range
 from tripline.operators.joins import join_both_zones
 
 PICKUP = "lpep_pickup_datetime"
@@ -21,9 +21,7 @@ DROPOFF = "lpep_dropoff_datetime"
 
 def trips_within_range(green: DataFrame, lo: str = "20190115", hi: str = "20190116") -> DataFrame:
     """Trips that both start and end in the closed range ``[lo, hi]`` (bare dates are midnights)."""
-    pickup = parse_timestamp(PICKUP, strict=False)
-    dropoff = parse_timestamp(DROPOFF, strict=False)
-    return count_rows(green.where(closed_range(pickup, lo, hi) & closed_range(dropoff, lo, hi)))
+    return count_rows(green.where(text_time_range(PICKUP, lo, hi) & text_time_range(DROPOFF, lo, hi)))
 
 
 TRIPS_WITHIN_RANGE_SQL = """

@@ -38,9 +38,14 @@ class PublishReport:
         return f"{self.rows} rows to {self.uri}: {cols}"
 
 
-def month_rows(raw: DataFrame, year: int, month: int) -> DataFrame:
-    """Rows that arrived in the file of the given year and month."""
-    return raw.where((file_year("source_file") == F.lit(year)) & (file_month("source_file") == F.lit(month)))
+def month_rows(raw: DataFrame, feed: str, year: int, month: int) -> DataFrame:
+    """Rows that arrived in the feed's file of the given year and month.
+
+    The test is a prefix match on ``source_file`` (``green_tripdata_2019-04``),
+    which Spark pushes into the Parquet scan, so row groups of other months
+    are skipped by their statistics.
+    """
+    return raw.where(F.col("source_file").startswith(f"{feed}_tripdata_{year:04d}-{month:02d}"))
 
 
 def parse_feed_times(raw: DataFrame, feed: Feed, strict: bool = True) -> DataFrame:
@@ -85,7 +90,7 @@ def ingest_month_parquet(raw: DataFrame, lake: str, feed: str, year: int, month:
     the row count and the column types of the month.
     """
     descriptor = FEEDS[feed]
-    typed = with_file_month(parse_feed_times(month_rows(raw, year, month), descriptor))
+    typed = with_file_month(parse_feed_times(month_rows(raw, feed, year, month), descriptor))
     return _publish(typed, lake_feed_uri(lake, feed), "parquet", "gzip")
 
 
@@ -98,7 +103,7 @@ def ingest_month_csv(raw: DataFrame, lake: str, feed: str, year: int, month: int
     values such as ``123.0`` are kept exactly.
     """
     descriptor = FEEDS[feed]
-    rows = with_file_month(month_rows(raw, year, month)).select(*descriptor.columns, "year", "month")
+    rows = with_file_month(month_rows(raw, feed, year, month)).select(*descriptor.columns, "year", "month")
     return _publish(rows, lake_feed_uri(lake, feed), "csv", compression)
 
 
@@ -111,7 +116,7 @@ def backfill_year(raw: DataFrame, lake: str, feed: str, year: int, file_format:
     run, or a rerun after a stop partway, leaves exactly one copy of every month.
     """
     descriptor = FEEDS[feed]
-    rows = with_file_month(raw.where(file_year("source_file") == F.lit(year)))
+    rows = with_file_month(raw.where(F.col("source_file").startswith(f"{feed}_tripdata_{year:04d}-")))
     rows = rows.select(*descriptor.columns, "year", "month")
     return _publish(rows, lake_feed_uri(lake, feed), file_format, compression)
 

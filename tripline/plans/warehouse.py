@@ -51,7 +51,7 @@ def fill_passenger_count(df: DataFrame) -> DataFrame:
     return df.fillna({"passenger_count": 0})
 
 
-def load_month(df: DataFrame, table: str, year: int, month: int) -> LoadReport:
+def load_month(df: DataFrame, table: str, year: int, month: int, feed: str = "yellow") -> LoadReport:
     """Append one lake month to ``table`` after zero-filling missing passenger counts.
 
     Rows carry the ``load_id`` of the run, so the rows a run appended can be
@@ -60,7 +60,7 @@ def load_month(df: DataFrame, table: str, year: int, month: int) -> LoadReport:
     Loading the same month twice leaves its rows twice, as any append does.
     """
     load_id = uuid.uuid4().hex
-    rows = month_rows(df, year, month)
+    rows = month_rows(df, feed, year, month)
     before = Observation()
     after = Observation()
     observed = rows.observe(before, count_if(is_missing("passenger_count")).alias("missing"))
@@ -83,7 +83,7 @@ def loaded_rows(spark: SparkSession, table: str, load_id: str) -> DataFrame:
 
 
 def reload_months(spark: SparkSession, df: DataFrame, table: str,
-                  months: Iterable[tuple[int, int]]) -> None:
+                  months: Iterable[tuple[int, int]], feed: str = "yellow") -> None:
     """Load months into a table partitioned by year and month, replacing each loaded month.
 
     Every load overwrites only its own (year, month) partition (dynamic
@@ -92,7 +92,7 @@ def reload_months(spark: SparkSession, df: DataFrame, table: str,
     commit: readers see either the old or the new month's files once it ends.
     """
     for year, month in months:
-        rows = with_file_month(fill_passenger_count(month_rows(df, year, month)))
+        rows = with_file_month(fill_passenger_count(month_rows(df, feed, year, month)))
         if not spark.catalog.tableExists(table):
             rows.write.partitionBy("year", "month").saveAsTable(table)
             continue
