@@ -123,3 +123,24 @@ def test_day_partitioned_layout_prunes_and_sorts(spark):
     for file_rows in one_day.groupBy("file_path").agg(F.collect_list("Affiliated_base_number").alias("v")).collect():
         values = file_rows["v"]
         assert values == sorted(values, key=lambda v: (v is not None, v or ""))
+
+
+def test_command_line_flow_from_raw_csv_to_table(spark, scratch_dir):
+    from tripline.__main__ import main
+    from tripline.sinks.files import csv_writer
+
+    configure(spark)
+    green = read_table(spark, small("green"), "green_trips")
+    landing, lake = f"{scratch_dir}/landing", f"{scratch_dir}/lake"
+    csv_writer(green, "gzip").partitionBy("source_file").csv(landing)
+    assert main(["ingest", "--feed", "green", "--year", "2019", "--month", "3",
+                 "--source", landing, "--lake", lake]) == 0
+    published = lake_month_scan(spark, lake, "green", 2019, 3)
+    expected = green.where(F.col("source_file") == "green_tripdata_2019-03.csv.gz")
+    assert published.count() == expected.count()
+    assert dict(published.dtypes)["VendorID"] == "bigint"
+    assert dict(published.dtypes)["lpep_pickup_datetime"] == "timestamp_ntz"
+    table = f"{run_database(spark, 'cli')}.rides"
+    assert main(["load", "--feed", "green", "--year", "2019", "--month", "3", "--lake", lake,
+                 "--table", table]) == 0
+    assert spark.table(table).count() == expected.count()

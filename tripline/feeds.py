@@ -93,6 +93,39 @@ YELLOW = Feed("yellow", "yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_da
               amounts=True, columns=YELLOW_COLUMNS)
 
 FEEDS = {f.name: f for f in (FHV, FHVHV, GREEN, YELLOW)}
+
+# Column types of each feed's raw monthly CSV files: times are text until parsed,
+# the for-hire feed is text throughout, other numbers have their stored types.
+RAW_TYPES = {
+    "fhv": {c: "string" for c in FHV_COLUMNS},
+    "fhvhv": {
+        "dispatching_base_num": "string", "pickup_datetime": "string", "dropoff_datetime": "string",
+        "PULocationID": "bigint", "DOLocationID": "bigint", "SR_Flag": "bigint",
+        "Affiliated_base_number": "string",
+    },
+    "green": {
+        "VendorID": "bigint", "lpep_pickup_datetime": "string", "lpep_dropoff_datetime": "string",
+        "store_and_fwd_flag": "string", "RatecodeID": "bigint", "PULocationID": "bigint",
+        "DOLocationID": "bigint", "passenger_count": "bigint", "trip_distance": "double",
+        "fare_amount": "double", "extra": "double", "mta_tax": "double", "tip_amount": "double",
+        "tolls_amount": "double", "ehail_fee": "double", "improvement_surcharge": "double",
+        "total_amount": "double", "payment_type": "bigint", "trip_type": "bigint",
+        "congestion_surcharge": "double",
+    },
+    "yellow": {
+        "VendorID": "bigint", "tpep_pickup_datetime": "string", "tpep_dropoff_datetime": "string",
+        "passenger_count": "double", "trip_distance": "double", "RatecodeID": "double",
+        "store_and_fwd_flag": "string", "PULocationID": "bigint", "DOLocationID": "bigint",
+        "payment_type": "bigint", "fare_amount": "double", "extra": "double", "mta_tax": "double",
+        "tip_amount": "double", "tolls_amount": "double", "improvement_surcharge": "double",
+        "total_amount": "double", "congestion_surcharge": "double", "airport_fee": "double",
+    },
+}
+
+
+def raw_schema_ddl(feed: str) -> str:
+    """DDL schema of a feed's raw monthly CSV files, columns in file order."""
+    return ", ".join(f"`{c}` {t}" for c, t in RAW_TYPES[feed].items())
 ZONES_TABLE = "zones"
 
 

@@ -49,15 +49,15 @@ def month_rows(raw: DataFrame, feed: str, year: int, month: int) -> DataFrame:
 
 
 def parse_feed_times(raw: DataFrame, feed: Feed, strict: bool = True) -> DataFrame:
-    """Parse a feed's text pickup and dropoff columns in place; other columns keep name, type and value."""
-    if not feed.text_times:
+    """Parse a feed's pickup and dropoff columns in place when they are text.
+
+    Other columns keep name, type and value; already typed times pass through.
+    """
+    types = dict(raw.dtypes)
+    text = [c for c in (feed.pickup, feed.dropoff) if types.get(c) == "string"]
+    if not text:
         return raw
-    return raw.withColumns(
-        {
-            feed.pickup: parse_timestamp(feed.pickup, strict=strict),
-            feed.dropoff: parse_timestamp(feed.dropoff, strict=strict),
-        }
-    )
+    return raw.withColumns({c: parse_timestamp(c, strict=strict) for c in text})
 
 
 def with_file_month(df: DataFrame) -> DataFrame:

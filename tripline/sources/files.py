@@ -99,18 +99,21 @@ def text_schema(columns: Sequence[str]) -> StructType:
 def read_raw_csv(
     spark: SparkSession,
     uris: str | Iterable[str],
-    columns: Sequence[str],
+    columns: Sequence[str] | str,
     recursive: bool = False,
 ) -> DataFrame:
-    """Read raw monthly CSV files whose header must name exactly ``columns``.
+    """Read raw monthly CSV files whose header must name exactly the declared columns.
 
-    Values stay text.  The header is checked against the declared names
+    ``columns`` is a list of names (every value stays text) or a DDL schema
+    (values are read with its types; a value that does not fit fails the
+    read).  The header is checked against the declared names
     (``enforceSchema`` off), so a file with other or reordered columns fails
     the read instead of being bound by position.  Each row gets
     ``source_file``, the monthly file name found in its path.
     """
+    schema = columns if isinstance(columns, str) else text_schema(columns)
     reader = (
-        spark.read.schema(text_schema(columns))
+        spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("nullValue", EXACT_TEXT_NULL)
