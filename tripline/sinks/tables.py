@@ -86,14 +86,19 @@ def external_table(spark: SparkSession, name: str, location: str, file_format: s
 
 
 def scan_footprint(df: DataFrame) -> DataFrame:
-    """Data files and bytes a scan of ``df`` touches, from the files' metadata columns.
+    """Data files and bytes a scan of ``df`` reads, from the file listing alone.
 
-    Pass the table with only its partition predicates applied: partition
-    pruning then decides which files are listed, and every listed file
-    contributes its size once.
+    Pass the table with its partition predicates applied: the optimizer's
+    partition pruning decides which files the scan lists (``inputFiles``),
+    and their sizes come from a metadata-only read of those files, so no row
+    of the table is read to measure it.
     """
-    files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s")).distinct()
-    return files.agg(
+    spark = df.sparkSession
+    files = df.inputFiles()
+    if not files:
+        return spark.createDataFrame([(0, 0)], "files_read bigint, bytes_read bigint")
+    sizes = spark.read.format("binaryFile").load(files).select("path", "length")
+    return sizes.agg(
         F.count(F.lit(1)).alias("files_read"),
-        F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("bytes_read"),
+        F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("bytes_read"),
     )
