@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tripline.operators.graph import doublings_needed, pagerank
 from tripline.plans.fhv import active_bases_per_month, approx_distinct_bases_per_month
-from tripline.plans.yellow import duration_quantiles_by_borough
+from tripline.plans.yellow import duration_quantiles_by_borough, zone_pair_duration_percentiles
 from tripline.session import configure
 from tripline.sources.files import read_table
 
@@ -102,3 +102,23 @@ def test_duration_quantiles_within_rank_tolerance(spark):
             rank = np.searchsorted(values, value, side="right")
             exact = values[max(0, int(np.ceil(q * n)) - 1)]
             assert abs(rank - q * n) <= max(1, 0.01 * n) or abs(value - exact) <= 0.05 * abs(exact)
+
+
+def test_zone_pair_percentiles_within_rank_tolerance(spark):
+    yellow = read_table(spark, os.path.join(data_root(), "sf0.01"), "yellow_trips")
+    got = {(r["PULocationID"], r["DOLocationID"]): r for r in zone_pair_duration_percentiles(yellow).collect()}
+    rows = yellow.select(
+        "PULocationID", "DOLocationID",
+        (F.unix_timestamp("tpep_dropoff_datetime") - F.unix_timestamp("tpep_pickup_datetime")).alias("d"),
+    ).where(F.col("d").isNotNull()).collect()
+    pairs = {}
+    for r in rows:
+        pairs.setdefault((r["PULocationID"], r["DOLocationID"]), []).append(r["d"])
+    assert set(pairs) == set(got)
+    for key, values in pairs.items():
+        values = np.sort(np.array(values))
+        n = len(values)
+        assert got[key]["trips"] == n
+        for q, col in ((0.5, "p50_seconds"), (0.9, "p90_seconds")):
+            rank = np.searchsorted(values, got[key][col], side="right")
+            assert abs(rank - q * n) <= max(1, 0.01 * n) + 1

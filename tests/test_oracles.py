@@ -49,6 +49,7 @@ CASES = {
     "pickup_time_span": (analytics.pickup_time_span, reports.PICKUP_TIME_SPAN_SQL, False),
     "zone_pair_trip_counts": (analytics.zone_pair_trip_counts, reports.ZONE_PAIR_TRIP_COUNTS_SQL, False),
     "zone_labels": (analytics.zone_labels, reports.ZONE_LABELS_SQL, False),
+    "base_daily_activity": (analytics.base_daily_activity, fhv.BASE_DAILY_ACTIVITY_SQL, False),
     "zone_day_pickups": (pipelines.zone_day_pickups, yellow.ZONE_DAY_PICKUPS_SQL, False),
     "quarantine_bad_trips": (pipelines.quarantine_bad_trips, yellow.QUARANTINE_SQL, False),
     "ingest_green_month_to_lake": (pipelines.ingest_green_month_to_lake, ingest.INGEST_GREEN_MONTH_SQL, False),

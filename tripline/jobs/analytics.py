@@ -252,3 +252,11 @@ def tip_given_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from tripline.plans.models import tip_given_model as plan
 
     return plan(_t(spark, data_dir, "green_trips"), _t(spark, data_dir, "yellow_trips"))
+
+
+def base_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fhv_plans.base_daily_activity(_t(spark, data_dir, "fhv_trips"))
+
+
+def zone_pair_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yellow_plans.zone_pair_duration_percentiles(_t(spark, data_dir, "yellow_trips"))

@@ -295,3 +295,22 @@ WHERE dispatching_base_num IN ('B16255', 'B10052', 'B14710')
   AND strptime(dropOff_datetime, '%Y-%m-%d %H:%M:%S')
       BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2019-03-31 00:00:00'
 """
+
+
+def base_daily_activity(fhv: DataFrame) -> DataFrame:
+    """Trips per normalised dispatching base and pickup day (NULL base and NULL day are groups).
+
+    Shows when a licence goes dormant or bursts; one partial count per task
+    and group, so a base holding a third of the trips costs no more than any other.
+    """
+    day = F.to_date(parse_timestamp("pickup_datetime", strict=False))
+    return fhv.groupBy(normalise_base(BASE).alias(BASE), day.alias("pickup_day")).agg(
+        F.count(F.lit(1)).alias("trips")
+    )
+
+
+BASE_DAILY_ACTIVITY_SQL = """
+SELECT upper(trim(dispatching_base_num)) AS dispatching_base_num,
+       CAST(try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S') AS DATE) AS pickup_day, count(*) AS trips
+FROM fhv_trips GROUP BY 1, 2
+"""

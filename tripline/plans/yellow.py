@@ -215,3 +215,26 @@ def split_quarantine(yellow: DataFrame, zones: DataFrame, clean_uri: str, quaran
         return {r: int(observation.get.get(r, 0)) for r in QUARANTINE_REASONS}
     finally:
         flagged.unpersist()
+
+
+def zone_pair_duration_percentiles(yellow: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Approximate median and 90th percentile trip duration per (pickup, dropoff) zone id pair.
+
+    A route-time estimate for every pair with trips; NULL ids are groups and
+    trips with no duration are left out.  Sketches are built per task and
+    merged after the shuffle, with a rank error of at most ``1/accuracy`` of
+    the pair's trips.
+    """
+    rows = yellow.select(
+        "PULocationID", "DOLocationID", duration_seconds(PICKUP, DROPOFF).alias("duration")
+    ).where(F.col("duration").isNotNull())
+    return rows.groupBy("PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("duration", [0.5, 0.9], accuracy).alias("q"),
+    ).select(
+        "PULocationID",
+        "DOLocationID",
+        "trips",
+        F.col("q")[0].cast("double").alias("p50_seconds"),
+        F.col("q")[1].cast("double").alias("p90_seconds"),
+    )
