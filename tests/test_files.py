@@ -94,3 +94,14 @@ def test_repartition_write_makes_even_files(spark, scratch_dir):
     assert len(files) == 12
     counts = [spark.read.parquet(f).count() for f in files]
     assert sum(counts) == 12_000 and max(counts) - min(counts) <= 0.05 * max(counts)
+
+
+def test_parquet_months_with_different_types(spark, scratch_dir):
+    # Made-up months: ids stored as int64 in one file and as double (with a NaN) in the next.
+    spark.createDataFrame([(1, "a"), (None, "b")], "PUlocationID bigint, x string").write.parquet(f"{scratch_dir}/m1")
+    spark.createDataFrame([(2.0,), (float("nan"),)], "PUlocationID double").write.parquet(f"{scratch_dir}/m2")
+    from tripline.sources.files import parquet_scan_typed
+
+    df = parquet_scan_typed(spark, [f"{scratch_dir}/m1", f"{scratch_dir}/m2"], {"PUlocationID": "bigint", "x": "string"})
+    assert dict(df.dtypes) == {"PUlocationID": "bigint", "x": "string"}
+    assert sorted(map(tuple, df.collect()), key=str) == sorted([(1, "a"), (None, "b"), (2, None), (None, None)], key=str)

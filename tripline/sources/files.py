@@ -135,3 +135,62 @@ def lake_month_scan(spark: SparkSession, lake: str, feed: str, year: int, month:
     return spark.read.parquet(f"{lake.rstrip('/')}/{feed}").where(
         (F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month))
     )
+
+
+def _as_type(column: str, dtype: str):
+    from tripline.functions import to_nullable_int
+
+    if dtype in ("bigint", "int", "smallint", "tinyint"):
+        # Integral targets go through a decimal, so 264.0 is 264 and NaN is NULL.
+        return to_nullable_int(column).cast(dtype)
+    return F.col(column).cast(dtype)
+
+
+def parquet_scan_typed(spark: SparkSession, uris: str | Iterable[str], types: dict[str, str]) -> DataFrame:
+    """Read Parquet files whose column types differ between files, as one frame of the declared types.
+
+    Monthly files do not always agree (an id written ``int64`` one month and
+    ``double`` the next), and a single scan then fails.  Each location is
+    read with its own footer schema and cast to ``types``: whole-number
+    floats become integers, NaN becomes NULL, and a column missing from a
+    file is NULL.  One scan per location is planned, so pass monthly files
+    or folders, not single row groups.
+    """
+    frames = []
+    for uri in _as_list(uris):
+        part = spark.read.parquet(uri)
+        present = set(part.columns)
+        frames.append(
+            part.select(
+                *[
+                    (_as_type(c, t) if c in present else F.lit(None).cast(t)).alias(c)
+                    for c, t in types.items()
+                ]
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """Every column of a catalog table."""
+    return spark.table(name)
+
+
+def jdbc_table_scan(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a table that stays in a database, split into ``num_partitions`` range reads on a numeric column."""
+    return spark.read.jdbc(
+        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+        numPartitions=num_partitions, properties=properties or {},
+    )
