@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripline.operators import aggregates, ordering
 from tripline.plans import fhv as fhv_plans
+from tripline.plans import models, zone_flow
 from tripline.plans import fhvhv as fhvhv_plans
 from tripline.plans import green as green_plans
 from tripline.plans import reports
 from tripline.plans import yellow as yellow_plans
 from tripline.plans.trips import load_feeds
-from tripline.session import configure
+from tripline.session import checkpoint_root, configure
 from tripline.sources.files import read_table
 
 ALL_FEEDS = ("fhv", "fhvhv", "green", "yellow")
@@ -145,15 +147,11 @@ def trips_for_bases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripline.operators.aggregates import table_profile as profile
-
-    return profile(_t(spark, data_dir, "fhv_trips"))
+    return aggregates.table_profile(_t(spark, data_dir, "fhv_trips"))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tripline.operators.ordering import preview
-
-    return preview(_t(spark, data_dir, "fhv_trips"), 100)
+    return ordering.preview(_t(spark, data_dir, "fhv_trips"), 100)
 
 
 # Reports across feeds.
@@ -229,29 +227,22 @@ def zone_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of zones over green and yellow trips."""
-    from tripline.plans.zone_flow import zone_flow_rank as plan
-    from tripline.session import checkpoint_root
-
     configure(spark)
     checkpoint_root(spark)
     trips = _t(spark, data_dir, "green_trips").select("PULocationID", "DOLocationID").unionByName(
         _t(spark, data_dir, "yellow_trips").select("PULocationID", "DOLocationID")
     )
-    return plan(trips, _t(spark, data_dir, "zones"))
+    return zone_flow.zone_flow_rank(trips, _t(spark, data_dir, "zones"))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the yellow trip duration model and score the held-out months."""
-    from tripline.plans.models import trip_duration_model as plan
-
-    return plan(_t(spark, data_dir, "yellow_trips"), _t(spark, data_dir, "zones"))
+    return models.trip_duration_model(_t(spark, data_dir, "yellow_trips"), _t(spark, data_dir, "zones"))
 
 
 def tip_given_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the card-tip model on green and yellow trips and score the held-out months."""
-    from tripline.plans.models import tip_given_model as plan
-
-    return plan(_t(spark, data_dir, "green_trips"), _t(spark, data_dir, "yellow_trips"))
+    return models.tip_given_model(_t(spark, data_dir, "green_trips"), _t(spark, data_dir, "yellow_trips"))
 
 
 def base_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

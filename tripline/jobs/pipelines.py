@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegerType
 
 from tripline.feeds import FHV_COLUMNS, FEEDS
 from tripline.plans import ingest, warehouse
+from tripline.plans import yellow as yellow_plans
 from tripline.session import configure, run_database, run_folder
 from tripline.sources.files import (
     EXACT_TEXT_NULL,
@@ -22,8 +23,6 @@ from tripline.sources.files import (
 
 TRIP_TABLES = ("fhv_trips", "fhvhv_trips", "green_trips", "yellow_trips")
 
-# Months loaded, in this order, by the rerun-safe reload job: repeats and out-of-order loads included.
-RELOAD_SEQUENCE = ((2019, 3), (2019, 1), (2019, 3), (2019, 2), (2019, 1))
 
 
 def ingest_green_month_to_lake(spark: SparkSession, data_dir: str, year: int = 2019,
@@ -80,10 +79,20 @@ def load_yellow_month_to_warehouse(spark: SparkSession, data_dir: str, year: int
 
 
 def reload_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a sequence of yellow months with repeats, replacing each month; return the final table."""
+    """Load every yellow file month, latest first, then the first two again; return the final table.
+
+    The repeats and the out-of-order loads show that replacing a month never
+    duplicates it.  The month list is the small set of file months present.
+    """
     configure(spark)
     table = f"{run_database(spark, 'warehouse')}.rides"
-    warehouse.reload_months(spark, read_table(spark, data_dir, "yellow_trips"), table, RELOAD_SEQUENCE)
+    yellow = read_table(spark, data_dir, "yellow_trips")
+    months = sorted(
+        ((r["year"], r["month"]) for r in ingest.with_file_month(yellow.select("source_file"))
+         .select("year", "month").distinct().collect()),
+        reverse=True,
+    )
+    warehouse.reload_months(spark, yellow, table, months + months[:2])
     return spark.table(table)
 
 
@@ -159,22 +168,18 @@ def layout_scan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split yellow trips into a clean lake and a quarantine with reasons; return the quarantine."""
-    from tripline.plans.yellow import YELLOW_TABLE_COLUMNS, split_quarantine
-
     configure(spark)
     root = run_folder(spark, "quality")
-    split_quarantine(read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "zones"),
+    yellow_plans.split_quarantine(read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "zones"),
                      f"{root}/clean", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine").select(*YELLOW_TABLE_COLUMNS, "reason")
+    return spark.read.parquet(f"{root}/quarantine").select(*yellow_plans.YELLOW_TABLE_COLUMNS, "reason")
 
 
 def zone_day_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per zone and day pickup table for dashboards, partitioned by pickup day; return it."""
-    from tripline.plans.yellow import zone_day_pickups as plan
-
     configure(spark)
     out = run_folder(spark, "zone-day-pickups")
-    result = plan(read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "zones"))
+    result = yellow_plans.zone_day_pickups(read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "zones"))
     # One day holds at most one row per pickup zone id, so gathering a day into one
     # writer is bounded and gives one file per day instead of one per day and task.
     result.repartition("pickup_day").write.mode("overwrite").partitionBy("pickup_day").parquet(out)

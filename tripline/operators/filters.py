@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions import date_bound
+from tripline.functions import date_bound, parse_timestamp
 
 
 def _bound(value: str | Column) -> Column:
@@ -43,8 +43,6 @@ def text_time_range(text: Column | str, lo: str, hi: str) -> Column:
     the same rows as comparing parsed times; the parsed comparison is kept
     as well, so text of another shape never qualifies.
     """
-    from tripline.functions import parse_timestamp
-
     c = F.col(text) if isinstance(text, str) else text
     return (
         (c >= F.lit(_bound_text(lo)))

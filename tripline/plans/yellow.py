@@ -3,14 +3,16 @@ per-zone daily pickups and duration quantiles.  Yellow times are already typed."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripline.feeds import YELLOW_COLUMNS
-from tripline.functions import duration_seconds, is_missing, to_day
+from tripline.functions import duration_seconds, file_month_end, file_month_start, is_missing, to_day
 from tripline.operators.aggregates import count_if
 from tripline.operators.filters import closed_range, open_range
-from tripline.operators.joins import join_zone
+from tripline.operators.joins import join_zone, zone_membership
+from tripline.plans.ingest import with_file_month
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -149,9 +151,6 @@ def quarantine_reason(df: DataFrame, zones: DataFrame) -> DataFrame:
     Rules in order: a time is missing; dropoff before pickup; pickup outside
     the year and month named by the file; a non-NULL zone id not in the lookup.
     """
-    from tripline.functions import file_month_end, file_month_start
-    from tripline.operators.joins import zone_membership
-
     checked = zone_membership(df, zones, "PULocationID", "__pu_known")
     checked = zone_membership(checked, zones, "DOLocationID", "__do_known")
     pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
@@ -198,11 +197,6 @@ def split_quarantine(yellow: DataFrame, zones: DataFrame, clean_uri: str, quaran
     Returns the number of quarantined rows per reason, gathered during the
     quarantine write.
     """
-    from pyspark import StorageLevel
-    from pyspark.sql import Observation
-
-    from tripline.plans.ingest import with_file_month
-
     flagged = with_file_month(quarantine_reason(yellow, zones)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         observation = Observation()

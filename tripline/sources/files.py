@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripline.functions import file_name_from_path
+from tripline.functions import file_name_from_path, to_nullable_int
 
 # Text that pandas' CSV reader treats as missing by default; the inferring
 # reader turns these into NULL in text columns, as the pandas flows did.
@@ -138,8 +138,6 @@ def lake_month_scan(spark: SparkSession, lake: str, feed: str, year: int, month:
 
 
 def _as_type(column: str, dtype: str):
-    from tripline.functions import to_nullable_int
-
     if dtype in ("bigint", "int", "smallint", "tinyint"):
         # Integral targets go through a decimal, so 264.0 is 264 and NaN is NULL.
         return to_nullable_int(column).cast(dtype)
