@@ -41,7 +41,8 @@ def test_csv_round_trip_keeps_blanks_nulls_and_commas(spark, scratch_dir):
 
 
 def test_inferred_csv_drops_index_and_reads_na_as_missing(spark, scratch_dir):
-    # A pandas-style export with an unnamed index column, NA markers and ids written as floats.
+    # Made up for this test: a pandas-style export with an unnamed index column, NA markers
+    # and ids written as floats.
     write_text(f"{scratch_dir}/f.csv", ",base,PUlocationID\n0,B1,264.0\n1,NA,\n2,B2,7.0\n")
     df = csv_scan_inferred(spark, f"{scratch_dir}/f.csv", prefers_decimal=True)
     assert df.columns == ["base", "PUlocationID"]

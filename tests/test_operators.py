@@ -102,3 +102,25 @@ def test_top_k_rows_and_preview(spark):
     assert [r["id"] for r in top_k_rows(df, [F.col("id").desc()], 3).collect()] == [99, 98, 97]
     assert preview(df, 5).count() == 5
     assert preview(df, 500).count() == 100
+
+
+def test_group_max_sort_and_top_groups(spark):
+    from tripline.operators.aggregates import group_max
+    from tripline.operators.ordering import sort_by_aggregate, top_k_groups
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None), ("c", 2.0)], "k string, v double")
+    maxima = group_max(df, ["k"], "v", "m")
+    assert [tuple(r) for r in sort_by_aggregate(maxima, [F.col("m").desc_nulls_first(), F.col("k")]).collect()] == [
+        ("b", None), ("a", 3.0), ("c", 2.0)]
+    assert [r["k"] for r in top_k_groups(maxima, [F.col("m").desc_nulls_last()], 2).collect()] == ["a", "c"]
+
+
+def test_equality_and_open_range_filters(spark):
+    from tripline.operators.filters import filter_equals, filter_open_range
+
+    df = spark.createDataFrame(
+        [("Astoria", datetime(2019, 1, 15)), ("astoria", datetime(2019, 1, 15, 12)), (" Astoria", None)],
+        "z string, t timestamp_ntz",
+    )
+    assert filter_equals(df, "z", "Astoria").count() == 1
+    assert filter_open_range(df, "t", "20190115", "20190116").count() == 1

@@ -144,3 +144,35 @@ def test_command_line_flow_from_raw_csv_to_table(spark, scratch_dir):
     assert main(["load", "--feed", "green", "--year", "2019", "--month", "3", "--lake", lake,
                  "--table", table]) == 0
     assert spark.table(table).count() == expected.count()
+
+
+def test_typed_materialization_and_session_views(spark):
+    from tripline.sinks.tables import materialize_typed, temp_view_sql
+    from tripline.functions import to_nullable_int
+
+    configure(spark)
+    db = run_database(spark, "test")
+    df = spark.createDataFrame([("1.0", "x"), (None, "y")], "PUlocationID string, b string")
+    materialize_typed(df, f"{db}.typed", {"PUlocationID": to_nullable_int("PUlocationID")})
+    assert dict(spark.table(f"{db}.typed").dtypes)["PUlocationID"] == "bigint"
+    out = temp_view_sql(spark, {"t": spark.table(f"{db}.typed")}, "SELECT count(PUlocationID) AS n FROM t")
+    assert out.first()["n"] == 1
+
+
+def test_csv_month_copy_and_archive_rerun_give_the_same_files(spark, scratch_dir):
+    configure(spark)
+    fhv = read_table(spark, small("fhv"), "fhv_trips")
+    lake = f"{scratch_dir}/lake"
+    ingest.ingest_month_csv(fhv, lake, "fhv", 2019, 2)
+    first = sorted(map(tuple, spark.read.option("header", True).csv(f"{lake}/fhv").collect()), key=str)
+    ingest.ingest_month_csv(fhv, lake, "fhv", 2019, 2)
+    again = sorted(map(tuple, spark.read.option("header", True).csv(f"{lake}/fhv").collect()), key=str)
+    assert first == again and len(first) == fhv.where(F.col("source_file").contains("2019-02")).count()
+    archive = f"{scratch_dir}/archive"
+    green = read_table(spark, small("green"), "green_trips")
+    ingest.archive_raw([green], archive)
+    ingest.archive_raw([green], archive)
+    cols = {"green": [c for c in green.columns if c != "source_file"]}
+    counts = ingest.archived_row_counts(spark, archive, cols)
+    assert counts.agg(F.sum("rows")).first()[0] == green.count()
+    assert glob.glob(f"{archive}/feed=green/year=2019/month=1/*.csv.gz")

@@ -12,8 +12,6 @@ from dataclasses import dataclass, field
 # The whole monthly file name, as it appears at the end of a path or as a folder name.
 FILE_NAME_IN_PATH = r"([a-z]+_tripdata_\d{4}-\d{2}(?:\.[A-Za-z0-9]+)*)"
 
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -30,17 +28,6 @@ class Feed:
     amounts: bool
     columns: tuple[str, ...] = field(default=())
 
-    @property
-    def renames(self) -> dict[str, str]:
-        """Raw column name to canonical column name, for the renamed columns only."""
-        pairs = {
-            self.pickup: "pickup_datetime",
-            self.dropoff: "dropoff_datetime",
-            self.pickup_zone: "PULocationID",
-            self.dropoff_zone: "DOLocationID",
-        }
-        return {raw: canon for raw, canon in pairs.items() if raw != canon}
-
 
 # The seven for-hire columns in the for-hire feed's own spelling and order.
 FHV_COLUMNS = (
@@ -126,9 +113,3 @@ RAW_TYPES = {
 def raw_schema_ddl(feed: str) -> str:
     """DDL schema of a feed's raw monthly CSV files, columns in file order."""
     return ", ".join(f"`{c}` {t}" for c, t in RAW_TYPES[feed].items())
-ZONES_TABLE = "zones"
-
-
-def month_file_name(feed: str, year: int, month: int, extension: str) -> str:
-    """``green``, 2019, 4, ``csv.gz`` -> ``green_tripdata_2019-04.csv.gz``."""
-    return f"{feed}_tripdata_{year:04d}-{month:02d}.{extension}"
