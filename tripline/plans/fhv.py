@@ -77,11 +77,13 @@ FROM fhv_trips WHERE dispatching_base_num IS NOT NULL GROUP BY 1
 """
 
 
-def approx_distinct_bases_per_month(fhv: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_bases_per_month(fhv: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Estimated distinct normalised dispatching bases per file month (HyperLogLog++).
 
     Each task keeps a fixed-size sketch per month, so the estimate costs one
-    shuffle of sketches whatever the number of rows.
+    shuffle of sketches whatever the number of rows.  A relative standard
+    error of 1.5% (8192 registers) keeps a 5% error bound more than four
+    standard errors away.
     """
     return fhv.groupBy(file_month("source_file").alias("month")).agg(
         F.approx_count_distinct(normalise_base(BASE), rsd).cast("long").alias("approx_bases")
