@@ -176,3 +176,17 @@ def test_csv_month_copy_and_archive_rerun_give_the_same_files(spark, scratch_dir
     counts = ingest.archived_row_counts(spark, archive, cols)
     assert counts.agg(F.sum("rows")).first()[0] == green.count()
     assert glob.glob(f"{archive}/feed=green/year=2019/month=1/*.csv.gz")
+
+
+def test_quarantine_and_clean_rows_make_up_the_input(spark, scratch_dir):
+    from tripline.plans.yellow import split_quarantine
+
+    configure(spark)
+    data_dir = small("yellow")
+    yellow = read_table(spark, data_dir, "yellow_trips")
+    counts = split_quarantine(yellow, read_table(spark, data_dir, "zones"), f"{scratch_dir}/q")
+    clean = spark.read.parquet(f"{scratch_dir}/q/outcome=clean")
+    bad = spark.read.parquet(f"{scratch_dir}/q/outcome=quarantine")
+    assert clean.count() + bad.count() == yellow.count()
+    assert sum(counts.values()) == bad.count()
+    assert clean.where(F.col("reason").isNotNull()).count() == 0

@@ -170,9 +170,10 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split yellow trips into a clean lake and a quarantine with reasons; return the quarantine."""
     configure(spark)
     root = run_folder(spark, "quality")
-    yellow_plans.split_quarantine(read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "zones"),
-                     f"{root}/clean", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine").select(*yellow_plans.YELLOW_TABLE_COLUMNS, "reason")
+    yellow_plans.split_quarantine(
+        read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "zones"), root
+    )
+    return spark.read.parquet(f"{root}/outcome=quarantine").select(*yellow_plans.YELLOW_TABLE_COLUMNS, "reason")
 
 
 def zone_day_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

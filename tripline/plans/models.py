@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions import duration_seconds, file_month, parse_timestamp
-from tripline.operators.joins import join_zone
+from tripline.operators.joins import join_zone, sized_broadcast
+from tripline.session import run_folder
 
 HELD_OUT_MONTHS = (10, 11, 12)
 # Longest trip, in seconds, kept as an example of normal travel for the duration model.
@@ -106,9 +107,9 @@ def with_zone_means(rows: DataFrame, train: DataFrame, k: float = SMOOTHING_TRIP
         )
 
     out = (
-        rows.join(stats(["pu"], "pu"), "pu", "left")
-        .join(stats(["do"], "do"), "do", "left")
-        .join(stats(["pu", "do"], "pair"), ["pu", "do"], "left")
+        rows.join(sized_broadcast(stats(["pu"], "pu")), "pu", "left")
+        .join(sized_broadcast(stats(["do"], "do")), "do", "left")
+        .join(sized_broadcast(stats(["pu", "do"], "pair")), ["pu", "do"], "left")
         .fillna(0.0, subset=["pu_sum", "pu_n", "do_sum", "do_n", "pair_sum", "pair_n"])
     )
     if leave_one_out:
@@ -182,10 +183,19 @@ def tip_examples(green: DataFrame, yellow: DataFrame) -> DataFrame:
     return rows.where(F.col("pu").isNotNull() & F.col("do").isNotNull() & F.col("pickup").isNotNull())
 
 
-def fit_tip_model(train: DataFrame) -> PipelineModel:
-    """Logistic regression of "tip given" on one-hot zones and calendar, distance and fare."""
+def fit_tip_model(train: DataFrame, store: str | None = None) -> PipelineModel:
+    """Logistic regression of "tip given" on one-hot zones and calendar, distance and fare.
+
+    With ``store`` the fitted model is saved there and the saved copy is
+    returned: the copy carries no training summary (which holds the training
+    DataFrame and its session), so scoring tasks ship only the coefficients.
+    """
     stages = feature_stages(("trip_distance", "fare_amount")) + [LogisticRegression(regParam=0.01, maxIter=50)]
-    return Pipeline(stages=stages).fit(train)
+    model = Pipeline(stages=stages).fit(train)
+    if store is None:
+        return model
+    model.write().overwrite().save(store)
+    return PipelineModel.load(store)
 
 
 def tip_given_model(green: DataFrame, yellow: DataFrame,
@@ -197,7 +207,7 @@ def tip_given_model(green: DataFrame, yellow: DataFrame,
     tipped and the model's mean predicted tip probability.
     """
     train, test = split_months(tip_examples(green, yellow), held_out)
-    model = fit_tip_model(train)
+    model = fit_tip_model(train, run_folder(train.sparkSession, "tip-model"))
     rate = train.agg(F.avg("label").alias("r")).first()["r"] or 0.0
     majority = 1.0 if rate >= 0.5 else 0.0
     scored = model.transform(test).withColumn("p_tip", vector_to_array("probability")[1])

@@ -3,7 +3,6 @@ per-zone daily pickups and duration quantiles.  Yellow times are already typed."
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -188,27 +187,30 @@ SELECT * FROM (
 YELLOW_TABLE_COLUMNS = YELLOW_COLUMNS + ("source_file",)
 
 
-def split_quarantine(yellow: DataFrame, zones: DataFrame, clean_uri: str, quarantine_uri: str) -> dict[str, int]:
-    """Write clean trips to ``clean_uri`` and bad trips with their reason to ``quarantine_uri``.
+def split_quarantine(yellow: DataFrame, zones: DataFrame, root: str) -> dict[str, int]:
+    """Check every yellow trip once and write it to ``{root}/outcome=clean`` or ``{root}/outcome=quarantine``.
 
-    Both outputs are Parquet partitioned by file year and month, so a month can
-    be re-checked and replaced on its own.  The rule checks run once: the
-    flagged rows are kept (memory, spilling to disk) for the two writes.
-    Returns the number of quarantined rows per reason, gathered during the
-    quarantine write.
+    One scan and one write: rows are partitioned by outcome, file year and
+    file month, so the clean lake and the quarantine (which keeps the
+    ``reason`` column) are two folders of the same write, and a month can be
+    re-checked and replaced on its own.  Returns the number of quarantined
+    rows per reason, gathered during the write.
     """
-    flagged = with_file_month(quarantine_reason(yellow, zones)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        observation = Observation()
-        bad = flagged.where(F.col("reason").isNotNull()).observe(
-            observation, *[count_if(F.col("reason") == r).alias(r) for r in QUARANTINE_REASONS]
-        )
-        bad.write.mode("overwrite").partitionBy("year", "month").parquet(quarantine_uri)
-        clean = flagged.where(F.col("reason").isNull()).drop("reason")
-        clean.write.mode("overwrite").partitionBy("year", "month").parquet(clean_uri)
-        return {r: int(observation.get.get(r, 0)) for r in QUARANTINE_REASONS}
-    finally:
-        flagged.unpersist()
+    flagged = with_file_month(quarantine_reason(yellow, zones)).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    observation = Observation()
+    observed = flagged.observe(
+        observation, *[count_if(F.col("reason") == r).alias(r) for r in QUARANTINE_REASONS]
+    )
+    (
+        observed.hint("rebalance", "outcome", "year", "month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("outcome", "year", "month")
+        .parquet(root)
+    )
+    return {r: int(observation.get.get(r, 0)) for r in QUARANTINE_REASONS}
 
 
 def zone_pair_duration_percentiles(yellow: DataFrame, accuracy: int = 1_000) -> DataFrame:
