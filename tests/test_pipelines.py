@@ -190,3 +190,16 @@ def test_quarantine_and_clean_rows_make_up_the_input(spark, scratch_dir):
     assert clean.count() + bad.count() == yellow.count()
     assert sum(counts.values()) == bad.count()
     assert clean.where(F.col("reason").isNotNull()).count() == 0
+
+
+def test_backfill_after_a_partial_run_completes_every_month_once(spark, scratch_dir):
+    configure(spark)
+    fhv = read_table(spark, small("fhv"), "fhv_trips")
+    lake = f"{scratch_dir}/lake"
+    # A run stopped after three months left only those in the lake.
+    first_months = fhv.where(F.regexp_extract("source_file", r"-(\d{2})\.", 1).isin("01", "02", "03"))
+    ingest.backfill_year(first_months, lake, "fhv", 2019)
+    ingest.backfill_year(fhv, lake, "fhv", 2019)
+    back = spark.read.option("header", True).csv(f"{lake}/fhv")
+    assert back.count() == fhv.count()
+    assert back.select("month").distinct().count() == fhv.select("source_file").distinct().count()
