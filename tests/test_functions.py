@@ -147,3 +147,12 @@ def test_days(spark):
     row = df.select(to_day("t").alias("d"), truncate_to_day("t").alias("m")).first()
     assert row["d"] == date(2019, 1, 15) and row["m"] == datetime(2019, 1, 15)
     assert dict(df.select(truncate_to_day("t").alias("m")).dtypes)["m"] == "timestamp_ntz"
+
+
+def test_checkpoint_root_comes_from_the_session(spark):
+    from tripline.session import checkpoint_root, run_folder
+
+    root = checkpoint_root(spark)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    assert root.endswith(configured.rstrip("/")) if configured else root
+    assert run_folder(spark, "x").startswith(root + "/tripline/x-")

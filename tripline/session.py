@@ -4,7 +4,7 @@ Trip times carry no time zone, so every job pins the session zone to UTC and
 keeps times as ``timestamp_ntz``.  Jobs that write files or tables place them
 in a fresh folder under the shared folder the cluster names in
 ``spark.checkpoint.dir``; a session without that setting (a laptop or a unit
-test) gets a new temporary folder, and the setting is filled in with it.
+test) gets a new temporary folder as its context's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -37,17 +37,18 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and run output.
 
-    Read from the session; only when it is unset (local runs and tests) a new
-    temporary folder is made and recorded as the session's checkpoint folder.
+    Taken from the session's ``spark.checkpoint.dir``, or from the checkpoint
+    folder already given to the Spark context.  Only when neither exists (a
+    laptop, a test) a new temporary folder is made and given to the context
+    as its checkpoint folder.
     """
-    root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        root = sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="tripline-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripline-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
