@@ -203,3 +203,15 @@ def test_backfill_after_a_partial_run_completes_every_month_once(spark, scratch_
     back = spark.read.option("header", True).csv(f"{lake}/fhv")
     assert back.count() == fhv.count()
     assert back.select("month").distinct().count() == fhv.select("source_file").distinct().count()
+
+
+def test_append_writes_chunks_of_bounded_size(spark):
+    from tripline.sinks.tables import table_append
+
+    configure(spark)
+    db = run_database(spark, "test")
+    table_append(spark.range(25).coalesce(1), f"{db}.chunks", chunk_rows=10)
+    table_append(spark.range(5).coalesce(1), f"{db}.chunks", chunk_rows=10)
+    files = spark.table(f"{db}.chunks").inputFiles()
+    assert spark.table(f"{db}.chunks").count() == 30
+    assert len(files) == 4
