@@ -2,7 +2,8 @@
 
 Both models train on the earlier file months and are scored on held-out
 later months, so the reported figures measure prediction of trips the model
-has not seen.  Features are one-hot zones and calendar fields plus numeric
+has not seen.  The model rows are read once and kept (memory, spilling to
+disk) for the several passes of fitting and scoring.  Features are one-hot zones and calendar fields plus numeric
 trip fields; MLlib fits them with distributed passes over the data, so the
 training set never has to fit on one machine.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -54,6 +56,14 @@ def with_calendar(df: DataFrame, ts: str) -> DataFrame:
     )
 
 
+def settled(metrics: DataFrame) -> DataFrame:
+    """Compute a small per-month metrics frame now, so the cached examples can be released.
+
+    The result has one row per held-out month; only these rows reach the driver.
+    """
+    return metrics.sparkSession.createDataFrame(metrics.collect(), metrics.schema)
+
+
 def split_months(examples: DataFrame, held_out: Sequence[int]) -> tuple[DataFrame, DataFrame]:
     """Training rows (other months) and test rows (held-out file months)."""
     test = F.col("month").isin(list(held_out))
@@ -149,18 +159,23 @@ def trip_duration_model(yellow: DataFrame, zones: DataFrame,
     One row per held-out month: trips scored, RMSE and MAE of the model in
     seconds, and the RMSE of always predicting the training mean duration.
     """
-    train, test = split_months(duration_examples(yellow, zones), held_out)
-    mean = train.agg(F.avg("label").alias("m")).first()["m"]
-    model = fit_duration_model(with_zone_means(train, train, leave_one_out=True))
-    scored = model.transform(with_zone_means(test, train))
-    err = F.col("prediction") - F.col("label")
-    base = F.lit(mean).cast("double") - F.col("label")
-    return scored.groupBy("month").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sqrt(F.avg(err * err)).alias("rmse_seconds"),
-        F.avg(F.abs(err)).alias("mae_seconds"),
-        F.sqrt(F.avg(base * base)).alias("baseline_rmse_seconds"),
-    )
+    examples = duration_examples(yellow, zones).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = split_months(examples, held_out)
+        mean = train.agg(F.avg("label").alias("m")).first()["m"]
+        model = fit_duration_model(with_zone_means(train, train, leave_one_out=True))
+        scored = model.transform(with_zone_means(test, train))
+        err = F.col("prediction") - F.col("label")
+        base = F.lit(mean).cast("double") - F.col("label")
+        metrics = scored.groupBy("month").agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sqrt(F.avg(err * err)).alias("rmse_seconds"),
+            F.avg(F.abs(err)).alias("mae_seconds"),
+            F.sqrt(F.avg(base * base)).alias("baseline_rmse_seconds"),
+        )
+        return settled(metrics)
+    finally:
+        examples.unpersist()
 
 
 def tip_examples(green: DataFrame, yellow: DataFrame) -> DataFrame:
@@ -206,15 +221,20 @@ def tip_given_model(green: DataFrame, yellow: DataFrame,
     accuracy of always predicting the training majority, the share of trips
     tipped and the model's mean predicted tip probability.
     """
-    train, test = split_months(tip_examples(green, yellow), held_out)
-    model = fit_tip_model(train, run_folder(train.sparkSession, "tip-model"))
-    rate = train.agg(F.avg("label").alias("r")).first()["r"] or 0.0
-    majority = 1.0 if rate >= 0.5 else 0.0
-    scored = model.transform(test).withColumn("p_tip", vector_to_array("probability")[1])
-    return scored.groupBy("month").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg((F.lit(majority) == F.col("label")).cast("double")).alias("majority_accuracy"),
-        F.avg("label").alias("tipped_share"),
-        F.avg("p_tip").alias("mean_tip_probability"),
-    )
+    examples = tip_examples(green, yellow).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = split_months(examples, held_out)
+        model = fit_tip_model(train, run_folder(train.sparkSession, "tip-model"))
+        rate = train.agg(F.avg("label").alias("r")).first()["r"] or 0.0
+        majority = 1.0 if rate >= 0.5 else 0.0
+        scored = model.transform(test).withColumn("p_tip", vector_to_array("probability")[1])
+        metrics = scored.groupBy("month").agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+            F.avg((F.lit(majority) == F.col("label")).cast("double")).alias("majority_accuracy"),
+            F.avg("label").alias("tipped_share"),
+            F.avg("p_tip").alias("mean_tip_probability"),
+        )
+        return settled(metrics)
+    finally:
+        examples.unpersist()
