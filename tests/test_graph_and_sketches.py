@@ -122,3 +122,15 @@ def test_zone_pair_percentiles_within_rank_tolerance(spark):
         for q, col in ((0.5, "p50_seconds"), (0.9, "p90_seconds")):
             rank = np.searchsorted(values, got[key][col], side="right")
             assert abs(rank - q * n) <= max(1, 0.01 * n) + 1
+
+
+def test_duplicate_report_through_fingerprints_matches_direct_grouping(spark):
+    from tripline.plans import reports
+
+    configure(spark)
+    data_dir = os.path.join(data_root(), "odd")
+    tables = {t: read_table(spark, data_dir, t) for t in ("fhv_trips", "yellow_trips")}
+    direct = {r["table_name"]: tuple(r) for r in reports.duplicate_rows_report(tables).collect()}
+    through = {r["table_name"]: tuple(r) for p in reports._fingerprint_copy_summaries(tables) for r in p.collect()}
+    assert direct == through
+    assert all(v[3] > 0 for v in direct.values())
