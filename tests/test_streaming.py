@@ -100,3 +100,13 @@ def test_green_ingest_stream_restart_and_header_check(spark, scratch_dir, sf):
 
 def test_fhv_text_columns_schema():
     assert [f.name for f in jobs.text_schema(FHV_COLUMNS).fields] == list(FHV_COLUMNS)
+
+
+def test_counts_before_any_file_lands_are_empty(spark, scratch_dir, sf):
+    configure(spark)
+    trips = spark.read.parquet(f"{sf}/fhvhv_trips.parquet")
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    got = jobs.pickup_day_counts(spark, landing, f"{scratch_dir}/sink", f"{scratch_dir}/ck",
+                                 jobs.landing_schema(trips.schema))
+    assert got.count() == 0 and got.columns == ["pickup_day", "trips"]

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 BATCH = "batch_id"
 
@@ -34,11 +36,16 @@ def write_changes(sink: str):
     return write
 
 
+def running_counts(stream: DataFrame, keys: Sequence[Column], count_name: str = "trips") -> DataFrame:
+    """Rows of ``stream`` counted per ``keys`` (a streaming aggregation)."""
+    return stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+
+
 def start_counts(stream: DataFrame, keys: Sequence[Column], sink: str, checkpoint: str,
                  count_name: str = "trips", available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Start counting ``stream`` rows per ``keys``; changed counts land in ``sink`` every batch."""
-    counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    counts = running_counts(stream, keys, count_name)
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(write_changes(sink))
@@ -52,13 +59,20 @@ def start_counts(stream: DataFrame, keys: Sequence[Column], sink: str, checkpoin
 
 
 def current_counts(spark: SparkSession, sink: str, key_names: Sequence[str],
-                   count_name: str = "trips") -> DataFrame:
+                   count_name: str = "trips", schema: StructType | None = None) -> DataFrame:
     """The latest count of every group in the change table.
 
     A per-group ``max_by`` over batch ids aggregates partially in each task,
     so the read costs one shuffle of at most one row per group and task.
+    Before any batch has produced a change the table does not exist yet;
+    the counts are then empty (with ``schema``, the counts' schema).
     """
-    changes = spark.read.parquet(sink)
+    try:
+        changes = spark.read.parquet(sink)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     latest = changes.groupBy(*key_names).agg(F.max_by(count_name, BATCH).alias(count_name))
     return latest.select(*key_names, count_name)
 

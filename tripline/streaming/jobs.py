@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tripline.feeds import FEEDS, FHV_COLUMNS
 from tripline.functions import file_month, normalise_base, to_day
 from tripline.sources.files import text_schema
-from tripline.streaming.counts import current_counts, hourly_windows, start_counts
+from tripline.streaming.counts import current_counts, hourly_windows, running_counts, start_counts
 from tripline.streaming.ingest import start_lake_ingest
 from tripline.streaming.sources import file_stream
 
@@ -38,8 +38,9 @@ def pickup_day_counts(spark: SparkSession, landing: str, sink: str, checkpoint:
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep trips per pickup day of newly landed high-volume files; return the current counts."""
     stream = file_stream(spark, landing, file_format, schema, max_files_per_trigger)
-    start_counts(stream, [to_day("pickup_datetime").alias("pickup_day")], sink, checkpoint).awaitTermination()
-    return current_counts(spark, sink, ["pickup_day"])
+    keys = [to_day("pickup_datetime").alias("pickup_day")]
+    start_counts(stream, keys, sink, checkpoint).awaitTermination()
+    return current_counts(spark, sink, ["pickup_day"], schema=running_counts(stream, keys).schema)
 
 
 def base_month_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
@@ -51,7 +52,7 @@ def base_month_counts(spark: SparkSession, landing: str, sink: str, checkpoint:
         file_month("source_file").alias("month"),
     ]
     start_counts(stream, keys, sink, checkpoint).awaitTermination()
-    return current_counts(spark, sink, ["dispatching_base_num", "month"])
+    return current_counts(spark, sink, ["dispatching_base_num", "month"], schema=running_counts(stream, keys).schema)
 
 
 def zone_hour_windows(spark: SparkSession, landing: str, sink: str, checkpoint: str,
@@ -67,7 +68,7 @@ def zone_hour_windows(spark: SparkSession, landing: str, sink: str, checkpoint:
     stream = stream.where(F.col(pickup).isNotNull())
     keys = [hourly_windows(pickup).alias("window"), F.col("PULocationID")]
     start_counts(stream, keys, sink, checkpoint).awaitTermination()
-    counts = current_counts(spark, sink, ["window", "PULocationID"])
+    counts = current_counts(spark, sink, ["window", "PULocationID"], schema=running_counts(stream, keys).schema)
     return counts.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
