@@ -6,7 +6,11 @@ session's shared checkpoint folder, then returns what it wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql.types import IntegerType
 
 from tripline.feeds import FHV_COLUMNS, FEEDS
@@ -24,14 +28,24 @@ from tripline.sources.files import (
 TRIP_TABLES = ("fhv_trips", "fhvhv_trips", "green_trips", "yellow_trips")
 
 
+def _or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: StructType | str) -> DataFrame:
+    """What a job wrote, read back; no rows at all when it had nothing to write (no folder was made)."""
+    try:
+        return read()
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 
 def ingest_green_month_to_lake(spark: SparkSession, data_dir: str, year: int = 2019,
                                month: int = 4) -> DataFrame:
     """Publish one green month as gzip Parquet with parsed times; return the published month."""
     configure(spark)
     lake = run_folder(spark, "lake")
-    ingest.ingest_month_parquet(read_table(spark, data_dir, "green_trips"), lake, "green", year, month)
-    return lake_month_scan(spark, lake, "green", year, month).drop("year", "month")
+    green = read_table(spark, data_dir, "green_trips")
+    ingest.ingest_month_parquet(green, lake, "green", year, month)
+    expected = ingest.parse_feed_times(green, FEEDS["green"]).schema
+    return _or_empty(spark, lambda: lake_month_scan(spark, lake, "green", year, month).drop("year", "month"), expected)
 
 
 def ingest_fhv_month_to_lake_csv(spark: SparkSession, data_dir: str, year: int = 2019,
@@ -40,7 +54,8 @@ def ingest_fhv_month_to_lake_csv(spark: SparkSession, data_dir: str, year: int =
     configure(spark)
     lake = run_folder(spark, "lake")
     ingest.ingest_month_csv(read_table(spark, data_dir, "fhv_trips"), lake, "fhv", year, month)
-    return csv_scan_strings(spark, f"{lake}/fhv/year={year}/month={month}")
+    return _or_empty(spark, lambda: csv_scan_strings(spark, f"{lake}/fhv/year={year}/month={month}"),
+                     text_schema(FHV_COLUMNS))
 
 
 def backfill_fhv_year(spark: SparkSession, data_dir: str, year: int = 2019) -> DataFrame:
@@ -49,11 +64,11 @@ def backfill_fhv_year(spark: SparkSession, data_dir: str, year: int = 2019) -> D
     lake = run_folder(spark, "lake")
     ingest.backfill_year(read_table(spark, data_dir, "fhv_trips"), lake, "fhv", year)
     schema = text_schema(FHV_COLUMNS).add("year", IntegerType()).add("month", IntegerType())
-    return (
+    return _or_empty(spark, lambda: (
         spark.read.schema(schema).option("header", True).option("nullValue", EXACT_TEXT_NULL)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(f"{lake}/fhv")
-    )
+    ), schema)
 
 
 def archive_raw_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +76,14 @@ def archive_raw_year(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     archive = run_folder(spark, "archive")
     tables = [read_table(spark, data_dir, t) for t in TRIP_TABLES]
-    ingest.archive_raw(tables, archive)
+    reports = ingest.archive_raw(tables, archive)
     columns = {
         FEEDS[t.split("_")[0]].name: [c for c in df.columns if c != "source_file"]
-        for t, df in zip(TRIP_TABLES, tables)
+        for t, df, report in zip(TRIP_TABLES, tables, reports)
+        if report.rows > 0
     }
+    if not columns:
+        return spark.createDataFrame([], "feed string, year int, month int, rows bigint")
     return ingest.archived_row_counts(spark, archive, columns)
 
 
@@ -93,7 +111,8 @@ def reload_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
         reverse=True,
     )
     warehouse.reload_months(spark, yellow, table, months + months[:2])
-    return spark.table(table)
+    expected = ingest.with_file_month(yellow).schema
+    return _or_empty(spark, lambda: spark.table(table), expected)
 
 
 def unify_feeds_to_rides(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,10 +189,14 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split yellow trips into a clean lake and a quarantine with reasons; return the quarantine."""
     configure(spark)
     root = run_folder(spark, "quality")
-    yellow_plans.split_quarantine(
-        read_table(spark, data_dir, "yellow_trips"), read_table(spark, data_dir, "zones"), root
+    yellow = read_table(spark, data_dir, "yellow_trips")
+    yellow_plans.split_quarantine(yellow, read_table(spark, data_dir, "zones"), root)
+    expected = yellow.select(*yellow_plans.YELLOW_TABLE_COLUMNS).schema.add("reason", "string")
+    return _or_empty(
+        spark,
+        lambda: spark.read.parquet(f"{root}/outcome=quarantine").select(*yellow_plans.YELLOW_TABLE_COLUMNS, "reason"),
+        expected,
     )
-    return spark.read.parquet(f"{root}/outcome=quarantine").select(*yellow_plans.YELLOW_TABLE_COLUMNS, "reason")
 
 
 def zone_day_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,6 +207,4 @@ def zone_day_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     # One day holds at most one row per pickup zone id, so gathering a day into one
     # writer is bounded and gives one file per day instead of one per day and task.
     result.repartition("pickup_day").write.mode("overwrite").partitionBy("pickup_day").parquet(out)
-    return spark.read.parquet(out).select(
-        "pickup_day", "PULocationID", "Zone", "trips", "total_distance", "max_distance"
-    )
+    return _or_empty(spark, lambda: spark.read.parquet(out).select(*result.columns), result.schema)

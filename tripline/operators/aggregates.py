@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripline.functions import is_missing
@@ -70,3 +71,18 @@ def table_profile(df: DataFrame) -> DataFrame:
     )
     counted = df.agg(F.count(F.lit(1)).alias("rows"))
     return counted.select(F.inline(spec), "rows")
+
+
+def observed(observation: Observation, names: Sequence[str]) -> dict[str, int]:
+    """Integer metrics gathered by ``df.observe`` during an action that has finished.
+
+    An action over no rows can finish without reporting any metric; every
+    metric is then 0.
+    """
+    try:
+        values = observation.get
+    except Py4JJavaError:
+        # Spark cannot turn an empty metrics row into a Python row; that only
+        # happens when no task reported, i.e. the action saw no rows.
+        values = {}
+    return {n: int(values.get(n) or 0) for n in names}

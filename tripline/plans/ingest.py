@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripline.feeds import FEEDS, Feed
 from tripline.functions import file_feed, file_month, file_year, parse_timestamp
+from tripline.operators.aggregates import observed
 from tripline.sinks.files import lake_publish
 from tripline.sources.files import EXACT_TEXT_NULL
 
@@ -68,9 +69,9 @@ def with_file_month(df: DataFrame) -> DataFrame:
 def _publish(df: DataFrame, uri: str, file_format: str, compression: str | None,
              partition_columns: tuple[str, ...] = ("year", "month")) -> PublishReport:
     observation = Observation()
-    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    lake_publish(observed, uri, partition_columns, file_format, compression)
-    rows = int(observation.get.get("rows", 0))
+    watched = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    lake_publish(watched, uri, partition_columns, file_format, compression)
+    rows = observed(observation, ["rows"])["rows"]
     columns = tuple((n, t) for n, t in df.dtypes if n not in partition_columns)
     report = PublishReport(uri, rows, columns)
     log.info("published %s", report.describe())

@@ -22,7 +22,7 @@ from tripline.functions import (
     to_day,
     zone_label,
 )
-from tripline.operators.aggregates import count_if
+from tripline.operators.aggregates import count_if, observed
 from tripline.operators.joins import is_small, join_zone, zone_membership
 from tripline.session import checkpoint_root
 
@@ -154,7 +154,8 @@ def _fingerprint_copy_summaries(tables: dict[str, DataFrame]) -> list[DataFrame]
     )
     folder = f"{checkpoint_root(spark)}/tripline/copies-{uuid.uuid4().hex[:12]}"
     counted.where(F.col("__n") > 1).select("__table", "__fp").write.parquet(folder)
-    singles = {n: int(observation.get.get(f"t{i}", 0)) for i, n in enumerate(names)}
+    metrics = observed(observation, [f"t{i}" for i in range(len(names))])
+    singles = {n: metrics[f"t{i}"] for i, n in enumerate(names)}
     repeated = spark.read.parquet(folder)
     if not is_small(repeated, CANDIDATE_LIMIT):
         return None

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripline.feeds import FHV_COLUMNS, GREEN, YELLOW
 from tripline.functions import file_month, file_year, is_missing, parse_timestamp, to_nullable_int
-from tripline.operators.aggregates import count_if
+from tripline.operators.aggregates import count_if, observed
 from tripline.operators.filters import day_range
 from tripline.plans.fhv import active_affiliated_bases
 from tripline.plans.ingest import month_rows, parse_feed_times, with_file_month
@@ -65,15 +65,17 @@ def load_month(df: DataFrame, table: str, year: int, month: int, feed: str = "ye
     rows = month_rows(df, feed, year, month)
     before = Observation()
     after = Observation()
-    observed = rows.observe(before, count_if(is_missing("passenger_count")).alias("missing"))
-    filled = fill_passenger_count(observed)
+    watched = rows.observe(before, count_if(is_missing("passenger_count")).alias("missing"))
+    filled = fill_passenger_count(watched)
     filled = filled.observe(
         after,
         count_if(is_missing("passenger_count")).alias("missing"),
         F.count(F.lit(1)).alias("rows"),
     )
     table_append(filled.withColumn(LOAD_ID, F.lit(load_id)), table)
-    report = LoadReport(load_id, int(after.get["rows"]), int(before.get["missing"]), int(after.get["missing"]))
+    counts_before = observed(before, ["missing"])
+    counts_after = observed(after, ["missing", "rows"])
+    report = LoadReport(load_id, counts_after["rows"], counts_before["missing"], counts_after["missing"])
     log.info("loaded %s rows into %s; missing passenger_count %s before, %s after",
              report.rows, table, report.missing_before, report.missing_after)
     return report

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripline.feeds import YELLOW_COLUMNS
 from tripline.functions import duration_seconds, file_month_end, file_month_start, is_missing, to_day
-from tripline.operators.aggregates import count_if
+from tripline.operators.aggregates import count_if, observed
 from tripline.operators.filters import closed_range, open_range
 from tripline.operators.joins import join_zone, zone_membership
 from tripline.plans.ingest import with_file_month
@@ -200,17 +200,17 @@ def split_quarantine(yellow: DataFrame, zones: DataFrame, root: str) -> dict[str
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     observation = Observation()
-    observed = flagged.observe(
+    watched = flagged.observe(
         observation, *[count_if(F.col("reason") == r).alias(r) for r in QUARANTINE_REASONS]
     )
     (
-        observed.hint("rebalance", "outcome", "year", "month")
+        watched.hint("rebalance", "outcome", "year", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("outcome", "year", "month")
         .parquet(root)
     )
-    return {r: int(observation.get.get(r, 0)) for r in QUARANTINE_REASONS}
+    return observed(observation, QUARANTINE_REASONS)
 
 
 def zone_pair_duration_percentiles(yellow: DataFrame, accuracy: int = 1_000) -> DataFrame:
