@@ -115,7 +115,7 @@ def nearest_neighbours(
             ids, x = _matrix(table)
             names, q = _matrix(ask)
             at = np.minimum(np.searchsorted(ids, names), len(ids) - 1)
-            hits = PrefixForest(x, trees).search(q, np.where(ids[at] == names, at, -1), k, int(np.ceil(candidate_share * len(ids))))
+            hits = PrefixForest(x, trees).search(q, np.where(ids[at] == names, at, -1), k, max(4 * k + 1, int(np.ceil(candidate_share * len(ids)))))
             for name, (rows, scores) in zip(names, hits, strict=True):
                 first = np.lexsort((ids[rows], -scores))[:k]
                 found.append((np.full(len(first), name), ids[rows][first], scores[first]))
