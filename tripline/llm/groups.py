@@ -34,6 +34,25 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
+def sorted_blocks(batches: Iterator[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.Table]:
+    """Cut the sorted rows of a partition into tables of about ``limit`` bytes that keep each value of ``key`` whole."""
+    held, size = [], 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        size += batch.nbytes
+        if size > limit:
+            table = pa.Table.from_batches(held)
+            cut = int(np.searchsorted(table[key].to_numpy(), batch.column(key)[-1].as_py()))
+            if cut:
+                yield table.slice(0, cut)
+                held = table.slice(cut).to_batches()
+                size = sum(b.nbytes for b in held)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest reachable node) for every node in ``links`` (``a``, ``b``).
 

@@ -34,7 +34,7 @@ class Shingles:
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode("utf-8", "replace").lower().split()
-        if len(self.known) > 1_000_000:
+        if len(self.known) > 300_000:
             self.known.clear()
         known = self.known
         for word in words:
@@ -68,8 +68,7 @@ def link_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     live = _sharing(sets).join(nodes, "doc_id").where(F.col("shared") >= _spare(_needed(F.col("n"), percent))).select("node").distinct()
     members = materialise(_whole_sets(docs, materialise(live, "candidates"), shingle_words, id_col, text_col), "candidate-sets")
-    links = _verified(members, _candidates(members, percent), percent)
-    found = connected_components(links)
+    found = connected_components(_links_between(members, materialise(_candidates(members, percent), "candidate-members"), percent))
     component = F.when(F.col("n") > 0, F.coalesce("component", "node")).otherwise(F.col("doc_id"))
     return nodes.join(found, "node", "left").select(F.col("doc_id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"))
 
@@ -175,6 +174,21 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
     return entries.join(lists, "element").select(F.col("element").alias("list"), "group", "size").join(prefixes.select("group", "node"), "group").drop("group")
 
 
+def _links_between(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """Enough links to connect all candidates that belong together, found in two rounds.
+
+    The first takes the longest list of each document.  Most groups are then
+    connected, and the second needs only those lists that still hold several.
+    """
+    longest = candidates.groupBy("node").agg(F.max(F.struct("size", "list"))["list"].alias("list")).select("list").distinct()
+    longest = materialise(longest, "longest-lists")
+    links = materialise(_verified(members, candidates.join(longest, "list"), percent), "first-links")
+    labels = materialise(connected_components(links), "first-components")
+    rest = candidates.join(longest, "list", "left_anti").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    several = rest.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("list")
+    return links.unionByName(_verified(members, candidates.join(materialise(several, "open-lists"), "list"), percent))
+
+
 def _verified(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Links between candidates, as many as it takes to connect those of each block that belong together."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")

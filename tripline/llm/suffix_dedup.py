@@ -3,13 +3,13 @@
 Every window of ``length`` bytes chooses one of its short grams, the one with
 the smallest hash.  Equal windows choose the same gram, so a shard that holds
 all windows of a gram finds all their repeats.  Grams that occur once are
-dropped before any text moves.  Each shard sorts the suffixes of its pieces of
-text and compares neighbours; of equal windows the earliest stays.
+dropped before any text moves.  Within a shard, hashes rule out windows that
+occur once.  The suffixes of what is left are sorted and neighbours compared; of
+equal windows the earliest stays.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,17 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.llm.groups import sorted_groups
+from tripline.llm.groups import sorted_blocks
 from tripline.llm.storage import materialise
 from tripline.llm.suffix_array import common_prefixes, suffix_array
 
-GRAM = 40
+GRAM = 60
 #: Windows of a long text are taken in slices of this many.
 SLICE = 1 << 20
 #: Pieces that one gram may bring to a shard; windows of more frequent grams are dealt out one by one.
-SHARD_PIECES = 1000
-#: Suffixes that are sorted at once; grams are kept whole.
-SHARD_BYTES = 1 << 21
+SHARD_PIECES = 10_000
+#: Text that a task takes at once; grams are kept whole.
+SHARD_BYTES = 1 << 24
 
 _TABLE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.int64).astype(np.uint64)
 
@@ -212,38 +212,39 @@ def _in_shards(pieces: DataFrame, length: int) -> DataFrame:
     """Repeats among the pieces of each gram, from suffix arrays over many grams at a time."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for group in sorted_groups(batches, "gram"):
-            # Identical pieces need no sorting: all but the first are repeats.
-            texts = group["piece"].combine_chunks()
-            texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-            code = texts.dictionary_encode().indices.to_numpy()
-            _, first = np.unique(code, return_index=True)
-            again = np.ones(len(code), bool)
-            again[first] = False
-            if again.any():
-                yield _ranges(*(group[c].to_numpy()[again] for c in ("doc_id", "start", "windows")), length)
-            if len(first) > 1 or group["windows"][0].as_py() > GRAM:
-                held.append(group.take(pa.array(np.sort(first))))
-                size += texts.nbytes
-            if size > SHARD_BYTES:
-                yield _shard(pa.concat_tables(held), length)
-                held, size = [], 0
-        if held:
-            yield _shard(pa.concat_tables(held), length)
-
-    order = ["gram", "doc_id", "start"]
-    return pieces.repartition("gram").sortWithinPartitions(*order).mapInArrow(search, "doc_id long, low long, high long")
+        for block in sorted_blocks(batches, "gram", SHARD_BYTES):
+            yield from _shard(block, length)
+
+    return pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(search, "doc_id long, low long, high long")
 
 
 def _ranges(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, length: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(start + windows + length - 1)], ["doc_id", "low", "high"])
 
 
-def _shard(table: pa.Table, length: int) -> pa.RecordBatch:
+def _shard(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])  # text order is then the order of occurrence
     doc, start, windows = (table[c].to_numpy() for c in ("doc_id", "start", "windows"))
-    text = np.frombuffer(b"".join(table["piece"].to_pylist()), np.uint8)
+    data = b"".join(table["piece"].to_pylist())
+    base = np.cumsum(windows + length - 1) - (windows + length - 1)
+    hashes = _hashes(np.frombuffer(data, np.uint8), length)
+
+    # Cut the pieces down to the windows that occur again.
+    base, windows, piece = _again(hashes, base, windows)
+    doc, start = doc[piece[0]], start[piece[0]] + piece[1]
+    texts = [data[b : b + w + length - 1] for b, w in zip(base.tolist(), windows.tolist(), strict=True)]
+    # All but the first of identical pieces are repeats as a whole.
+    first = {}
+    new = np.array([first.setdefault(text, k) == k for k, text in enumerate(texts)], bool)
+    if not new.all():
+        yield _ranges(doc[~new], start[~new], windows[~new], length)
+    rest = np.flatnonzero(new)
+    # Different pieces may still share some windows.
+    rest = rest[np.unique(_again(hashes, base[rest], windows[rest])[2][0])]
+    if not len(rest):
+        return
+    doc, start, windows = doc[rest], start[rest], windows[rest]
+    text = np.frombuffer(b"".join(texts[k] for k in rest.tolist()), np.uint8)
     order = suffix_array(text)
     # Only suffixes that begin a window count; between two of them the shortest common prefix holds.
     base = np.cumsum(windows + length - 1) - (windows + length - 1)
@@ -256,22 +257,46 @@ def _shard(table: pa.Table, length: int) -> pa.RecordBatch:
     first = np.full(group.max(initial=0) + 1, len(text))
     np.minimum.at(first, group, at)
     repeated = np.sort(at[at != first[group]])
-    runs = np.flatnonzero(np.concatenate([[True], (np.diff(repeated) > 1) | (np.diff(piece[repeated]) > 0)])) if len(repeated) else np.zeros(0, np.int64)
-    low = repeated[runs]
-    return _ranges(doc[piece[low]], start[piece[low]] + offset[low], np.diff(np.append(runs, len(repeated))), length)
+    if len(repeated):
+        runs = np.flatnonzero(np.concatenate([[True], (np.diff(repeated) > 1) | (np.diff(piece[repeated]) > 0)]))
+        low = repeated[runs]
+        yield _ranges(doc[piece[low]], start[piece[low]] + offset[low], np.diff(np.append(runs, len(repeated))), length)
+
+
+def _again(hashes: np.ndarray, base: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """Runs of windows whose hash occurs more than once: place in the text, number of windows, and (piece, offset in it)."""
+    piece = np.repeat(np.arange(len(base)), windows)
+    offset = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
+    own = hashes[base[piece] + offset] if len(piece) else hashes[:0]
+    order = np.argsort(own, kind="stable")
+    same = own[order[1:]] == own[order[:-1]]
+    again = np.zeros(len(own), bool)
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    begins = again.copy()
+    begins[1:] &= ~again[:-1] | (piece[1:] != piece[:-1])
+    begins = np.flatnonzero(begins)
+    number = np.cumsum(np.isin(np.arange(len(own)), begins))[again] - 1
+    return (base[piece] + offset)[begins], np.bincount(number, minlength=len(begins)), (piece[begins], offset[begins])
 
 
 def _one_by_one(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeats of windows whose gram is too frequent for a shard: grouped by their whole text, first counted in each task."""
+    """Repeats of windows whose gram is too frequent for a shard: grouped one by one, first within each task."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, start, windows, piece in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "windows", "piece")), strict=True):
-                found = [hashlib.blake2b(piece[k : k + length], digest_size=16).digest() for k in range(windows)]
-                at = pa.array(np.arange(start, start + windows))
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(np.full(windows, doc)), at], ["window", "doc_id", "low"])
-
-    windows = materialise(pieces.mapInArrow(read, "window binary, doc_id long, low long"), "frequent-windows")
-    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "low")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = windows.join(materialise(first, "first-windows"), "window").where(F.struct("doc_id", "low") != F.col("first"))
+            doc, start, windows = (batch.column(c).to_numpy() for c in ("doc_id", "start", "windows"))
+            code = np.frombuffer(b"".join(batch.column("piece").to_pylist()), np.uint8)
+            if not len(code):
+                continue
+            base = np.cumsum(windows + length - 1) - (windows + length - 1)
+            piece = np.repeat(np.arange(len(base)), windows)
+            offset = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
+            # Two hashes of 64 bits stand for the window's text.
+            found = [_hashes(x, length)[base[piece] + offset].view(np.int64) for x in (code, code ^ np.uint8(85))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*found, doc[piece], start[piece] + offset)], ["h1", "h2", "doc_id", "low"])
+
+    windows = materialise(pieces.mapInArrow(read, "h1 long, h2 long, doc_id long, low long"), "frequent-windows")
+    first = windows.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "low")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = windows.join(materialise(first, "first-windows"), ["h1", "h2"]).where(F.struct("doc_id", "low") != F.col("first"))
     return again.select("doc_id", "low", (F.col("low") + length).alias("high"))
