@@ -156,3 +156,8 @@ def test_checkpoint_root_comes_from_the_session(spark):
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     assert root.endswith(configured.rstrip("/")) if configured else root
     assert run_folder(spark, "x").startswith(root + "/tripline/x-")
+
+
+def test_large_floats_stay_whole_numbers(spark):
+    rows = spark.createDataFrame([(12345678.0,), (264.0,), (12345678.5,), (float("nan"),), (None,)], "x double")
+    assert [r[0] for r in rows.select(to_nullable_int("x")).collect()] == [12345678, 264, None, None, None]

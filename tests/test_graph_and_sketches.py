@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from tripline.operators.graph import doublings_needed, pagerank
+from tripline.operators.graph import pagerank
 from tripline.plans.fhv import active_bases_per_month, approx_distinct_bases_per_month
 from tripline.plans.yellow import duration_quantiles_by_borough, zone_pair_duration_percentiles
 from tripline.session import configure
@@ -47,9 +47,14 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-12
 
 
-def test_doublings_cover_the_tolerance():
-    steps = doublings_needed(265, 0.85, 1e-12)
-    assert 265 * 0.85 ** (2 ** steps) / 0.15 < 1e-12
+def test_pagerank_of_large_ids(spark):
+    """Ids far apart, as in a made-up road network."""
+    big = 3_000_000_000
+    nodes = spark.createDataFrame([(1,), (big,), (-7,)], "id long")
+    edges = [(1, big, 2.0), (big, 1, 1.0), (big, -7, 3.0)]
+    got = {r["id"]: r["rank"] for r in pagerank(nodes, spark.createDataFrame(edges, "src long, dst long, w double")).collect()}
+    want = brute_force_ranks([1, big, -7], edges)
+    assert all(abs(got[n] - want[n]) < 1e-8 for n in want)
 
 
 def test_zone_flow_rank_on_tables(spark):
@@ -122,15 +127,3 @@ def test_zone_pair_percentiles_within_rank_tolerance(spark):
         for q, col in ((0.5, "p50_seconds"), (0.9, "p90_seconds")):
             rank = np.searchsorted(values, got[key][col], side="right")
             assert abs(rank - q * n) <= max(1, 0.01 * n) + 1
-
-
-def test_duplicate_report_through_fingerprints_matches_direct_grouping(spark):
-    from tripline.plans import reports
-
-    configure(spark)
-    data_dir = os.path.join(data_root(), "odd")
-    tables = {t: read_table(spark, data_dir, t) for t in ("fhv_trips", "yellow_trips")}
-    direct = {r["table_name"]: tuple(r) for r in reports.duplicate_rows_report(tables).collect()}
-    through = {r["table_name"]: tuple(r) for p in reports._fingerprint_copy_summaries(tables) for r in p.collect()}
-    assert direct == through
-    assert all(v[3] > 0 for v in direct.values())

@@ -46,7 +46,7 @@ def test_duration_model_beats_the_mean(spark):
     yellow = made_up_yellow(spark)
     zones = spark.createDataFrame([(i, f"B{i % 3}", f"Z{i}", None) for i in range(1, 11)],
                                   "LocationID bigint, Borough string, Zone string, service_zone string")
-    result = trip_duration_model(yellow, zones).collect()
+    result = trip_duration_model(yellow).collect()
     assert sorted(r["month"] for r in result) == [10, 11, 12]
     for r in result:
         assert r["rmse_seconds"] < 0.5 * r["baseline_rmse_seconds"]

@@ -16,7 +16,7 @@ from tripline.operators.aggregates import (
     table_profile,
 )
 from tripline.operators.filters import fill_missing, filter_all, filter_between, filter_in, filter_is_null
-from tripline.operators.joins import is_small, join_both_zones, join_zone, sized_broadcast
+from tripline.operators.joins import join_both_zones, join_zone
 from tripline.operators.ordering import preview, top_k_rows
 from tripline.plans.green import top_tip_routes
 
@@ -42,13 +42,6 @@ def test_join_both_zones_requires_both(spark):
     assert [(r["pickup_Zone"], r["dropoff_Zone"]) for r in out.collect()] == [("Alpha", "Beta")]
 
 
-def test_broadcast_only_when_small(spark):
-    small = spark.range(10)
-    assert is_small(small, 10) and not is_small(small, 9)
-    plan = small.join(sized_broadcast(spark.range(5).withColumnRenamed("id", "k")), F.col("id") == F.col("k"))
-    assert "BroadcastHashJoin" in plan._jdf.queryExecution().executedPlan().toString()
-
-
 def test_top_tip_routes_groups_by_name_and_puts_null_first(spark):
     # Ids 2 and 3 share the name Beta; id 4 has no name; made-up trips.
     trips = spark.createDataFrame(

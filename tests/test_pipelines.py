@@ -215,3 +215,13 @@ def test_append_writes_chunks_of_bounded_size(spark):
     files = spark.table(f"{db}.chunks").inputFiles()
     assert spark.table(f"{db}.chunks").count() == 30
     assert len(files) == 4
+
+
+def test_a_month_without_rows_replaces_the_old_one(spark, scratch_dir):
+    green = read_table(spark, os.path.join(data_root(), "sf0.001"), "green_trips")
+    for month in (3, 4):
+        ingest.ingest_month_parquet(green, scratch_dir, "green", 2019, month)
+    others = lake_month_scan(spark, scratch_dir, "green", 2019, 3).count()
+    assert ingest.ingest_month_parquet(green.limit(0), scratch_dir, "green", 2019, 4).rows == 0
+    assert lake_month_scan(spark, scratch_dir, "green", 2019, 4).count() == 0
+    assert lake_month_scan(spark, scratch_dir, "green", 2019, 3).count() == others > 0

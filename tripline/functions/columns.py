@@ -79,6 +79,10 @@ def date_bound(text: str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+# Floats from ten million on are written this way.
+_LARGE_FLOAT_TEXT = r"^-?\d\.\d+E\d+$"
+
+
 def to_nullable_int(c: Column | str, strict: bool = False) -> Column:
     """Whole-number text (``123`` or ``123.0``) or a float to ``bigint``; NULL and NaN give NULL.
 
@@ -88,8 +92,8 @@ def to_nullable_int(c: Column | str, strict: bool = False) -> Column:
     """
     value = _col(c)
     as_text = value.cast("string")
-    number = F.when(as_text.rlike(_WHOLE_NUMBER_TEXT), F.trim(as_text).try_cast("decimal(38,9)"))
-    whole = number.cast("long")
+    number = F.when(as_text.rlike(_WHOLE_NUMBER_TEXT) | as_text.rlike(_LARGE_FLOAT_TEXT), F.trim(as_text).try_cast("decimal(38,9)"))
+    whole = F.when(number == F.floor(number), number.cast("long"))
     if not strict:
         return whole
     return F.when(value.isNull(), F.lit(None).cast("long")).when(

@@ -280,7 +280,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the yellow trip duration model and score the held-out months."""
-    return models.trip_duration_model(_t(spark, data_dir, "yellow_trips"), _t(spark, data_dir, "zones"))
+    return models.trip_duration_model(_t(spark, data_dir, "yellow_trips"))
 
 
 def tip_given_model(spark: SparkSession, data_dir: str) -> DataFrame:

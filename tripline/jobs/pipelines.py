@@ -32,7 +32,9 @@ def _or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: Struct
     """What a job wrote, read back; no rows at all when it had nothing to write (no folder was made)."""
     try:
         return read()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+            raise
         return spark.createDataFrame([], schema)
 
 

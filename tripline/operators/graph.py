@@ -1,176 +1,52 @@
-"""Weighted PageRank over a small node set, as block-matrix products.
+"""Weighted PageRank by sparse steps.
 
-The stationary ranks with uniform teleport and dangling nodes spread
-uniformly, ``r = (1-d)/N + d * (P^T r + D/N)``, are proportional to the
-solution of ``y = 1 + A y`` with ``A = d * P^T`` (the dangling and teleport
-terms are equal on every node, so they only rescale).  Its solution is the
-series ``y = sum_k A^k 1``, summed by doubling:
-
-    S_1 = 1,   S_2m = S_m + A^m S_m,   A^2m = A^m A^m
-
-``t`` doublings sum ``2^t`` terms.  The terms shrink like ``d^k``, so the
-number of doublings follows from the tolerance alone (8 for a few hundred
-zones at 1e-12), and the number of Spark stages grows with the logarithm of
-the precision instead of with the iteration count.
-
-Matrices are DataFrames of dense square blocks (``bi``, ``bj``, ``data``).  A
-product joins blocks on the inner block index and sums the block products
-per output block with numpy inside ``applyInPandas``; each group holds the
-blocks of one output block, at most ``2 * n / BLOCK`` blocks.  Node ids must
-be whole numbers from 0 to a checked bound.  Each doubling's blocks are
-written to the shared checkpoint folder and read back, which cuts lineage.
+Each step joins the ranks to the edges and sums what arrives at each node, so
+its cost follows the number of edges and node ids may be any whole numbers.
+Steps are written to the shared checkpoint folder, which cuts lineage.
 """
 
 from __future__ import annotations
 
-import math
-import uuid
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.session import checkpoint_root
-
-# Largest side of a dense block (smaller graphs use one block of their own size).
-BLOCK = 1024
-# Largest node id handled: the dense blocks of one output block stay small.
-MAX_NODE_ID = 20_000
-
-BLOCK_SCHEMA = "bi long, bj long, data binary"
-PRODUCT_SCHEMA = "bi long, bj long, data binary, kind string"
-
-
-def _block_kernels(side: int) -> dict:
-    """numpy kernels run inside tasks.
-
-    They are built as closures so that they travel to the workers with the
-    task and need no import of this package there.
-    """
-
-    def empty() -> "np.ndarray":
-        return np.zeros((side, side), dtype=np.float64)
-
-    def view(data: bytes) -> "np.ndarray":
-        return np.frombuffer(data, dtype=np.float64).reshape(side, side)
-
-    def one_block(pdf: pd.DataFrame, block: "np.ndarray") -> pd.DataFrame:
-        return pd.DataFrame(
-            {"bi": [int(pdf["bi"].iloc[0])], "bj": [int(pdf["bj"].iloc[0])], "data": [block.tobytes()]}
-        )
-
-    def entries_to_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        block = empty()
-        np.add.at(block, (pdf["i"].to_numpy() % side, pdf["k"].to_numpy() % side), pdf["v"].to_numpy())
-        return one_block(pdf, block)
-
-    def sum_products(pdf: pd.DataFrame) -> pd.DataFrame:
-        # A row without a left block adds its right block as it is.
-        total = empty()
-        for a, b in zip(pdf["a"], pdf["b"]):
-            total += view(b) if a is None else view(a) @ view(b)
-        out = one_block(pdf, total)
-        out["kind"] = pdf["kind"].iloc[0]
-        return out
-
-    def first_columns(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = [
-            pd.DataFrame({"id": np.arange(side, dtype=np.int64) + int(bi) * side, "s": view(d)[:, 0].copy()})
-            for bi, d in zip(pdf["bi"], pdf["data"])
-        ]
-        return pd.concat(parts, ignore_index=True)
-
-    return {
-        "entries_to_block": entries_to_block,
-        "sum_products": sum_products,
-        "first_columns": first_columns,
-    }
-
-
-def to_blocks(entries: DataFrame, side: int) -> DataFrame:
-    """Matrix entries ``(i, k, v)`` to dense ``side`` x ``side`` blocks; repeated entries are summed."""
-    keyed = entries.select(
-        (F.col("i") / side).cast("long").alias("bi"), (F.col("k") / side).cast("long").alias("bj"),
-        F.col("i").cast("long").alias("i"), F.col("k").cast("long").alias("k"), F.col("v").cast("double").alias("v"),
-    )
-    return keyed.groupBy("bi", "bj").applyInPandas(_block_kernels(side)["entries_to_block"], BLOCK_SCHEMA)
-
-
-def _pairs(left: DataFrame, right: DataFrame, kind: str) -> DataFrame:
-    a = left.select("bi", F.col("bj").alias("m"), F.col("data").alias("a"))
-    b = right.select(F.col("bi").alias("m"), "bj", F.col("data").alias("b"))
-    return a.join(b, "m").select("bi", "bj", "a", "b", F.lit(kind).alias("kind"))
-
-
-def products(terms: list[tuple[str, DataFrame, DataFrame, DataFrame | None]], side: int) -> DataFrame:
-    """Several block products in one pass: ``kind -> left @ right (+ extra)``, tagged by ``kind``.
-
-    Every product joins its blocks on the inner block index; all block
-    products of one output block are summed in one task.
-    """
-    parts = []
-    for kind, left, right, extra in terms:
-        parts.append(_pairs(left, right, kind))
-        if extra is not None:
-            parts.append(extra.select("bi", "bj", F.lit(None).cast("binary").alias("a"),
-                                      F.col("data").alias("b"), F.lit(kind).alias("kind")))
-    pairs = parts[0]
-    for p in parts[1:]:
-        pairs = pairs.unionByName(p)
-    return pairs.groupBy("kind", "bi", "bj").applyInPandas(_block_kernels(side)["sum_products"], PRODUCT_SCHEMA)
-
-
-def doublings_needed(n: int, damping: float, tolerance: float) -> int:
-    """Doublings after which the remaining terms are below ``tolerance`` relative to every node's value."""
-    terms = math.log(tolerance * (1 - damping) / max(n, 1)) / math.log(damping)
-    return max(1, math.ceil(math.log2(max(terms, 2.0))))
+from tripline.session import run_folder
 
 
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-9,
 ) -> DataFrame:
-    """Ranks of ``nodes`` (whole-number column ``id``) over weighted ``edges`` (``src``, ``dst``, ``w``).
+    """Ranks of ``nodes`` (column ``id``) over weighted ``edges`` (``src``, ``dst``, ``w``).
 
-    Ranks sum to 1.  Edges whose ends are not nodes must be removed beforehand.
+    Ranks sum to 1; a node without outgoing edges spreads its rank evenly.
+    Stops when no rank changes by more than ``tolerance`` of itself.  Edges
+    whose ends are not nodes must be removed beforehand.
     """
-    bounds = nodes.agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if bounds["n"] == 0:
+    n = nodes.count()
+    if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank"))
-    if bounds["lo"] < 0 or bounds["hi"] > MAX_NODE_ID:
-        raise ValueError(f"node ids must lie in 0..{MAX_NODE_ID}")
     spark = nodes.sparkSession
-    folder = f"{checkpoint_root(spark)}/tripline/pagerank-{uuid.uuid4().hex[:12]}"
+    folder = run_folder(spark, "pagerank")
 
     def cut(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def cut_kinds(df: DataFrame, name: str) -> dict[str, DataFrame]:
-        df.write.partitionBy("kind").parquet(f"{folder}/{name}")
-        written = spark.read.parquet(f"{folder}/{name}")
-        return {k: written.where(F.col("kind") == k).drop("kind") for k in ("s", "a")}
-
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    entries = edges.join(out, "src").select(
-        F.col("dst").alias("i"), F.col("src").alias("k"),
-        (F.lit(damping) * F.col("w") / F.col("out")).alias("v"),
-    )
-    side = min(BLOCK, int(bounds["hi"]) + 1)
-    power = cut(to_blocks(entries, side), "a0")
-    ones = nodes.select(F.col("id").alias("i"), F.lit(0).alias("k"), F.lit(1.0).alias("v"))
-    total = cut(to_blocks(ones, side), "s0")
-    steps = doublings_needed(int(bounds["n"]), damping, tolerance)
-    for step in range(1, steps + 1):
-        terms = [("s", power, total, total)]
-        if step < steps:
-            terms.append(("a", power, power, None))
-        written = cut_kinds(products(terms, side), f"step{step}")
-        total, power = written["s"], written["a"]
-    values = total.groupBy("bi").applyInPandas(_block_kernels(side)["first_columns"], "id long, s double")
-    ranked = nodes.select("id").join(values, "id")
-    grand = ranked.agg(F.sum("s").alias("g")).first()["g"]
-    return ranked.select("id", (F.col("s") / F.lit(grand)).alias("rank"))
+    shares = cut(edges.join(out, "src").groupBy("src", "dst").agg(F.sum(F.col("w") / F.col("out")).alias("share")), "shares")
+    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"))
+    change, step = 1.0, 0
+    while change > tolerance:
+        sent = shares.join(ranks, F.col("src") == F.col("id")).groupBy("dst").agg(F.sum(F.col("share") * F.col("rank")).alias("got"))
+        moved = cut(
+            ranks.join(sent, F.col("id") == F.col("dst"), "left").select("id", F.col("rank").alias("old"), F.coalesce("got", F.lit(0.0)).alias("got")),
+            f"step{step}",
+        )
+        kept_back = 1.0 - moved.agg(F.sum("got")).first()[0]
+        new = moved.withColumn("rank", (1 - damping) / n + damping * (F.col("got") + kept_back / n))
+        change = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        ranks, step = new.select("id", "rank"), step + 1
+    return ranks

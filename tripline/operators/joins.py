@@ -1,9 +1,7 @@
 """Joins of trips to the zone lookup.
 
-The zone lookup is a small dimension (a few hundred rows).  It is broadcast
-only after a bounded count proves it small; a lookup above the bound is
-joined with an ordinary shuffle join instead, so a grown dimension can never
-be shipped whole to every task.
+No join carries a hint: Spark broadcasts a lookup that is small in bytes and
+shuffles one that has grown.
 """
 
 from __future__ import annotations
@@ -11,33 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of lookup rows that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check costs little
-    even on a large input.  A positive answer is remembered for the same plan
-    (same semantic hash), so a lookup joined several times is counted once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if _checked.get(key):
-        return True
-    small = df.limit(max_rows + 1).count() <= max_rows
-    if small:
-        _checked[key] = True
-    return small
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it is proven small, else return it unchanged."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
 
 def join_zone(
     trips: DataFrame,
@@ -57,7 +28,7 @@ def join_zone(
         F.col("LocationID").alias("__zone_id"),
         *[F.col(src).alias(dst) for src, dst in names.items()],
     )
-    joined = trips.join(sized_broadcast(lookup), F.col(key) == F.col("__zone_id"), how)
+    joined = trips.join(lookup, F.col(key) == F.col("__zone_id"), how)
     return joined.drop("__zone_id")
 
 
@@ -75,11 +46,10 @@ def join_both_zones(
     inner join both ids must match.
     """
     lookup = zones.select("LocationID", *columns)
-    small = sized_broadcast(lookup)
-    pu = small.select(
+    pu = lookup.select(
         F.col("LocationID").alias("__pu_id"), *[F.col(c).alias(f"pickup_{c}") for c in columns]
     )
-    do = small.select(
+    do = lookup.select(
         F.col("LocationID").alias("__do_id"), *[F.col(c).alias(f"dropoff_{c}") for c in columns]
     )
     out = trips.join(pu, F.col(pickup_key) == F.col("__pu_id"), how)
@@ -90,10 +60,10 @@ def join_both_zones(
 def zone_membership(trips: DataFrame, zones: DataFrame, key: str, flag: str, where=None) -> DataFrame:
     """Add a boolean ``flag``: the trip's ``key`` id is a zone (optionally one passing ``where``).
 
-    A left join to the proven-small lookup keeps every trip, NULL ids included;
+    A left join to the lookup keeps every trip, NULL ids included;
     lookup ids are unique, so no trip is repeated.
     """
     ids = zones if where is None else zones.where(where)
     ids = ids.select(F.col("LocationID").alias(f"__{flag}_id"))
-    joined = trips.join(sized_broadcast(ids), F.col(key) == F.col(f"__{flag}_id"), "left")
+    joined = trips.join(ids, F.col(key) == F.col(f"__{flag}_id"), "left")
     return joined.withColumn(flag, F.col(f"__{flag}_id").isNotNull()).drop(f"__{flag}_id")

@@ -23,7 +23,6 @@ from tripline.functions import (
 )
 from tripline.operators.aggregates import count_if
 from tripline.operators.filters import closed_range, day_range, text_time_range
-from tripline.operators.joins import sized_broadcast
 
 BASE = "dispatching_base_num"
 AFFILIATED = "Affiliated_base_number"
@@ -59,13 +58,12 @@ def active_bases_per_month(fhv: DataFrame) -> DataFrame:
     that small set, so no row-level expansion is shuffled.
     """
     pairs = (
-        fhv.where(F.col(BASE).isNotNull())
-        .select(file_month("source_file").alias("month"), F.col(BASE))
+        fhv.select(file_month("source_file").alias("month"), F.col(BASE))
         .distinct()
     )
     return pairs.groupBy("month").agg(
         F.count_distinct(normalise_base(BASE)).alias("dispatching_bases"),
-        F.count(F.lit(1)).alias("raw_values"),
+        F.count(BASE).alias("raw_values"),
     )
 
 
@@ -73,7 +71,7 @@ ACTIVE_BASES_PER_MONTH_SQL = """
 SELECT CAST(substr(source_file, 19, 2) AS INTEGER) AS month,
        count(DISTINCT upper(trim(dispatching_base_num))) AS dispatching_bases,
        count(DISTINCT dispatching_base_num) AS raw_values
-FROM fhv_trips WHERE dispatching_base_num IS NOT NULL GROUP BY 1
+FROM fhv_trips GROUP BY 1
 """
 
 
@@ -213,9 +211,7 @@ def fhv_to_zone_names(fhv: DataFrame, zones: DataFrame) -> DataFrame:
 
     Trips whose ids are missing or unknown are kept, with NULL labels.
     """
-    labels = sized_broadcast(
-        zones.select(F.col("LocationID"), zone_label("Borough", "Zone").alias("label"))
-    )
+    labels = zones.select(F.col("LocationID"), zone_label("Borough", "Zone").alias("label"))
     trips = fhv.select(
         BASE,
         parse_timestamp("pickup_datetime").alias("pickup_datetime"),

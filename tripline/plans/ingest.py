@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tripline.feeds import FEEDS, Feed
 from tripline.functions import file_feed, file_month, file_year, parse_timestamp
 from tripline.operators.aggregates import observed
-from tripline.sinks.files import lake_publish
+from tripline.sinks.files import csv_sink, lake_publish, parquet_sink_gzip
 from tripline.sources.files import EXACT_TEXT_NULL
 
 log = logging.getLogger(__name__)
@@ -78,6 +78,21 @@ def _publish(df: DataFrame, uri: str, file_format: str, compression: str | None,
     return report
 
 
+def _publish_month(df: DataFrame, uri: str, year: int, month: int, file_format: str, compression: str | None) -> PublishReport:
+    """Replace one month's folder, also when there are no rows."""
+    observation = Observation()
+    # Counted behind the shuffle, so a stage that Spark runs again counts once.
+    rows = df.hint("rebalance").observe(observation, F.count(F.lit(1)).alias("rows"))
+    folder = f"{uri}/year={year}/month={month}"
+    if file_format == "csv":
+        csv_sink(rows, folder, compression)
+    else:
+        parquet_sink_gzip(rows, folder)
+    report = PublishReport(uri, observed(observation, ["rows"])["rows"], tuple(df.dtypes))
+    log.info("published %s", report.describe())
+    return report
+
+
 def lake_feed_uri(lake: str, feed: str) -> str:
     return f"{lake.rstrip('/')}/{feed}"
 
@@ -91,8 +106,8 @@ def ingest_month_parquet(raw: DataFrame, lake: str, feed: str, year: int, month:
     the row count and the column types of the month.
     """
     descriptor = FEEDS[feed]
-    typed = with_file_month(parse_feed_times(month_rows(raw, feed, year, month), descriptor))
-    return _publish(typed, lake_feed_uri(lake, feed), "parquet", "gzip")
+    typed = parse_feed_times(month_rows(raw, feed, year, month), descriptor)
+    return _publish_month(typed, lake_feed_uri(lake, feed), year, month, "parquet", "gzip")
 
 
 def ingest_month_csv(raw: DataFrame, lake: str, feed: str, year: int, month: int,
@@ -104,8 +119,8 @@ def ingest_month_csv(raw: DataFrame, lake: str, feed: str, year: int, month: int
     values such as ``123.0`` are kept exactly.
     """
     descriptor = FEEDS[feed]
-    rows = with_file_month(month_rows(raw, feed, year, month)).select(*descriptor.columns, "year", "month")
-    return _publish(rows, lake_feed_uri(lake, feed), "csv", compression)
+    rows = month_rows(raw, feed, year, month).select(*descriptor.columns)
+    return _publish_month(rows, lake_feed_uri(lake, feed), year, month, "csv", compression)
 
 
 def backfill_year(raw: DataFrame, lake: str, feed: str, year: int, file_format: str = "csv",

@@ -22,12 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions import duration_seconds, file_month, parse_timestamp
-from tripline.operators.joins import join_zone, sized_broadcast
 from tripline.session import run_folder
 
 HELD_OUT_MONTHS = (10, 11, 12)
-# Longest trip, in seconds, kept as an example of normal travel for the duration model.
-MAX_MODEL_DURATION = 6 * 3600
 
 # Zone ids and calendar fields, one-hot encoded; unseen values fall into a spare slot.
 CATEGORICAL = ("pu", "do", "hour", "weekday")
@@ -70,26 +67,21 @@ def split_months(examples: DataFrame, held_out: Sequence[int]) -> tuple[DataFram
     return examples.where(~test), examples.where(test)
 
 
-def duration_examples(yellow: DataFrame, zones: DataFrame) -> DataFrame:
-    """Yellow trips whose pickup zone is known and whose duration is plausible, as model rows.
+def duration_examples(yellow: DataFrame) -> DataFrame:
+    """Every yellow trip that has a duration, as a model row.
 
-    The label is the duration in seconds; trips longer than six hours or not
-    positive are clock or meter faults and are not examples of travel time.
+    The label is the duration in seconds, whatever its length or sign.  Zones
+    are numbered from 1; a missing zone id is 0.
     """
     pickup, dropoff = "tpep_pickup_datetime", "tpep_dropoff_datetime"
     rows = yellow.select(
-        F.col("PULocationID").alias("PULocationID"),
-        F.col("PULocationID").cast("double").alias("pu"),
-        F.col("DOLocationID").cast("double").alias("do"),
+        F.coalesce(F.col("PULocationID") + 1, F.lit(0)).cast("double").alias("pu"),
+        F.coalesce(F.col("DOLocationID") + 1, F.lit(0)).cast("double").alias("do"),
         pickup,
         duration_seconds(pickup, dropoff).cast("double").alias("label"),
         file_month("source_file").alias("month"),
     )
-    rows = join_zone(rows, zones, "PULocationID", {"Borough": "pickup_borough"})
-    rows = with_calendar(rows, pickup)
-    return rows.where(
-        F.col("do").isNotNull() & (F.col("label") > 0) & (F.col("label") <= MAX_MODEL_DURATION)
-    )
+    return with_calendar(rows.where(F.col("label").isNotNull()), pickup)
 
 
 # Training trips a zone or zone pair needs before its own mean outweighs the wider mean.
@@ -117,9 +109,9 @@ def with_zone_means(rows: DataFrame, train: DataFrame, k: float = SMOOTHING_TRIP
         )
 
     out = (
-        rows.join(sized_broadcast(stats(["pu"], "pu")), "pu", "left")
-        .join(sized_broadcast(stats(["do"], "do")), "do", "left")
-        .join(sized_broadcast(stats(["pu", "do"], "pair")), ["pu", "do"], "left")
+        rows.join(stats(["pu"], "pu"), "pu", "left")
+        .join(stats(["do"], "do"), "do", "left")
+        .join(stats(["pu", "do"], "pair"), ["pu", "do"], "left")
         .fillna(0.0, subset=["pu_sum", "pu_n", "do_sum", "do_n", "pair_sum", "pair_n"])
     )
     if leave_one_out:
@@ -152,14 +144,13 @@ def fit_duration_model(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
-def trip_duration_model(yellow: DataFrame, zones: DataFrame,
-                        held_out: Sequence[int] = HELD_OUT_MONTHS) -> DataFrame:
+def trip_duration_model(yellow: DataFrame, held_out: Sequence[int] = HELD_OUT_MONTHS) -> DataFrame:
     """Train on the other months, score the held-out months.
 
     One row per held-out month: trips scored, RMSE and MAE of the model in
     seconds, and the RMSE of always predicting the training mean duration.
     """
-    examples = duration_examples(yellow, zones).persist(StorageLevel.MEMORY_AND_DISK)
+    examples = duration_examples(yellow).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = split_months(examples, held_out)
         mean = train.agg(F.avg("label").alias("m")).first()["m"]

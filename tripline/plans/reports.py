@@ -23,7 +23,7 @@ from tripline.functions import (
     zone_label,
 )
 from tripline.operators.aggregates import count_if, observed
-from tripline.operators.joins import is_small, join_zone, zone_membership
+from tripline.operators.joins import join_zone, zone_membership
 from tripline.session import checkpoint_root
 
 
@@ -100,10 +100,6 @@ FROM ({CANONICAL_SQL}) GROUP BY source_file
 """
 
 
-# Largest number of repeated fingerprints matched back to their rows by broadcast.
-CANDIDATE_LIMIT = 5_000_000
-
-
 def _canonical(df: DataFrame) -> list:
     """Row values as compared by grouping: -0.0 as 0.0 and every NaN as the same NaN."""
     out = []
@@ -122,24 +118,15 @@ def row_fingerprint(df: DataFrame) -> DataFrame:
     return df.withColumn("__fp", F.struct(F.xxhash64(*tagged).alias("a"), F.hash(*tagged).alias("b")))
 
 
-def _full_copy_summary(df: DataFrame, name: str) -> DataFrame:
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return copies.agg(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("extra_copies"),
-        count_if(F.col("__n") > 1).alias("repeated_groups"),
-    )
-
-
-# Tables up to this many rows are grouped on every column directly; larger ones
-# go through fingerprints first, which shuffle a few bytes per row instead of the row.
-DIRECT_GROUPING_ROWS = 50_000_000
-
+def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows, distinct rows, extra copies and the number of rows that occur more than once.
 
-def _fingerprint_copy_summaries(tables: dict[str, DataFrame]) -> list[DataFrame] | None:
-    """Copy summaries through fingerprints, or None when the candidate copies are too many to broadcast."""
+    Two rows are copies when every column is equal, NULL equal to NULL and
+    NaN equal to NaN.  Rows are first counted per 96-bit fingerprint, which
+    shuffles a few bytes for each distinct row.  A fingerprint seen once is a
+    row seen once; only the rows behind the others (the copies, plus any rare
+    collision) are grouped again on every column, so the answer is exact.
+    """
     names = list(tables)
     spark = tables[names[0]].sparkSession
     fps = None
@@ -157,11 +144,9 @@ def _fingerprint_copy_summaries(tables: dict[str, DataFrame]) -> list[DataFrame]
     metrics = observed(observation, [f"t{i}" for i in range(len(names))])
     singles = {n: metrics[f"t{i}"] for i, n in enumerate(names)}
     repeated = spark.read.parquet(folder)
-    if not is_small(repeated, CANDIDATE_LIMIT):
-        return None
     parts = []
     for name in names:
-        wanted = F.broadcast(repeated.where(F.col("__table") == F.lit(name)).select("__fp"))
+        wanted = repeated.where(F.col("__table") == F.lit(name)).select("__fp")
         candidates = row_fingerprint(tables[name]).join(wanted, "__fp", "left_semi").drop("__fp")
         copies = candidates.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("__n"))
         parts.append(
@@ -173,34 +158,6 @@ def _fingerprint_copy_summaries(tables: dict[str, DataFrame]) -> list[DataFrame]
                 count_if(F.col("__n") > 1).alias("repeated_groups"),
             )
         )
-    return parts
-
-
-def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows, distinct rows, extra copies and the number of rows that occur more than once.
-
-    Two rows are copies when every column is equal, NULL equal to NULL and
-    NaN equal to NaN.  Tables of up to ``DIRECT_GROUPING_ROWS`` rows are
-    grouped on every column at once (each task first counts its own copies).
-    Larger tables are first counted per 96-bit row fingerprint, which
-    shuffles a few bytes per distinct row instead of the whole row; a
-    fingerprint seen once is a row seen once, and only the rows behind
-    fingerprints seen more than once (the copies, plus any rare collision)
-    are matched by broadcast, once their number is proven small, and grouped
-    again on every column, so the answer stays exact.
-    """
-    sizes = None
-    for name, df in tables.items():
-        part = df.select(F.lit(name).alias("t"))
-        sizes = part if sizes is None else sizes.unionByName(part)
-    rows = {r["t"]: r["n"] for r in sizes.groupBy("t").agg(F.count(F.lit(1)).alias("n")).collect()}
-    large = {n: df for n, df in tables.items() if rows.get(n, 0) > DIRECT_GROUPING_ROWS}
-    parts = [_full_copy_summary(df, n) for n, df in tables.items() if n not in large]
-    if large:
-        through_fingerprints = _fingerprint_copy_summaries(large)
-        if through_fingerprints is None:
-            through_fingerprints = [_full_copy_summary(df, n) for n, df in large.items()]
-        parts.extend(through_fingerprints)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.graph import pagerank
-from tripline.operators.joins import sized_broadcast
 
 
 def zone_flow_edges(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips per (pickup zone, dropoff zone) with both ids in the lookup; self-loops kept.
 
     The scan of the trips is the heavy part: ids are checked against the
-    broadcast lookup where they are read, and trips are counted per pair in
+    lookup where they are read, and trips are counted per pair in
     each task before one shuffle, leaving at most one row per zone pair.
     """
-    ids = sized_broadcast(zones.select(F.col("LocationID").alias("__id")))
+    ids = zones.select(F.col("LocationID").alias("__id"))
     known = trips.select("PULocationID", "DOLocationID").join(
         ids.withColumnRenamed("__id", "PULocationID"), "PULocationID", "left_semi"
     ).join(ids.withColumnRenamed("__id", "DOLocationID"), "DOLocationID", "left_semi")

@@ -4,12 +4,11 @@ Trip times carry no time zone, so every job pins the session zone to UTC and
 keeps times as ``timestamp_ntz``.  Jobs that write files or tables place them
 in a fresh folder under the shared folder the cluster names in
 ``spark.checkpoint.dir``; a session without that setting (a laptop or a unit
-test) gets a new temporary folder as its context's checkpoint folder.
+test) uses a folder in its warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from the session's ``spark.checkpoint.dir``, or from the checkpoint
     folder already given to the Spark context.  Only when neither exists (a
-    laptop, a test) a new temporary folder is made and given to the context
-    as its checkpoint folder.
+    laptop, a test) a folder in the session's warehouse becomes the context's
+    checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripline-"))
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
         root = sc.getCheckpointDir()
     return root.rstrip("/")
 

@@ -69,7 +69,9 @@ def current_counts(spark: SparkSession, sink: str, key_names: Sequence[str],
     """
     try:
         changes = spark.read.parquet(sink)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+            raise
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
