@@ -41,7 +41,7 @@ class Vocabulary:
             if number is None:
                 core = word.strip(".,;:!?\"'()")
                 number = self.words.get(core) or low + crc32(core[-2:].encode("utf-8", "replace")) % classes
-                if len(known) < 1_000_000:
+                if len(known) < 200_000:
                     known[word] = number
             out.append(number)
         out.append(0)

@@ -162,7 +162,7 @@ class WordCachedTokenizer:
     corpus are repeats, and a lookup costs far less than merging their pairs.
     """
 
-    def __init__(self, path: str, word_end: str = "</w>", remembered: int = 2_000_000):
+    def __init__(self, path: str, word_end: str = "</w>", remembered: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

@@ -23,7 +23,7 @@ FEATURES = 1 << 18
 _CORE = re.compile(r"^([\W_]*)(.*?)([\W_]*)$", re.DOTALL)
 
 
-@lru_cache(maxsize=1 << 19)
+@lru_cache(maxsize=1 << 16)
 def _word_features(word: str) -> tuple[int, ...]:
     """A word's features: its letters, the marks around them, and whether it is written in capitals."""
     before, core, after = _CORE.match(word).groups()
