@@ -33,7 +33,7 @@ def _or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: Struct
     try:
         return read()
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "TABLE_OR_VIEW_NOT_FOUND"):
             raise
         return spark.createDataFrame([], schema)
 
