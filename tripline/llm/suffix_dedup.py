@@ -21,13 +21,13 @@ from tripline.llm.groups import sorted_blocks
 from tripline.llm.storage import materialise
 from tripline.llm.suffix_array import common_prefixes, suffix_array
 
-GRAM = 60
-#: Windows of a long text are taken in slices of this many.
-SLICE = 1 << 20
+GRAM = 40
+#: Windows are taken in slices of this many, which keep the arrays over them within a processor's cache.
+SLICE = 1 << 18
 #: Pieces that one gram may bring to a shard; windows of more frequent grams are dealt out one by one.
 SHARD_PIECES = 10_000
 #: Text that a task takes at once; grams are kept whole.
-SHARD_BYTES = 1 << 24
+SHARD_BYTES = 1 << 21
 
 _TABLE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.int64).astype(np.uint64)
 
@@ -184,7 +184,8 @@ def _shared_grams(rows: DataFrame, length: int) -> DataFrame:
                 yield batch.filter(pa.array(same))
 
     schema = "gram long, doc_id long"
-    grams = rows.where("doc_id IS NOT NULL").mapInArrow(chosen, schema)
+    # Stored, since a range sort reads its input twice.
+    grams = materialise(rows.where("doc_id IS NOT NULL").mapInArrow(chosen, schema), "window-grams")
     return grams.repartitionByRange("gram", "doc_id").sortWithinPartitions("gram", "doc_id").mapInArrow(repeated, schema)
 
 
@@ -225,26 +226,29 @@ def _ranges(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, length: int
 def _shard(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])  # text order is then the order of occurrence
     doc, start, windows = (table[c].to_numpy() for c in ("doc_id", "start", "windows"))
-    data = b"".join(table["piece"].to_pylist())
-    base = np.cumsum(windows + length - 1) - (windows + length - 1)
-    hashes = _hashes(np.frombuffer(data, np.uint8), length)
+    texts = table["piece"].to_pylist()
 
-    # Cut the pieces down to the windows that occur again.
-    base, windows, piece = _again(hashes, base, windows)
-    doc, start = doc[piece[0]], start[piece[0]] + piece[1]
-    texts = [data[b : b + w + length - 1] for b, w in zip(base.tolist(), windows.tolist(), strict=True)]
     # All but the first of identical pieces are repeats as a whole.
-    first = {}
-    new = np.array([first.setdefault(text, k) == k for k, text in enumerate(texts)], bool)
+    new = _firsts(texts)
     if not new.all():
         yield _ranges(doc[~new], start[~new], windows[~new], length)
-    rest = np.flatnonzero(new)
-    # Different pieces may still share some windows.
-    rest = rest[np.unique(_again(hashes, base[rest], windows[rest])[2][0])]
-    if not len(rest):
-        return
-    doc, start, windows = doc[rest], start[rest], windows[rest]
-    text = np.frombuffer(b"".join(texts[k] for k in rest.tolist()), np.uint8)
+    doc, start, windows = doc[new], start[new], windows[new]
+    data = b"".join(text for text, is_new in zip(texts, new.tolist(), strict=True) if is_new)
+    base = np.cumsum(windows + length - 1) - (windows + length - 1)
+    hashes = _hashes(np.frombuffer(data, np.uint8), length)
+    # Cut the pieces down to the windows that occur again, which makes more of them identical, as long as this pays.
+    size = 0
+    while size == 0 or windows.sum() < 0.9 * size:
+        size = windows.sum()
+        base, windows, (piece, offset) = _again(hashes, base, windows)
+        if not len(base):
+            return
+        doc, start = doc[piece], start[piece] + offset
+        new = _firsts([data[b : b + w + length - 1] for b, w in zip(base.tolist(), windows.tolist(), strict=True)])
+        if not new.all():
+            yield _ranges(doc[~new], start[~new], windows[~new], length)
+        doc, start, windows, base = doc[new], start[new], windows[new], base[new]
+    text = np.frombuffer(b"".join(data[b : b + w + length - 1] for b, w in zip(base.tolist(), windows.tolist(), strict=True)), np.uint8)
     order = suffix_array(text)
     # Only suffixes that begin a window count; between two of them the shortest common prefix holds.
     base = np.cumsum(windows + length - 1) - (windows + length - 1)
@@ -263,6 +267,12 @@ def _shard(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         yield _ranges(doc[piece[low]], start[piece[low]] + offset[low], np.diff(np.append(runs, len(repeated))), length)
 
 
+def _firsts(texts: list[bytes]) -> np.ndarray:
+    """Whether each text is the first of its kind."""
+    first: dict[bytes, int] = {}
+    return np.array([first.setdefault(text, k) == k for k, text in enumerate(texts)], bool)
+
+
 def _again(hashes: np.ndarray, base: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """Runs of windows whose hash occurs more than once: place in the text, number of windows, and (piece, offset in it)."""
     piece = np.repeat(np.arange(len(base)), windows)
@@ -275,8 +285,8 @@ def _again(hashes: np.ndarray, base: np.ndarray, windows: np.ndarray) -> tuple[n
     again[order[:-1][same]] = True
     begins = again.copy()
     begins[1:] &= ~again[:-1] | (piece[1:] != piece[:-1])
+    number = np.cumsum(begins)[again] - 1
     begins = np.flatnonzero(begins)
-    number = np.cumsum(np.isin(np.arange(len(own)), begins))[again] - 1
     return (base[piece] + offset)[begins], np.bincount(number, minlength=len(begins)), (piece[begins], offset[begins])
 
 
