@@ -291,10 +291,15 @@ def _again(hashes: np.ndarray, base: np.ndarray, windows: np.ndarray) -> tuple[n
 
 
 def _one_by_one(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeats of windows whose gram is too frequent for a shard: grouped one by one, first within each task."""
+    """Repeats of windows whose gram is too frequent for a shard, grouped one by one.
+
+    Each batch first settles the windows that repeat within it, so a passage that
+    very many documents share sends its windows on once a batch.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
             doc, start, windows = (batch.column(c).to_numpy() for c in ("doc_id", "start", "windows"))
             code = np.frombuffer(b"".join(batch.column("piece").to_pylist()), np.uint8)
             if not len(code):
@@ -303,10 +308,21 @@ def _one_by_one(pieces: DataFrame, length: int) -> DataFrame:
             piece = np.repeat(np.arange(len(base)), windows)
             offset = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
             # Two hashes of 64 bits stand for the window's text.
-            found = [_hashes(x, length)[base[piece] + offset].view(np.int64) for x in (code, code ^ np.uint8(85))]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*found, doc[piece], start[piece] + offset)], ["h1", "h2", "doc_id", "low"])
-
-    windows = materialise(pieces.mapInArrow(read, "h1 long, h2 long, doc_id long, low long"), "frequent-windows")
+            h1, h2 = (_hashes(x, length)[base[piece] + offset].view(np.int64) for x in (code, code ^ np.uint8(85)))
+            order = np.lexsort((h2, h1))  # stable: the earliest of equal windows comes first
+            later = np.zeros(len(order), bool)
+            later[order[1:]] = (h1[order[1:]] == h1[order[:-1]]) & (h2[order[1:]] == h2[order[:-1]])
+            begins = later.copy()
+            begins[1:] &= ~later[:-1] | (piece[1:] != piece[:-1])
+            many = np.bincount(np.cumsum(begins)[later] - 1, minlength=begins.sum())
+            one, run = np.flatnonzero(~later), np.flatnonzero(begins)
+            at, many = np.concatenate([one, run]), np.concatenate([np.ones(len(one), np.int64), many])
+            low, settled = start[piece[at]] + offset[at], np.arange(len(at)) >= len(one)
+            columns = [pa.array(h1[at]), pa.array(h2[at]), pa.array(doc[piece[at]]), pa.array(low), pa.array(low + many + length - 1), pa.array(settled)]
+            yield pa.RecordBatch.from_arrays(columns, ["h1", "h2", "doc_id", "low", "high", "settled"])
+
+    found = materialise(pieces.mapInArrow(read, "h1 long, h2 long, doc_id long, low long, high long, settled boolean"), "frequent-windows")
+    windows = found.where("NOT settled")
     first = windows.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "low")).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = windows.join(materialise(first, "first-windows"), ["h1", "h2"]).where(F.struct("doc_id", "low") != F.col("first"))
-    return again.select("doc_id", "low", (F.col("low") + length).alias("high"))
+    return again.unionByName(found.where("settled"), allowMissingColumns=True).select("doc_id", "low", "high")
