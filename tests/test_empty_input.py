@@ -38,3 +38,8 @@ def test_job_on_empty_tables(spark, empty_dir, name):
         for key in ("trips", "rows", "num_of_trips", "result_rows"):
             if key in row.asDict():
                 assert row[key] in (0, None)
+
+
+@pytest.mark.parametrize("name", ["unknown_zone_trips", "pickup_time_span"])
+def test_feeds_without_rows_are_reported(spark, empty_dir, name):
+    assert {r["feed"] for r in JOBS[name](spark, empty_dir).collect()} == {"fhv", "fhvhv", "green", "yellow"}

@@ -33,7 +33,7 @@ def write_text(path: str, text: str, compress: bool = False) -> None:
 
 
 def test_csv_round_trip_keeps_blanks_nulls_and_commas(spark, scratch_dir):
-    rows = [("B00001 ", " x", "a,b"), (None, "", "123.0"), ("b00002", None, None)]
+    rows = [("B00001 ", " x", "a,b"), (None, "", "123.0"), ("b00002", None, None), ("two\nlines", 'a "quoted"\n\n', "x")]
     df = spark.createDataFrame(rows, "a string, b string, c string")
     csv_sink(df, f"{scratch_dir}/out")
     back = csv_scan_strings(spark, f"{scratch_dir}/out")
@@ -45,7 +45,7 @@ def test_inferred_csv_drops_index_and_reads_na_as_missing(spark, scratch_dir):
     # and ids written as floats.
     write_text(f"{scratch_dir}/f.csv", ",base,PUlocationID\n0,B1,264.0\n1,NA,\n2,B2,7.0\n")
     df = csv_scan_inferred(spark, f"{scratch_dir}/f.csv", prefers_decimal=True)
-    assert df.columns == ["base", "PUlocationID"]
+    assert dict(df.dtypes) == {"base": "string", "PUlocationID": "decimal(38,9)"}
     rows = df.collect()
     assert rows[1]["base"] is None
     assert [int(r["PUlocationID"]) if r["PUlocationID"] is not None else None for r in rows] == [264, None, 7]

@@ -225,3 +225,33 @@ def test_a_month_without_rows_replaces_the_old_one(spark, scratch_dir):
     assert ingest.ingest_month_parquet(green.limit(0), scratch_dir, "green", 2019, 4).rows == 0
     assert lake_month_scan(spark, scratch_dir, "green", 2019, 4).count() == 0
     assert lake_month_scan(spark, scratch_dir, "green", 2019, 3).count() == others > 0
+
+
+def test_reloading_a_month_without_rows_empties_it(spark):
+    configure(spark)
+    table = f"{run_database(spark, 'emptied')}.rides"
+    rows = [(1.0, "yellow_tripdata_2019-04.parquet"), (None, "yellow_tripdata_2019-05.parquet")]
+    trips = spark.createDataFrame(rows, "passenger_count double, source_file string")
+    warehouse.reload_months(spark, trips, table, [(2019, 4), (2019, 5)])
+    warehouse.reload_months(spark, trips.where("passenger_count IS NULL"), table, [(2019, 4)])
+    assert [tuple(r) for r in spark.table(table).collect()] == [(0.0, rows[1][1], 2019, 5)]
+
+
+def test_external_csv_table_keeps_empty_text_line_breaks_and_decimals(spark, scratch_dir):
+    from tripline.sinks.files import csv_sink
+
+    # Made-up rows: an empty licence, one with a line break and a missing one.
+    rows = [("", "12.0"), ("B1\nB2", "7.5"), (None, None)]
+    csv_sink(spark.createDataFrame(rows, "dispatching_base_num string, PUlocationID string"), f"{scratch_dir}/csv")
+    warehouse.declare_fhv_csv(spark, "made_up_csv", f"{scratch_dir}/csv")
+    table = spark.table("made_up_csv")
+    assert dict(table.dtypes)["PUlocationID"] == "decimal(38,9)"
+    assert tuple(warehouse.rows_and_bases(table).first()) == (3, 2)
+    assert {r[0] for r in table.collect()} == {"", "B1\nB2", None}
+    spark.sql("DROP TABLE made_up_csv")
+
+
+def test_loading_a_feed_without_passenger_counts(spark):
+    trips = spark.createDataFrame([("B1", "fhvhv_tripdata_2021-01.csv.gz")], "dispatching_base_num string, source_file string")
+    report = warehouse.load_month(trips, f"{run_database(spark, 'hire')}.rides", 2021, 1, "fhvhv")
+    assert (report.rows, report.missing_before, report.missing_after) == (1, 0, 0)

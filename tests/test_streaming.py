@@ -98,6 +98,20 @@ def test_green_ingest_stream_restart_and_header_check(spark, scratch_dir, sf):
         jobs.ingest_green_files(spark, bad, f"{scratch_dir}/lake2", f"{scratch_dir}/ck2", schema)
 
 
+def test_green_ingest_keeps_months_that_arrive_in_several_files(spark, scratch_dir, sf):
+    configure(spark)
+    green = spark.read.parquet(f"{sf}/green_trips.parquet")
+    schema = jobs.landing_schema(green.schema)
+    landing, lake, ck = f"{scratch_dir}/landing", f"{scratch_dir}/lake", f"{scratch_dir}/ck"
+    parts = green.withColumn("part", F.abs(F.hash("lpep_pickup_datetime", "total_amount")) % 3)
+    for part in range(3):
+        land(parts.where(F.col("part") == part).drop("part"), landing, "csv")
+        out = jobs.ingest_green_files(spark, landing, lake, ck, schema, max_files_per_trigger=5)
+    count = [F.count(F.lit(1)).alias("n")]
+    expected = green.groupBy("source_file").agg(*count).collect()
+    assert normalise(out.groupBy("source_file").agg(*count).collect()) == normalise(expected)
+
+
 def test_fhv_text_columns_schema():
     assert [f.name for f in jobs.text_schema(FHV_COLUMNS).fields] == list(FHV_COLUMNS)
 

@@ -67,7 +67,7 @@ def backfill_fhv_year(spark: SparkSession, data_dir: str, year: int = 2019) -> D
     ingest.backfill_year(read_table(spark, data_dir, "fhv_trips"), lake, "fhv", year)
     schema = text_schema(FHV_COLUMNS).add("year", IntegerType()).add("month", IntegerType())
     return _or_empty(spark, lambda: (
-        spark.read.schema(schema).option("header", True).option("nullValue", EXACT_TEXT_NULL)
+        spark.read.schema(schema).option("header", True).option("multiLine", True).option("nullValue", EXACT_TEXT_NULL)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(f"{lake}/fhv")
     ), schema)

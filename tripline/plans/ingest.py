@@ -177,6 +177,7 @@ def archived_row_counts(spark, archive: str, feeds: Mapping[str, Iterable[str]])
     for feed, columns in feeds.items():
         part = (
             spark.read.option("header", True)
+            .option("multiLine", True)
             .option("nullValue", EXACT_TEXT_NULL)
             .schema(", ".join(f"`{c}` string" for c in columns) + ", year int, month int")
             .csv(f"{archive.rstrip('/')}/feed={feed}")

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tripline.feeds import FEEDS
 from tripline.functions import (
     duration_seconds,
     file_feed,
@@ -253,17 +254,23 @@ FROM ({CANONICAL_SQL}) GROUP BY source_file
 """
 
 
+def _every_feed(counts: DataFrame) -> DataFrame:
+    """``counts`` with a row for each feed; one without trips has counts of 0."""
+    feeds = counts.sparkSession.createDataFrame([(feed,) for feed in sorted(FEEDS)], "feed string")
+    return feeds.join(counts, "feed", "left").fillna(0)
+
+
 def unknown_zone_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per feed: all trips, and trips whose pickup, dropoff or both ids are missing or unknown."""
     flagged = _with_zone_flags(trips, zones)
     pu_bad = ~F.col("pu_known")
     do_bad = ~F.col("do_known")
-    return flagged.groupBy("feed").agg(
+    return _every_feed(flagged.groupBy("feed").agg(
         F.count(F.lit(1)).alias("trips"),
         count_if(pu_bad).alias("unmatched_pickup"),
         count_if(do_bad).alias("unmatched_dropoff"),
         count_if(pu_bad & do_bad).alias("unmatched_both"),
-    )
+    ))
 
 
 UNKNOWN_ZONE_TRIPS_SQL = f"""
@@ -330,11 +337,11 @@ FROM t GROUP BY 1, 2
 
 def pickup_time_span(trips: DataFrame) -> DataFrame:
     """Per feed: earliest and latest non-NULL pickup, clock faults included, and all rows."""
-    return trips.groupBy("feed").agg(
+    return _every_feed(trips.groupBy("feed").agg(
         F.min("pickup_datetime").alias("first_pickup"),
         F.max("pickup_datetime").alias("last_pickup"),
         F.count(F.lit(1)).alias("rows"),
-    )
+    ))
 
 
 PICKUP_TIME_SPAN_SQL = f"""

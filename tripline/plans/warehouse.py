@@ -32,6 +32,7 @@ from tripline.sinks.tables import (
     scan_footprint,
     table_append,
 )
+from tripline.sources.files import EXACT_TEXT_NULL, fractions_as_decimals
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +50,8 @@ class LoadReport:
 
 
 def fill_passenger_count(df: DataFrame) -> DataFrame:
-    """Replace NULL and NaN passenger counts by 0; no other column is filled."""
-    return df.fillna({"passenger_count": 0})
+    """Replace NULL and NaN passenger counts by 0, in feeds that have them; no other column is filled."""
+    return df.fillna({"passenger_count": 0}) if "passenger_count" in df.columns else df
 
 
 def load_month(df: DataFrame, table: str, year: int, month: int, feed: str = "yellow") -> LoadReport:
@@ -65,11 +66,12 @@ def load_month(df: DataFrame, table: str, year: int, month: int, feed: str = "ye
     rows = month_rows(df, feed, year, month)
     before = Observation()
     after = Observation()
-    watched = rows.observe(before, count_if(is_missing("passenger_count")).alias("missing"))
+    missing = count_if(is_missing("passenger_count") if "passenger_count" in df.columns else F.lit(False)).alias("missing")
+    watched = rows.observe(before, missing)
     filled = fill_passenger_count(watched)
     filled = filled.observe(
         after,
-        count_if(is_missing("passenger_count")).alias("missing"),
+        missing,
         F.count(F.lit(1)).alias("rows"),
     )
     table_append(filled.withColumn(LOAD_ID, F.lit(load_id)), table)
@@ -90,9 +92,9 @@ def reload_months(spark: SparkSession, df: DataFrame, table: str,
                   months: Iterable[tuple[int, int]], feed: str = "yellow") -> None:
     """Load months into a table partitioned by year and month, replacing each loaded month.
 
-    Every load overwrites only its own (year, month) partition (dynamic
-    partition overwrite), so repeating a load never duplicates rows and other
-    months stay untouched.  Replacement of a month is a single Spark job
+    Every load overwrites only its own (year, month) partition, so repeating a
+    load never duplicates rows, other months stay untouched, and a month that no
+    longer has rows is emptied.  Replacement of a month is a single Spark job
     commit: readers see either the old or the new month's files once it ends.
     """
     for year, month in months:
@@ -100,8 +102,8 @@ def reload_months(spark: SparkSession, df: DataFrame, table: str,
         if not spark.catalog.tableExists(table):
             rows.write.partitionBy("year", "month").saveAsTable(table)
             continue
-        ordered = rows.select(*spark.table(table).columns)
-        ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        ordered = rows.select(*[c for c in spark.table(table).columns if c not in ("year", "month")])
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year = {int(year)}, month = {int(month)}) SELECT * FROM {{rows}}", rows=ordered)
 
 
 RIDES_COLUMNS = ("feed", "VendorID", "pickup_datetime", "dropoff_datetime", "passenger_count",
@@ -160,20 +162,20 @@ def declare_fhv_parquet(spark: SparkSession, name: str, location: str) -> None:
 def declare_fhv_csv(spark: SparkSession, name: str, location: str) -> None:
     """External table over for-hire CSV files with a header and detected column types.
 
-    Fractional numbers are detected as decimals, so ids written ``123.0`` are
-    exact; blanks around text are kept.
+    Fractional numbers are declared as decimals, so ids written ``123.0`` are
+    exact.  Blanks around text, line breaks in it and empty text are kept.
     """
-    external_table(
-        spark, name, location, "csv",
-        options={
-            "header": "true",
-            "inferSchema": "true",
-            "prefersDecimal": "true",
-            "recursiveFileLookup": "true",
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-        },
-    )
+    options = {
+        "header": "true",
+        "multiLine": "true",
+        "nullValue": EXACT_TEXT_NULL,
+        "recursiveFileLookup": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+    detected = fractions_as_decimals(spark.read.options(inferSchema="true", **options).csv(location).schema)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in detected.fields)
+    external_table(spark, name, location, "csv", columns, options)
 
 
 def rows_and_bases(table: DataFrame) -> DataFrame:

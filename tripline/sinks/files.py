@@ -18,6 +18,10 @@ def parquet_sink_gzip(df: DataFrame, uri: str) -> None:
     df.write.mode("overwrite").option("compression", "gzip").parquet(uri)
 
 
+# A CSV file whose text may hold line breaks is read by one task, so files stay this small.
+CSV_FILE_ROWS = 1_000_000
+
+
 def csv_writer(df: DataFrame, compression: str | None = None):
     """A CSV writer with a header that keeps text exactly.
 
@@ -27,6 +31,7 @@ def csv_writer(df: DataFrame, compression: str | None = None):
     """
     writer = (
         df.write.option("header", True)
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")

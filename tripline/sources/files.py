@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StringType, StructField, StructType
 
 from tripline.functions import file_name_from_path, to_nullable_int
 
@@ -52,6 +52,7 @@ def csv_scan_strings(spark: SparkSession, uris: str | Iterable[str]) -> DataFram
     """
     return (
         spark.read.option("header", True)
+        .option("multiLine", True)
         .option("nullValue", EXACT_TEXT_NULL)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -70,14 +71,15 @@ def csv_scan_inferred(
     to NULL.  With ``prefers_decimal`` fractional numbers become decimals, so
     ids written ``123.0`` stay exact.
     """
-    df = (
+    reader = (
         spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("prefersDecimal", prefers_decimal)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(_as_list(uris))
     )
+    df = reader.option("inferSchema", True).csv(_as_list(uris))
+    if prefers_decimal:
+        df = reader.schema(fractions_as_decimals(df.schema)).csv(_as_list(uris))
     if INDEX_COLUMN in df.columns:
         df = df.drop(INDEX_COLUMN)
     markers = list(PANDAS_MISSING_MARKERS)
@@ -91,6 +93,13 @@ def csv_scan_inferred(
     )
 
 
+def fractions_as_decimals(schema: StructType) -> StructType:
+    """``schema`` with exact decimals in place of its floating point columns."""
+    return StructType([
+        StructField(f.name, DecimalType(38, 9) if isinstance(f.dataType, DoubleType) else f.dataType) for f in schema.fields
+    ])
+
+
 def text_schema(columns: Sequence[str]) -> StructType:
     """A schema of nullable text columns with the given names, in order."""
     return StructType([StructField(c, StringType(), True) for c in columns])
@@ -115,6 +124,7 @@ def read_raw_csv(
     reader = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
         .option("enforceSchema", False)
         .option("nullValue", EXACT_TEXT_NULL)
         .option("ignoreLeadingWhiteSpace", False)

@@ -16,7 +16,7 @@ from tripline.feeds import FEEDS, FHV_COLUMNS
 from tripline.functions import file_month, normalise_base, to_day
 from tripline.sources.files import text_schema
 from tripline.streaming.counts import current_counts, hourly_windows, running_counts, start_counts
-from tripline.streaming.ingest import start_lake_ingest
+from tripline.streaming.ingest import start_lake_ingest, streamed_lake
 from tripline.streaming.sources import file_stream
 
 
@@ -30,7 +30,7 @@ def ingest_green_files(spark: SparkSession, landing: str, lake: str, checkpoint:
     """Ingest newly landed green CSV files into the lake; return the green lake afterwards."""
     stream = file_stream(spark, landing, "csv", schema, max_files_per_trigger)
     start_lake_ingest(stream, lake, "green", checkpoint).awaitTermination()
-    return spark.read.parquet(f"{lake.rstrip('/')}/green")
+    return streamed_lake(spark, lake, "green")
 
 
 def pickup_day_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,

@@ -34,6 +34,7 @@ def file_stream(
     if file_format == "csv":
         reader = (
             reader.option("header", True)
+            .option("multiLine", True)
             .option("enforceSchema", False)
             .option("nullValue", EXACT_TEXT_NULL)
             .option("ignoreLeadingWhiteSpace", False)
