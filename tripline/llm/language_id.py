@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,15 +93,16 @@ def _machine(kernel: np.ndarray, sign: np.ndarray, cost: float = 1.0, rounds: in
     return alpha * sign
 
 
-def _votes(x: np.ndarray, labels: list[str]) -> Votes:
-    classes, labels = sorted(set(labels)), np.array(labels)
+def _votes(x: np.ndarray, kernel: np.ndarray, labels: list[str | None]) -> Votes:
+    """Machines between the rows of ``x`` with a label; ``kernel`` holds the products of all rows."""
+    classes, labels = sorted({label for label in labels if label is not None}), np.array(labels, object)
     weights, bias = [], []
     for a, b in combinations(classes, 2):
         part = np.flatnonzero((labels == a) | (labels == b))
-        own = x[part]
-        dual = _machine(own.astype(np.float64) @ own.T + 1.0, np.where(labels[part] == a, 1.0, -1.0))
-        weights.append(dual @ own)
-        bias.append(dual.sum())
+        dual = np.zeros(len(x), np.float32)
+        dual[part] = _machine(kernel[np.ix_(part, part)] + 1.0, np.where(labels[part] == a, 1.0, -1.0))
+        weights.append(dual @ x)
+        bias.append(float(dual.sum(dtype=np.float64)))
     shape = (x.shape[1], len(weights))
     return Votes(classes, np.array(weights).T.reshape(shape), np.array(bias))
 
@@ -166,27 +168,38 @@ def train_language_model(
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            grams, shares = [], []
             for text in batch.column(0).to_pylist():
-                grams, _ = _grams([text])
-                found.append((np.bincount(grams, minlength=FEATURES) / len(grams)).astype("<f4").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), batch.column(1)], ["x", "lang"])
-
-    sample = rows.where(F.col("dice") < share[F.col("lang")]).select("text", "lang").mapInArrow(histograms, "x binary, lang string").toArrow()
+                found, _ = _grams([text])
+                gram, count = np.unique(found, return_counts=True)
+                grams.append(gram.astype(np.int32))
+                shares.append((count / len(found)).astype(np.float32))
+            columns = [pa.array(grams, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32())), batch.column(1)]
+            yield pa.RecordBatch.from_arrays(columns, ["grams", "shares", "lang"])
+
+    sample = rows.where(F.col("dice") < share[F.col("lang")]).select("text", "lang").mapInArrow(
+        histograms, "grams array<int>, shares array<float>, lang string"
+    ).toArrow()
     if not len(sample):
         return None
-    x = np.frombuffer(b"".join(sample["x"].to_pylist()), "<f4").reshape(len(sample), FEATURES)
     langs = sample["lang"].to_pylist()
+    size = pc.list_value_length(sample["grams"]).to_numpy()
+    grams, shares = (pc.list_flatten(sample[c]).to_numpy() for c in ("grams", "shares"))
+    mark = np.add.reduceat(grams * shares.astype(np.float64), np.cumsum(size) - size)
+    order = np.lexsort((mark, langs))  # whatever order the rows came in
+    place = np.argsort(order)
+    x = np.zeros((len(sample), FEATURES), np.float32)
+    x[np.repeat(place, size), grams] = shares
     # Each feature is scaled by its spread, so that rare grams count as well.
     scale = 1 / (np.sqrt(x.mean(0) + 1e-6) * 8).astype(np.float32)
+    x *= scale
+    kernel = (x @ x.T).astype(np.float64)
+    langs = [langs[i] for i in order]
     family_of = {lang: name for name, members in FAMILIES.items() for lang in members.split()}
     families = [family_of.get(lang, lang) for lang in langs]
-    order = np.lexsort((x @ np.arange(FEATURES), langs))  # whatever order the rows came in
-    x, langs, families = x[order] * scale, [langs[i] for i in order], [families[i] for i in order]
-    model = LanguageModel(_votes(x, families), {})
+    model = LanguageModel(_votes(x, kernel, families), {})
     for name in model.families.classes:
-        part = [i for i, own in enumerate(families) if own == name]
-        model.within[name] = _votes(x[part], [langs[i] for i in part])
+        model.within[name] = _votes(x, kernel, [lang if own == name else None for lang, own in zip(langs, families, strict=True)])
     for votes in (model.families, *model.within.values()):
         votes.weights *= scale[:, None]
     return model
