@@ -63,6 +63,12 @@ def test_grades_of_odd_texts(docs, no_docs):
     assert train_grades(no_docs, ratings.limit(0), 2) is None
 
 
+def scored(spark, network, texts):
+    """Number of words and log-likelihood of each text."""
+    found = pseudo_likelihood(spark.createDataFrame([*enumerate(texts)], "id int, text string"), network).orderBy("id")
+    return [(r["n_words"], r["log_likelihood"]) for r in found.collect()]
+
+
 def test_fluent_text_scores_above_shuffled_text(spark):
     """A made-up grammar with a fixed order of words."""
     rng = random.Random(4)
@@ -71,18 +77,46 @@ def test_fluent_text_scores_above_shuffled_text(spark):
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     network = train_window_network(docs, words=8, classes=3)
     shuffled = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts]
-    both = spark.createDataFrame([*zip(texts, shuffled, strict=True)], "a string, b string")
-    found = both.select(pseudo_likelihood(F.col("a"), network).alias("a"), pseudo_likelihood(F.col("b"), network).alias("b")).collect()
-    assert all(r["a"]["log_likelihood"] > r["b"]["log_likelihood"] for r in found)
-    assert found[0]["a"]["n_words"] == len(texts[0].split())
-    assert np.allclose(np.exp(network.log_p).sum(2), 1, atol=1e-4)
+    a, b = (scored(spark, network, x) for x in (texts, shuffled))
+    assert all(x[1] > y[1] for x, y in zip(a, b, strict=True))
+    assert a[0][0] == len(texts[0].split())
+    every = np.arange(network.vocabulary.size)
+    assert np.allclose(np.exp(network.log_p(every[:, None], every)).sum(2), 1, atol=1e-4)
+
+
+def test_rare_words_count_in_fluency(spark):
+    """Made-up words: the score tells common from rare and unknown words with the same ending."""
+    rng = random.Random(5)
+    frame = [f"w{i}" for i in range(70)]
+    texts = [" ".join([*rng.sample(frame, 30), "cation" if i % 4 else "vocation", *rng.sample(frame, 30)]) for i in range(80)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    network = train_window_network(docs, words=64)
+    common, rare, unknown = (s[1] for s in scored(spark, network, ["w1 cation w2", "w1 vocation w2", "w1 zzqtion w2"]))
+    assert common - rare == pytest.approx(np.log((2 * 60 + 1) / (2 * 20 + 1)), abs=1e-4)
+    assert rare - unknown == pytest.approx(np.log(2 * 20 + 1), abs=1e-4)
+
+
+def test_fluency_vocabulary_grows_and_joins_agree(docs):
+    """Words looked up by a join score like those at hand."""
+    texts = docs.select("doc_id", "text")
+    found = [
+        {r["doc_id"]: r["log_likelihood"] for r in pseudo_likelihood(texts, train_window_network(docs, words=5, rounds=3, at_hand=n)).collect()}
+        for n in (5, 200_000)
+    ]
+    assert found[0] == pytest.approx(found[1], rel=1e-5)
+    assert len(found[0]) == docs.count()
+    many = docs.withColumn("text", F.repeat(F.concat("text", F.lit(" ")), 400))
+    assert train_window_network(many, rounds=1).vocabulary.size > train_window_network(docs, rounds=1).vocabulary.size
 
 
 def test_fluency_of_odd_texts(docs, no_docs):
     network = train_window_network(docs)
-    found = {r["text"]: tuple(r["p"]) for r in docs.select("text", pseudo_likelihood(F.col("text"), network).alias("p")).collect()}
+    rows = pseudo_likelihood(docs.select("text", F.col("text").alias("copy")), network, "copy").collect()
+    found = {r["text"]: (r["n_words"], r["log_likelihood"]) for r in rows}
     assert found[None] == found[""] == found[" \n\t "] == (0, 0.0)
-    assert train_window_network(no_docs).log_p.shape[0] == 32
+    empty = train_window_network(no_docs)
+    assert empty.vocabulary.size == 32
+    assert np.allclose(empty.log_p(np.arange(32), np.arange(32)), -np.log(32))
 
 
 @pytest.mark.parametrize("shard_rows", [10_000, 150])

@@ -81,9 +81,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def fluency_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the words of each document fit their neighbours, by a network trained on all documents."""
     docs = _table(spark, data_dir, "documents")
-    found = docs.select("doc_id", pseudo_likelihood(F.col("text"), train_window_network(docs)).alias("found"))
-    likely = F.col("found.log_likelihood")
-    return found.select("doc_id", "found.n_words", "found.log_likelihood", (likely / F.when(F.col("found.n_words") > 0, F.col("found.n_words"))).alias("per_word"))
+    found = pseudo_likelihood(docs.select("doc_id", "text"), train_window_network(docs))
+    likely = F.col("log_likelihood")
+    return found.select("doc_id", "n_words", "log_likelihood", (likely / F.when(F.col("n_words") > 0, F.col("n_words"))).alias("per_word"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
