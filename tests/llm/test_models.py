@@ -13,7 +13,7 @@ from tripline.llm.language_id import identify_language, train_language_model
 from tripline.llm.lm_scoring import pseudo_likelihood, train_window_network
 from tripline.llm.packing import WordCachedTokenizer
 from tripline.llm.quality import grade, train_grades
-from tripline.llm.vector_search import nearest_neighbours
+from tripline.llm.vector_search import PrefixForest, nearest_neighbours
 
 
 def test_languages_within_a_family(spark):
@@ -141,6 +141,23 @@ def test_neighbours_against_brute_force(spark, shard_rows):
     assert {r["query_id"] for r in found} == set(queries)
 
 
+def test_only_candidates_of_the_trees_are_scored():
+    """Vectors that no tree brings are never read."""
+    x = np.random.default_rng(0).normal(size=(2000, 16))
+    read = []
+
+    class Watched:
+        def __getitem__(self, rows):
+            read.append(len(rows))
+            return x[rows]
+
+    forest = PrefixForest(x, trees=8)
+    forest.vectors = Watched()
+    (rows, scores), = forest.search(x[:1], np.array([0]), k=5, candidates=100)
+    assert 5 <= len(rows) < 100 <= max(read) + 1 < 2000
+    assert scores == pytest.approx(x[rows] @ x[0])
+
+
 def test_few_or_no_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [-3.0])], "vec_id long, embedding array<double>")
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), k=20).orderBy("rank").collect()

@@ -54,8 +54,6 @@ class PrefixForest:
                 high[length, :, t] = np.searchsorted(self.keys[:, t], prefix + (np.uint64(1) << free))
         out = []
         for q, query in enumerate(queries):
-            if q % 256 == 0:
-                rough = queries[q : q + 256] @ self.vectors.T
             for length in range(BITS, -1, -1):
                 # Ranges overlap, so counting them first saves marking where too few can be found.
                 if length and (high[length, q] - low[length, q]).sum() < min(candidates, n):
@@ -69,7 +67,7 @@ class PrefixForest:
                 found[own[q]] = False
             rows = np.flatnonzero(found)
             if len(rows) > k:
-                near = rough[q % 256, rows]
+                near = self.vectors[rows] @ query
                 worst = np.partition(near, -k)[-k]
                 rows = rows[near >= worst - 1e-9 * (1 + abs(worst))]
             # Row by row, so that equal vectors get equal scores to the last bit.
