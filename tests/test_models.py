@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from tripline.plans.models import tip_given_model, trip_duration_model
 
 
@@ -57,3 +59,12 @@ def test_tip_model_beats_the_majority(spark):
     assert sorted(r["month"] for r in result) == [10, 11, 12]
     for r in result:
         assert r["accuracy"] > r["majority_accuracy"] + 0.1
+
+
+def test_tip_model_scores_trips_with_missing_fields(spark):
+    trips = made_up_yellow(spark)
+    fields = ["PULocationID", "DOLocationID", "trip_distance", "fare_amount", "tpep_pickup_datetime"]
+    gaps = {c: F.when(F.pmod(F.xxhash64(*trips.columns), F.lit(20)) != k, F.col(c)) for k, c in enumerate(fields)}
+    gaps["trip_distance"] = F.when(F.col("RatecodeID").isNotNull() & (F.col("fare_amount") == 30), float("nan")).otherwise(gaps["trip_distance"])
+    result = tip_given_model(made_up_green(spark), trips.withColumns(gaps)).collect()
+    assert sum(r["trips"] for r in result) == trips.where(F.substring("source_file", 22, 2).isin("10", "11", "12")).count() == 999

@@ -169,15 +169,23 @@ def trip_duration_model(yellow: DataFrame, held_out: Sequence[int] = HELD_OUT_MO
         examples.unpersist()
 
 
+TIP_NUMERIC = ("trip_distance", "fare_amount")
+
+
 def tip_examples(green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Card-paid green and yellow trips as model rows; the label is 1 when a tip was given."""
+    """Every card-paid green and yellow trip that has a tip amount, as a model row; the label is 1 when a tip was given.
+
+    Zones are numbered from 1; a missing zone id is 0.  A missing pickup time
+    has an hour and weekday of its own, and a missing distance or fare is 0
+    with a field that says so.
+    """
     parts = []
     for df, pickup, text in ((green, "lpep_pickup_datetime", True), (yellow, "tpep_pickup_datetime", False)):
         ts = parse_timestamp(pickup, strict=False) if text else F.col(pickup)
         parts.append(
             df.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull()).select(
-                F.col("PULocationID").cast("double").alias("pu"),
-                F.col("DOLocationID").cast("double").alias("do"),
+                F.coalesce(F.col("PULocationID") + 1, F.lit(0)).cast("double").alias("pu"),
+                F.coalesce(F.col("DOLocationID") + 1, F.lit(0)).cast("double").alias("do"),
                 ts.alias("pickup"),
                 F.col("trip_distance").cast("double").alias("trip_distance"),
                 F.col("fare_amount").cast("double").alias("fare_amount"),
@@ -185,8 +193,10 @@ def tip_examples(green: DataFrame, yellow: DataFrame) -> DataFrame:
                 file_month("source_file").alias("month"),
             )
         )
-    rows = with_calendar(parts[0].unionByName(parts[1]), "pickup")
-    return rows.where(F.col("pu").isNotNull() & F.col("do").isNotNull() & F.col("pickup").isNotNull())
+    rows = with_calendar(parts[0].unionByName(parts[1]), "pickup").fillna({"hour": 24.0, "weekday": 7.0})
+    missing = {f"no_{c}": (F.col(c).isNull() | F.isnan(c)).cast("double") for c in TIP_NUMERIC}
+    # fillna also replaces NaN.
+    return rows.withColumns(missing).fillna(0.0, subset=list(TIP_NUMERIC))
 
 
 def fit_tip_model(train: DataFrame, store: str | None = None) -> PipelineModel:
@@ -196,7 +206,8 @@ def fit_tip_model(train: DataFrame, store: str | None = None) -> PipelineModel:
     returned: the copy carries no training summary (which holds the training
     DataFrame and its session), so scoring tasks ship only the coefficients.
     """
-    stages = feature_stages(("trip_distance", "fare_amount")) + [LogisticRegression(regParam=0.01, maxIter=50)]
+    numeric = [*TIP_NUMERIC, *(f"no_{c}" for c in TIP_NUMERIC)]
+    stages = feature_stages(numeric) + [LogisticRegression(regParam=0.01, maxIter=50)]
     model = Pipeline(stages=stages).fit(train)
     if store is None:
         return model
