@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tripline.llm.exact_dedup import dedup_by_content
+from tripline.llm.filter_audit import audit_filters, mark_later_copies, text_measures
 from tripline.llm.jaccard_join import link_near_copies
 from tripline.llm.language_id import identify_language, train_language_model
 from tripline.llm.lm_scoring import pseudo_likelihood, train_window_network
@@ -16,7 +17,10 @@ from tripline.llm.mixing import budgets, mix_sources
 from tripline.llm.packing import pack_documents, word_tokenizer
 from tripline.llm.quality import GradeModel, grade, train_grades
 from tripline.llm.sharding import assign_shards
+from tripline.llm.spelling import count_words, group_variants
+from tripline.llm.storage import materialise
 from tripline.llm.suffix_dedup import remove_repeats
+from tripline.llm.toxicity import toxicity, train_toxicity
 from tripline.llm.vector_search import nearest_neighbours
 
 #: The end of a document in packed sequences.
@@ -124,3 +128,43 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = budgets(sources.withColumn("total", total), F.col("total"))
     mixed = mix_sources(docs, F.col("size"), F.col("source"), targets, F.xxhash64("doc_id", F.lit(10)))
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five cleaning filters remove from each source, in all 120 orders.
+
+    A: fewer than 50 words.  B: under 65 % of the words are distinct.  C: over
+    5 % capitals.  D: markup symbols.  E: the text of an earlier document.
+    """
+    docs = _table(spark, data_dir, "documents")
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    # Texts are read once; what follows moves a few numbers for each document.
+    rows = materialise(docs.select("doc_id", "source", text_measures(F.col("text")).alias("m"), F.sha2(text, 256).alias("content")), "measures")
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    fails = {
+        "A": F.col("m.words") < 50,
+        "B": 100 * F.col("m.distinct_words") < 65 * F.col("m.words"),
+        "C": 100 * F.col("m.capitals") > 5 * F.col("m.characters"),
+        "D": F.col("m.symbols") > 0,
+        "E": F.col("is_copy"),
+    }
+    marked = mark_later_copies(rows, "content").join(labels, "doc_id", "left")
+    return audit_filters(marked, F.col("source"), fails, {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, by a model that never saw the labels of a fifth of them."""
+    docs = _table(spark, data_dir, "documents")
+
+    def held_out(doc_id: Column) -> Column:
+        return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+    model = train_toxicity(docs, _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))))
+    # Without a label to learn from, no document is called toxic.
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.coalesce(toxicity(F.col("text"), model), F.lit(0.0)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Likely right spellings of all words of at least six letters that occur five times or more."""
+    return group_variants(materialise(count_words(docs, least_letters=6).where("n >= 5"), "words"), ratio=5)
