@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.operators import aggregates, ordering
 from tripline.plans import fhv as fhv_plans
-from tripline.plans import models, zone_flow
+from tripline.plans import capacity, fares, forecast, models, zone_flow
 from tripline.plans import fhvhv as fhvhv_plans
 from tripline.plans import green as green_plans
 from tripline.plans import reports
 from tripline.plans import yellow as yellow_plans
 from tripline.plans.trips import load_feeds
-from tripline.session import checkpoint_root, configure
+from tripline.session import checkpoint_root, configure, run_folder
 from tripline.sources.files import read_table
 
+log = logging.getLogger(__name__)
+
 ALL_FEEDS = ("fhv", "fhvhv", "green", "yellow")
 TRIP_TABLES = ("fhv_trips", "fhvhv_trips", "green_trips", "yellow_trips")
 
@@ -296,3 +300,30 @@ def base_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_pair_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile yellow duration per zone id pair."""
     return yellow_plans.zone_pair_duration_percentiles(_t(spark, data_dir, "yellow_trips"))
+
+
+# Cars and capacity.
+def fleet_size_by_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most trips each for-hire base had under way at one moment, and when."""
+    return capacity.fleet_size_by_base({feed: _t(spark, data_dir, f"{feed}_trips") for feed in ("fhv", "fhvhv")})
+
+
+def shareable_trips_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow rides per zone pair that pooling trips within five minutes could have saved."""
+    return capacity.shareable_trips_by_route(_t(spark, data_dir, "yellow_trips"))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow pickups per zone and hour of November and December 2019, beside a forecast from the months before."""
+    return forecast.zone_demand_forecast(_t(spark, data_dir, "yellow_trips"), _t(spark, data_dir, "zones"))
+
+
+def fare_per_mile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi trips with an unusual fare per mile for their route; their number per month is logged."""
+    found = fares.fare_per_mile_outliers({feed: _t(spark, data_dir, f"{feed}_trips") for feed in ("green", "yellow")})
+    folder = run_folder(spark, "fare-outliers")
+    found.write.parquet(folder)
+    listed = spark.read.schema(found.schema).parquet(folder)
+    for row in fares.outliers_per_month(listed).orderBy("feed", "year", "month").collect():
+        log.info("%s %s-%s: %s trips with an unusual fare", *row)
+    return listed

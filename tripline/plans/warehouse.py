@@ -106,6 +106,41 @@ def reload_months(spark: SparkSession, df: DataFrame, table: str,
         spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year = {int(year)}, month = {int(month)}) SELECT * FROM {{rows}}", rows=ordered)
 
 
+@dataclass(frozen=True)
+class MissingCounts:
+    """Missing passenger counts before and after the fill."""
+
+    before: int
+    after: int
+
+
+def replace_months(spark: SparkSession, df: DataFrame, table: str, months: Iterable[tuple[int, int]]) -> MissingCounts:
+    """Make the given months of ``table`` hold exactly the rows of ``df`` from their files, in one write.
+
+    The table is partitioned by year and month and made on first use.  Missing
+    passenger counts become 0.  A month without rows is emptied; all other
+    months keep their files.
+    """
+    months = list(months)
+    wanted = F.lit(False)
+    for year, month in months:
+        wanted |= F.col("source_file").contains(f"_tripdata_{year:04d}-{month:02d}")
+    missing = count_if(is_missing("passenger_count") if "passenger_count" in df.columns else F.lit(False)).alias("missing")
+    before, after = Observation(), Observation()
+    # Counted behind the shuffle, so a stage that Spark runs again counts once.
+    rows = with_file_month(df.where(wanted)).hint("rebalance", "year", "month").observe(before, missing)
+    rows = fill_passenger_count(rows).observe(after, missing)
+    if spark.catalog.tableExists(table):
+        ordered = rows.select(*spark.table(table).columns)
+        ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+        present = {(r["year"], r["month"]) for r in with_file_month(df.where(wanted).select("source_file")).select("year", "month").distinct().collect()}
+        for year, month in set(months) - present:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (year = {int(year)}, month = {int(month)})")
+    else:
+        rows.write.partitionBy("year", "month").saveAsTable(table)
+    return MissingCounts(observed(before, ["missing"])["missing"], observed(after, ["missing"])["missing"])
+
+
 RIDES_COLUMNS = ("feed", "VendorID", "pickup_datetime", "dropoff_datetime", "passenger_count",
                  "PULocationID", "DOLocationID", "trip_distance", "tip_amount", "total_amount",
                  "payment_type", "year", "month")
