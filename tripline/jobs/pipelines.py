@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.types import IntegerType
 
 from tripline.feeds import FHV_COLUMNS, FEEDS
-from tripline.plans import ingest, warehouse
+from tripline.plans import ingest, trip_mart, warehouse
 from tripline.plans import yellow as yellow_plans
 from tripline.session import configure, run_database, run_folder
 from tripline.sources.files import (
@@ -210,3 +210,10 @@ def zone_day_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     # writer is bounded and gives one file per day instead of one per day and task.
     result.repartition("pickup_day").write.mode("overwrite").partitionBy("pickup_day").parquet(out)
     return _or_empty(spark, lambda: spark.read.parquet(out).select(*result.columns), result.schema)
+
+
+def trip_mart_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the reporting table of all feeds, its rejected trips and its count of every file's rows; return the table."""
+    configure(spark)
+    feeds = {t.split("_")[0]: read_table(spark, data_dir, t) for t in TRIP_TABLES}
+    return trip_mart.build_trip_mart(feeds, read_table(spark, data_dir, "zones"), run_folder(spark, "trip-mart")).trips

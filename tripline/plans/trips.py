@@ -21,8 +21,8 @@ from tripline.sources.files import read_table
 TAXI_AMOUNTS = ("trip_distance", "fare_amount", "tip_amount", "total_amount", "payment_type")
 
 
-def canonical(df: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
-    """Project one feed's rows to the canonical columns.
+def canonical(df: DataFrame, feed: Feed, strict: bool = False, extra: Iterable[str] = ()) -> DataFrame:
+    """Project one feed's rows to the canonical columns, and the ``extra`` ones as they are.
 
     Text times are parsed from ``yyyy-MM-dd HH:mm:ss``; text zone ids such as
     ``123.0`` become the whole number 123.  With ``strict`` off, text that does
@@ -54,7 +54,7 @@ def canonical(df: DataFrame, feed: Feed, strict: bool = False) -> DataFrame:
         else:
             dtype = "long" if name == "payment_type" else "double"
             cols.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def load_canonical(spark: SparkSession, data_dir: str, feed_name: str) -> DataFrame:

@@ -32,7 +32,7 @@ from tripline.sinks.tables import (
     scan_footprint,
     table_append,
 )
-from tripline.sources.files import EXACT_TEXT_NULL, fractions_as_decimals
+from tripline.sources.files import EXACT_TEXT_NULL, fractions_as_decimals, parquet_scan_typed
 
 log = logging.getLogger(__name__)
 
@@ -239,6 +239,23 @@ def typed_fhv(fhv: DataFrame) -> DataFrame:
     )
 
 
+MERGED_FHV_TYPES = {c: "bigint" if c in ("PUlocationID", "DOlocationID", "SR_Flag") else "string" for c in FHV_COLUMNS}
+
+
+def merge_fhv_months(spark: SparkSession, files: Iterable[str], name: str) -> None:
+    """Create or replace one typed table from monthly for-hire Parquet files whose zone ids differ in type.
+
+    Ids and flags become whole numbers; one that isn't fails the job, so no value is lost.
+    """
+    materialize_table(parquet_scan_typed(spark, files, MERGED_FHV_TYPES, strict=True, file_column="source_file"), name)
+
+
+MERGED_FHV_SQL = """
+SELECT * REPLACE (CAST(CAST(PUlocationID AS DECIMAL(38, 9)) AS BIGINT) AS PUlocationID, CAST(CAST(DOlocationID AS DECIMAL(38, 9)) AS BIGINT) AS DOlocationID,
+                  CAST(CAST(SR_Flag AS DECIMAL(38, 9)) AS BIGINT) AS SR_Flag) FROM fhv_trips
+"""
+
+
 def materialize_fhv_plain(spark: SparkSession, source: str, name: str) -> None:
     """Create or replace a managed copy of a for-hire table, every column as it is."""
     materialize_table(spark.table(source).select(*FHV_COLUMNS), name)

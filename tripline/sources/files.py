@@ -7,6 +7,7 @@ Spark spreads the files over tasks.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,35 +148,40 @@ def lake_month_scan(spark: SparkSession, lake: str, feed: str, year: int, month:
     )
 
 
-def _as_type(column: str, dtype: str):
-    if dtype in ("bigint", "int", "smallint", "tinyint"):
-        # Integral targets go through a decimal, so 264.0 is 264 and NaN is NULL.
-        return to_nullable_int(column).cast(dtype)
-    return F.col(column).cast(dtype)
+def _as_type(column: str, stored: str, dtype: str, strict: bool):
+    value = F.col(column)
+    if stored == dtype or dtype not in ("bigint", "int", "smallint", "tinyint"):
+        return value.cast(dtype)
+    if stored in ("double", "float"):
+        value = F.when(~F.isnan(value), value)
+    # Through a decimal, so 264.0 is 264.
+    return to_nullable_int(value, strict=strict).cast(dtype)
 
 
-def parquet_scan_typed(spark: SparkSession, uris: str | Iterable[str], types: dict[str, str]) -> DataFrame:
+def parquet_scan_typed(
+    spark: SparkSession, uris: str | Iterable[str], types: dict[str, str], strict: bool = False, file_column: str | None = None
+) -> DataFrame:
     """Read Parquet files whose column types differ between files, as one frame of the declared types.
 
     Monthly files do not always agree (an id written ``int64`` one month and
-    ``double`` the next), and a single scan then fails.  Each location is
-    read with its own footer schema and cast to ``types``: whole-number
-    floats become integers, NaN becomes NULL, and a column missing from a
-    file is NULL.  One scan per location is planned, so pass monthly files
-    or folders, not single row groups.
+    ``double`` the next), and a single scan then fails.  One footer of each
+    location tells its types; locations that agree are read by one scan and
+    cast to ``types``: whole-number floats become integers, NaN becomes NULL, and
+    a column missing from a file is NULL.  A value that is not a whole number
+    becomes NULL too, or fails the job when ``strict``.  Pass monthly files or
+    folders.  ``file_column`` names a column for the monthly file in each row's path.
     """
-    frames = []
+    alike: dict[str, list[str]] = {}
     for uri in _as_list(uris):
-        part = spark.read.parquet(uri)
-        present = set(part.columns)
-        frames.append(
-            part.select(
-                *[
-                    (_as_type(c, t) if c in present else F.lit(None).cast(t)).alias(c)
-                    for c, t in types.items()
-                ]
-            )
-        )
+        alike.setdefault(spark.read.parquet(uri).schema.json(), []).append(uri)
+    frames = []
+    for schema, group in alike.items():
+        part = spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*group)
+        stored = dict(part.dtypes)
+        columns = [(_as_type(c, stored[c], t, strict) if c in stored else F.lit(None).cast(t)).alias(c) for c, t in types.items()]
+        if file_column:
+            columns.append(file_name_from_path("_metadata.file_path").alias(file_column))
+        frames.append(part.select(*columns))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
