@@ -6,18 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tripline.operators.aggregates import (
-    count_distinct,
-    count_rows,
-    distinct_values,
-    group_count,
-    min_max,
-    missing_count,
-    table_profile,
-)
-from tripline.operators.filters import fill_missing, filter_all, filter_between, filter_in, filter_is_null
+from tripline.operators.aggregates import table_profile
+from tripline.operators.filters import closed_range, on_days, open_range
 from tripline.operators.joins import join_both_zones, join_zone
-from tripline.operators.ordering import preview, top_k_rows
 from tripline.plans.green import top_tip_routes
 
 
@@ -52,68 +43,16 @@ def test_top_tip_routes_groups_by_name_and_puts_null_first(spark):
     assert rows == [("Alpha", None, None), ("Alpha", "Beta", 5.0), ("Alpha", "Alpha", 2.0)]
 
 
-def test_aggregates(spark):
-    df = spark.createDataFrame(
-        [("a", 1.0), ("a", float("nan")), (None, None), ("b", 0.0), ("b", 0.0)], "k string, v double"
-    )
-    assert count_rows(df).first()["trips"] == 5
-    assert count_distinct(df, "k", "n").first()["n"] == 2
-    assert distinct_values(df, ["k"]).count() == 3
-    assert df.agg(missing_count("v").alias("m")).first()["m"] == 2
-    assert {(r["k"], r["trips"]) for r in group_count(df, ["k"]).collect()} == {("a", 2), (None, 1), ("b", 2)}
-    empty = df.where(F.lit(False))
-    row = min_max(empty, "v", "lo", "hi").first()
-    assert row["lo"] is None and row["hi"] is None
-
-
-def test_fill_missing_only_named_columns(spark):
-    df = spark.createDataFrame([(float("nan"), None), (None, 2.0)], "a double, b double")
-    out = fill_missing(df, {"a": 0}).collect()
-    assert [r["a"] for r in out] == [0.0, 0.0]
-    assert out[0]["b"] is None
-
-
-def test_filters(spark):
-    df = spark.createDataFrame(
-        [(datetime(2019, 3, 31), "B1"), (datetime(2019, 3, 31, 0, 0, 1), "B2"), (None, None)],
-        "t timestamp_ntz, b string",
-    )
-    assert filter_between(df, "t", "2019-03-01", "2019-03-31").count() == 1
-    assert filter_is_null(df, "b").count() == 1
-    assert filter_in(df, "b", ["B2", "B3"]).count() == 1
-    assert filter_all(df, [F.col("b") == "B1", F.col("t").isNotNull()]).count() == 1
-
-
 def test_table_profile(spark):
     df = spark.createDataFrame([(1, "x", datetime(2020, 1, 1))] * 3, "a bigint, b string, c timestamp_ntz")
     rows = [tuple(r) for r in table_profile(df).collect()]
     assert rows == [(1, "a", "bigint", 3), (2, "b", "string", 3), (3, "c", "timestamp_ntz", 3)]
 
 
-def test_top_k_rows_and_preview(spark):
-    df = spark.range(100)
-    assert [r["id"] for r in top_k_rows(df, [F.col("id").desc()], 3).collect()] == [99, 98, 97]
-    assert preview(df, 5).count() == 5
-    assert preview(df, 500).count() == 100
-
-
-def test_group_max_sort_and_top_groups(spark):
-    from tripline.operators.aggregates import group_max
-    from tripline.operators.ordering import sort_by_aggregate, top_k_groups
-
-    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None), ("c", 2.0)], "k string, v double")
-    maxima = group_max(df, ["k"], "v", "m")
-    assert [tuple(r) for r in sort_by_aggregate(maxima, [F.col("m").desc_nulls_first(), F.col("k")]).collect()] == [
-        ("b", None), ("a", 3.0), ("c", 2.0)]
-    assert [r["k"] for r in top_k_groups(maxima, [F.col("m").desc_nulls_last()], 2).collect()] == ["a", "c"]
-
-
-def test_equality_and_open_range_filters(spark):
-    from tripline.operators.filters import filter_equals, filter_open_range
-
-    df = spark.createDataFrame(
-        [("Astoria", datetime(2019, 1, 15)), ("astoria", datetime(2019, 1, 15, 12)), (" Astoria", None)],
-        "z string, t timestamp_ntz",
-    )
-    assert filter_equals(df, "z", "Astoria").count() == 1
-    assert filter_open_range(df, "t", "20190115", "20190116").count() == 1
+def test_time_ranges_and_days(spark):
+    """A closing midnight counts in a closed range only."""
+    times = spark.createDataFrame([(datetime(2019, 3, 1),), (datetime(2019, 3, 31),), (datetime(2019, 3, 31, 0, 0, 1),), (None,)], "t timestamp_ntz")
+    assert times.where(closed_range("t", "2019-03-01", "2019-03-31")).count() == 2
+    assert times.where(open_range("t", "20190301", "2019-03-31 00:00:01")).count() == 1
+    text = times.select(F.col("t").cast("string").alias("t")).union(spark.createDataFrame([("2019-03-01 late",)], "t string"))
+    assert text.where(on_days("t", ["2019-03-01", "20190302"])).count() == 1

@@ -33,8 +33,8 @@ CASES = {
     "top_dispatching_bases": (analytics.top_dispatching_bases, fhv.TOP_DISPATCHING_BASES_SQL, True),
     "derive_trip_columns": (analytics.derive_trip_columns, fhv.DERIVE_TRIP_COLUMNS_SQL, False),
     "fhv_to_zone_names": (analytics.fhv_to_zone_names, fhv.FHV_TO_ZONE_NAMES_SQL, False),
-    "active_affiliated_bases": (analytics.active_affiliated_bases, fhv.ACTIVE_AFFILIATED_BASES_SQL, False),
-    "trips_for_bases": (analytics.trips_for_bases, fhv.TRIPS_FOR_BASES_SQL, False),
+    "active_affiliated_bases": (pipelines.active_affiliated_bases, fhv.ACTIVE_AFFILIATED_BASES_SQL, False),
+    "trips_for_bases": (pipelines.trips_for_bases, fhv.TRIPS_FOR_BASES_SQL, False),
     "trips_per_file": (analytics.trips_per_file, reports.TRIPS_PER_FILE_SQL, False),
     "late_rows_report": (analytics.late_rows_report, reports.LATE_ROWS_REPORT_SQL, False),
     "duplicate_rows_report": (analytics.duplicate_rows_report, reports.DUPLICATE_ROWS_REPORT_SQL, False),

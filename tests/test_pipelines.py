@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -11,8 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from tripline.jobs import pipelines
 from tripline.plans import ingest, warehouse
+from tripline.plans import yellow as yellow_plans
 from tripline.session import configure, run_database
+from tripline.sinks.tables import partition_by_day, scan_footprint
 from tripline.sources.files import lake_month_scan, read_table
 
 
@@ -255,3 +259,45 @@ def test_loading_a_feed_without_passenger_counts(spark):
     trips = spark.createDataFrame([("B1", "fhvhv_tripdata_2021-01.csv.gz")], "dispatching_base_num string, source_file string")
     report = warehouse.load_month(trips, f"{run_database(spark, 'hire')}.rides", 2021, 1, "fhvhv")
     assert (report.rows, report.missing_before, report.missing_after) == (1, 0, 0)
+
+
+def test_a_rerun_drops_months_that_have_gone(spark, scratch_dir):
+    """A month whose file was withdrawn must not stay in the lake or the archive."""
+    fhv = read_table(spark, f"{data_root()}/odd", "fhv_trips")
+    without_april = fhv.where("source_file NOT LIKE '%2019-04%'")
+    for rows in (fhv, without_april):
+        report = ingest.backfill_year(rows, scratch_dir, "fhv", 2019)
+        archived = ingest.archive_year(rows, f"{scratch_dir}/archive", "fhv", 2019)
+        assert report.rows == archived.rows == rows.count()
+    for folder in (f"{scratch_dir}/fhv", f"{scratch_dir}/archive/feed=fhv"):
+        found = spark.read.option("header", True).csv(folder)
+        assert found.count() == without_april.count()
+        assert found.where("month = 4").count() == 0
+
+
+def test_both_layouts_agree_and_only_days_in_range_are_read(spark):
+    for job, day in ((pipelines.active_affiliated_bases, "pickup_day"), (pipelines.trips_for_bases, "dropoff_day")):
+        found = job(spark, f"{data_root()}/odd")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        filters = next(line for line in plan.splitlines() if "PartitionFilters" in line).split("PartitionFilters: [")[1]
+        assert f"{day}#" in filters.split("]")[0]
+
+
+def test_a_busy_day_is_split_over_several_files(spark, scratch_dir):
+    """One (day, base) holds most rows; no task may have to write them all."""
+    rows = spark.range(200_000).select(F.lit("B1").alias("base"), F.lit("2019-03-01 10:00:00").cast("timestamp_ntz").alias("at"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    name = f"by_day_{uuid.uuid4().hex[:8]}"
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        partition_by_day(rows.repartition(8), name, "at", "day", ("base",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert scan_footprint(spark.table(name)).first()["files_read"] > 3
+
+
+def test_a_borough_without_durations_is_listed(spark):
+    trips = spark.createDataFrame([(1, None), (2, "2019-01-01 00:01:00")], "PULocationID long, done string")
+    trips = trips.select("PULocationID", F.lit("2019-01-01").cast("timestamp_ntz").alias("tpep_pickup_datetime"), F.col("done").cast("timestamp_ntz").alias("tpep_dropoff_datetime"))
+    zones = spark.createDataFrame([(1, "A"), (2, "B")], "LocationID long, Borough string")
+    found = yellow_plans.duration_quantiles_by_borough(trips, zones)
+    assert {tuple(r) for r in found.collect()} == {("A", 0, None, None), ("B", 1, 60.0, 60.0)}

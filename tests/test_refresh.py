@@ -84,7 +84,7 @@ def test_refresh_and_archive_from_the_command_line(spark, scratch_dir, stores, c
         "refreshed nothing; missing passenger_count 0 before, 0 after",
     ]
     assert main(["archive", "--feed", "green", "--year", "2019", "--source", f"{scratch_dir}/landing", "--archive", f"{scratch_dir}/kept"]) == 0
-    assert sorted(os.listdir(f"{scratch_dir}/kept/feed=green/year=2019")) == ["month=1", "month=2", "month=3"]
+    assert sorted(x for x in os.listdir(f"{scratch_dir}/kept/feed=green/year=2019") if "=" in x) == ["month=1", "month=2", "month=3"]
 
 
 def test_repair_touches_faulty_months_only(spark, scratch_dir):

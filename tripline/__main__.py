@@ -69,9 +69,7 @@ def main(argv: list[str] | None = None) -> int:
             report = ingest.ingest_month_csv(raw, args.lake, args.feed, args.year, args.month)
         print(report.describe())
     elif args.command == "archive":
-        raw = _raw(spark, args.feed, args.source)
-        report, = ingest.archive_raw([raw.where(raw.source_file.startswith(f"{args.feed}_tripdata_{args.year:04d}-"))], args.archive)
-        print(report.describe())
+        print(ingest.archive_year(_raw(spark, args.feed, args.source), args.archive, args.feed, args.year).describe())
     elif args.command == "refresh":
         done = refresh.refresh_months(spark, args.source, args.feed, refresh.Stores.below(args.root, args.table))
         months = ", ".join(f"{year}-{month:02d}" for year, month in done.months)

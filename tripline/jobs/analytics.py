@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.operators import aggregates, ordering
+from tripline.operators import aggregates
 from tripline.plans import fhv as fhv_plans
 from tripline.plans import capacity, fares, forecast, models, zone_flow
 from tripline.plans import fhvhv as fhvhv_plans
@@ -168,16 +168,6 @@ def fhv_to_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return fhv_plans.fhv_to_zone_names(_t(spark, data_dir, "fhv_trips"), _t(spark, data_dir, "zones"))
 
 
-def active_affiliated_bases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct affiliated bases of for-hire trips picked up in March 2019 (31 March only at midnight)."""
-    return fhv_plans.active_affiliated_bases(_t(spark, data_dir, "fhv_trips"))
-
-
-def trips_for_bases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For-hire trips of three dispatching bases dropped off from 1 January to 31 March 2019."""
-    return fhv_plans.trips_for_bases(_t(spark, data_dir, "fhv_trips"))
-
-
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names, types and row count of the for-hire table."""
     return aggregates.table_profile(_t(spark, data_dir, "fhv_trips"))
@@ -185,7 +175,7 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any 100 rows of the raw for-hire table."""
-    return ordering.preview(_t(spark, data_dir, "fhv_trips"), 100)
+    return _t(spark, data_dir, "fhv_trips").limit(100)
 
 
 # Reports across feeds.

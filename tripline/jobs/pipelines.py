@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from pyspark.sql.types import IntegerType
 
 from tripline.feeds import FHV_COLUMNS, FEEDS
+from tripline.functions import file_year
 from tripline.plans import ingest, trip_mart, warehouse
+from tripline.plans import fhv as fhv_plans
 from tripline.plans import yellow as yellow_plans
 from tripline.session import configure, run_database, run_folder
 from tripline.sources.files import (
@@ -74,16 +76,16 @@ def backfill_fhv_year(spark: SparkSession, data_dir: str, year: int = 2019) -> D
 
 
 def archive_raw_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every feed's raw rows as gzip CSV; return data rows per feed, year and month read back."""
+    """Archive every feed's raw rows as gzip CSV, year by year; return data rows per feed, year and month read back."""
     configure(spark)
     archive = run_folder(spark, "archive")
-    tables = [read_table(spark, data_dir, t) for t in TRIP_TABLES]
-    reports = ingest.archive_raw(tables, archive)
-    columns = {
-        FEEDS[t.split("_")[0]].name: [c for c in df.columns if c != "source_file"]
-        for t, df, report in zip(TRIP_TABLES, tables, reports)
-        if report.rows > 0
-    }
+    columns = {}
+    for table in TRIP_TABLES:
+        raw, feed = read_table(spark, data_dir, table), table.split("_")[0]
+        years = raw.select(file_year("source_file")).distinct().collect()
+        for (year,) in years:
+            ingest.archive_year(raw, archive, feed, year)
+            columns[feed] = [c for c in raw.columns if c != "source_file"]
     if not columns:
         return spark.createDataFrame([], "feed string, year int, month int, rows bigint")
     return ingest.archived_row_counts(spark, archive, columns)
@@ -177,6 +179,27 @@ def partition_fhv_by_dropoff_day(spark: SparkSession, data_dir: str) -> DataFram
     return spark.table(name)
 
 
+def _agreed(plain: DataFrame, by_day: DataFrame) -> DataFrame:
+    """The answer of a day-partitioned table, once the plain table has given the same."""
+    if not plain.exceptAll(by_day).isEmpty() or not by_day.exceptAll(plain).isEmpty():
+        raise RuntimeError("the plain and the day-partitioned table give different answers")
+    return by_day
+
+
+def active_affiliated_bases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct affiliated bases of for-hire trips picked up in March 2019 (31 March only at midnight), from both layouts."""
+    by_day = partition_fhv_by_pickup_day(spark, data_dir)
+    plain = fhv_plans.active_affiliated_bases(read_table(spark, data_dir, "fhv_trips"))
+    return _agreed(plain, fhv_plans.active_affiliated_bases(by_day, day_col="pickup_day"))
+
+
+def trips_for_bases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire trips of three dispatching bases dropped off from 1 January to 31 March 2019, from both layouts."""
+    by_day = partition_fhv_by_dropoff_day(spark, data_dir)
+    plain = fhv_plans.trips_for_bases(read_table(spark, data_dir, "fhv_trips"))
+    return _agreed(plain, fhv_plans.trips_for_bases(by_day, day_col="dropoff_day"))
+
+
 def layout_scan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare files and bytes read by the March affiliated-bases query on both layouts."""
     configure(spark)

@@ -1 +1 @@
-"""Relational building blocks: filters, lookups, aggregates, ordering, quality rules and graph ranks."""
+"""Relational building blocks: conditions, lookups, aggregates, timelines, exact quantiles and graph ranks."""

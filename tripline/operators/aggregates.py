@@ -23,36 +23,11 @@ def count_distinct(df: DataFrame, col: str | Column, name: str) -> DataFrame:
     return df.agg(F.count_distinct(c).alias(name))
 
 
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct rows of a projection; NULL is a value of its own."""
-    return df.select(*cols).distinct()
-
-
-def min_max(df: DataFrame, col: str, lo_name: str, hi_name: str) -> DataFrame:
-    """Overall minimum and maximum; one row of NULLs on empty input."""
-    return df.agg(F.min(col).alias(lo_name), F.max(col).alias(hi_name))
-
-
-def group_max(df: DataFrame, keys: Sequence[str | Column], col: str, name: str) -> DataFrame:
-    """Largest value per group, NULLs ignored (NULL when all are NULL)."""
-    return df.groupBy(*keys).agg(F.max(col).alias(name))
-
-
-def group_count(df: DataFrame, keys: Sequence[str | Column], name: str = "trips") -> DataFrame:
-    """Rows per group; a NULL key is a group of its own."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def count_if(predicate: Column) -> Column:
     """Number of rows for which ``predicate`` is true, as ``bigint``; 0 on no match."""
     return F.coalesce(F.sum(F.when(predicate, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("long")
 
 
-def missing_count(col: str) -> Column:
-    """Rows whose value is NULL or NaN."""
-    return count_if(is_missing(col))
-
-
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: 1-based position, name, Spark type name and the table's row count.
 
@@ -81,8 +56,9 @@ def observed(observation: Observation, names: Sequence[str]) -> dict[str, int]:
     """
     try:
         values = observation.get
-    except Py4JJavaError:
-        # Spark cannot turn an empty metrics row into a Python row; that only
-        # happens when no task reported, i.e. the action saw no rows.
+    except Py4JJavaError as error:
+        # Without any metric Spark has no row to hand over, which fails an assertion there.
+        if error.java_exception.getClass().getName() != "java.lang.AssertionError":
+            raise
         values = {}
     return {n: int(values.get(n) or 0) for n in names}

@@ -1,10 +1,10 @@
-"""Row filters on time ranges, values and missing data."""
+"""Conditions on times and days."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripline.functions import date_bound, parse_timestamp
@@ -51,6 +51,15 @@ def text_time_range(text: Column | str, lo: str, hi: str) -> Column:
     )
 
 
+def on_days(text: Column | str, days: Iterable[str]) -> Column:
+    """Whether ``yyyy-MM-dd HH:mm:ss`` text names a time on one of ``days``; the text comparison reaches the scan."""
+    c = F.col(text) if isinstance(text, str) else text
+    named = F.lit(False)
+    for day in days:
+        named |= c.startswith(_bound_text(day)[:10])
+    return named & parse_timestamp(c, strict=False).isNotNull()
+
+
 def day_range(day: Column | str, lo: str, hi: str) -> Column:
     """Days whose dates lie between the dates of ``lo`` and ``hi``, both included.
 
@@ -59,50 +68,3 @@ def day_range(day: Column | str, lo: str, hi: str) -> Column:
     """
     c = F.col(day) if isinstance(day, str) else day
     return c.between(F.to_date(_bound(lo)), F.to_date(_bound(hi)))
-
-
-def filter_between(df: DataFrame, col: str, lo: str, hi: str, day_col: str | None = None) -> DataFrame:
-    """Rows whose time lies in the closed range; NULL never qualifies.
-
-    When ``day_col`` names the table's day partition column, the matching day
-    predicate is added so the scan reads only the partitions in range; the
-    exact predicate on the time is kept.
-    """
-    predicate = closed_range(col, lo, hi)
-    if day_col is not None:
-        predicate = day_range(day_col, lo, hi) & predicate
-    return df.where(predicate)
-
-
-def filter_open_range(df: DataFrame, col: str, lo: str, hi: str) -> DataFrame:
-    """Rows whose time lies strictly inside the range."""
-    return df.where(open_range(col, lo, hi))
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Rows whose column equals the value exactly (case and blanks count)."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_in(df: DataFrame, expr: Column | str, values: Iterable) -> DataFrame:
-    """Rows whose expression is one of the values."""
-    c = F.col(expr) if isinstance(expr, str) else expr
-    return df.where(c.isin(list(values)))
-
-
-def filter_is_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows whose column is NULL."""
-    return df.where(F.col(col).isNull())
-
-
-def filter_all(df: DataFrame, predicates: Iterable[Column]) -> DataFrame:
-    """Rows for which every predicate is true (a NULL result rejects the row)."""
-    combined = None
-    for p in predicates:
-        combined = p if combined is None else (combined & p)
-    return df if combined is None else df.where(combined)
-
-
-def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    """Replace NULL, and NaN in floating columns, in the named columns only."""
-    return df.fillna(dict(values))

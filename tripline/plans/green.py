@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions import parse_timestamp, to_day, zone_label
 from tripline.operators.aggregates import count_rows
-from tripline.operators.filters import text_time_range
+from tripline.operators.filters import on_days, text_time_range
 from tripline.operators.joins import join_both_zones
 
 PICKUP = "lpep_pickup_datetime"
@@ -39,10 +39,9 @@ DEFAULT_DISTANCE_DAYS = ("2019-01-18", "2019-01-28", "2019-01-15", "2019-01-10")
 def max_distance_by_day(green: DataFrame, days: Sequence[str] = DEFAULT_DISTANCE_DAYS) -> DataFrame:
     """Longest ``trip_distance`` on each listed pickup day that has trips."""
     day = to_day(parse_timestamp(PICKUP, strict=False))
-    wanted = [F.to_date(F.lit(d)) for d in days]
     return (
-        green.select(day.alias("pickup_day"), "trip_distance")
-        .where(F.col("pickup_day").isin(wanted))
+        green.where(on_days(PICKUP, days))
+        .select(day.alias("pickup_day"), "trip_distance")
         .groupBy("pickup_day")
         .agg(F.max("trip_distance").alias("max_trip_distance"))
     )
@@ -61,10 +60,9 @@ GROUP BY 1
 def trips_by_passenger_count(green: DataFrame, days: Sequence[str] = ("2019-01-01",)) -> DataFrame:
     """Trips per pickup day and ``passenger_count`` on the listed days; NULL is its own group."""
     day = to_day(parse_timestamp(PICKUP, strict=False))
-    wanted = [F.to_date(F.lit(d)) for d in days]
     return (
-        green.select(day.alias("pickup_day"), "passenger_count")
-        .where(F.col("pickup_day").isin(wanted))
+        green.where(on_days(PICKUP, days))
+        .select(day.alias("pickup_day"), "passenger_count")
         .groupBy("pickup_day", "passenger_count")
         .agg(F.count(F.lit(1)).alias("trips"))
     )

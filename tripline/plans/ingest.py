@@ -67,11 +67,8 @@ def with_file_month(df: DataFrame) -> DataFrame:
 
 
 def _publish(df: DataFrame, uri: str, file_format: str, compression: str | None,
-             partition_columns: tuple[str, ...] = ("year", "month")) -> PublishReport:
-    observation = Observation()
-    watched = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-    lake_publish(watched, uri, partition_columns, file_format, compression)
-    rows = observed(observation, ["rows"])["rows"]
+             partition_columns: tuple[str, ...] = ("year", "month"), replace_all: bool = False) -> PublishReport:
+    rows = lake_publish(df, uri, partition_columns, file_format, compression, replace_all)
     columns = tuple((n, t) for n, t in df.dtypes if n not in partition_columns)
     report = PublishReport(uri, rows, columns)
     log.info("published %s", report.describe())
@@ -128,13 +125,14 @@ def backfill_year(raw: DataFrame, lake: str, feed: str, year: int, file_format:
     """Ingest every monthly file of a year in one Spark job.
 
     All twelve months are read and published together; each row goes to the
-    month of its file.  Rerunning replaces the months it carries, so a second
-    run, or a rerun after a stop partway, leaves exactly one copy of every month.
+    month of its file.  Rerunning replaces the whole year, so a second run, or a
+    rerun after a stop partway, leaves exactly one copy of every month, and a
+    month that has lost its file is gone.
     """
     descriptor = FEEDS[feed]
     rows = with_file_month(raw.where(F.col("source_file").startswith(f"{feed}_tripdata_{year:04d}-")))
-    rows = rows.select(*descriptor.columns, "year", "month")
-    return _publish(rows, lake_feed_uri(lake, feed), file_format, compression)
+    rows = rows.select(*descriptor.columns, "month")
+    return _publish(rows, f"{lake_feed_uri(lake, feed)}/year={year}", file_format, compression, ("month",), replace_all=True)
 
 
 def archive_frame(raw: DataFrame) -> DataFrame:
@@ -171,6 +169,12 @@ def archive_raw(tables: Iterable[DataFrame], archive: str) -> list[PublishReport
     return reports
 
 
+def archive_year(raw: DataFrame, archive: str, feed: str, year: int) -> PublishReport:
+    """Store one year of a feed like :func:`archive_raw`, replacing all of that year's archive."""
+    rows = archive_frame(raw.where(F.col("source_file").startswith(f"{feed}_tripdata_{year:04d}-"))).drop("feed", "year")
+    return _publish(rows, f"{archive.rstrip('/')}/feed={feed}/year={year}", "csv", "gzip", ("month",), replace_all=True)
+
+
 def archived_row_counts(spark, archive: str, feeds: Mapping[str, Iterable[str]]) -> DataFrame:
     """Data rows per (feed, year, month) read back from the archive's gzip CSV files."""
     frames = []

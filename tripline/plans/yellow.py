@@ -128,10 +128,10 @@ def duration_quantiles_by_borough(
     """
     with_duration = yellow.select(
         "PULocationID", duration_seconds(PICKUP, DROPOFF).alias("duration")
-    ).where(F.col("duration").isNotNull())
+    )
     joined = join_zone(with_duration, zones, "PULocationID", {"Borough": "Borough"})
     return joined.groupBy("Borough").agg(
-        F.count(F.lit(1)).alias("trips"),
+        F.count("duration").alias("trips"),
         F.percentile_approx("duration", [0.5, 0.9], accuracy).alias("q"),
     ).select(
         "Borough",

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tripline.operators.aggregates import observed
 
 
 def parquet_sink_gzip(df: DataFrame, uri: str) -> None:
@@ -53,8 +56,11 @@ def lake_publish(
     partition_columns: Sequence[str] = ("year", "month"),
     file_format: str = "parquet",
     compression: str | None = None,
-) -> None:
-    """Publish rows into a partitioned lake folder, replacing only the partitions present in ``df``.
+    replace_all: bool = False,
+) -> int:
+    """Publish rows into a partitioned lake folder, replacing only the partitions present in ``df``; returns their number.
+
+    With ``replace_all`` everything below ``uri`` is replaced, so a partition that no longer has rows goes.
 
     Rows are first rebalanced on their partition values, so each task writes
     few files; adaptive execution splits a partition that holds far more rows
@@ -62,7 +68,9 @@ def lake_publish(
     and merges small ones.
     """
     cols = list(partition_columns)
-    out = df.hint("rebalance", *cols)
+    observation = Observation()
+    # Counted behind the shuffle, so a stage that Spark runs again counts once.
+    out = df.hint("rebalance", *cols).observe(observation, F.count(F.lit(1)).alias("rows"))
     if file_format == "csv":
         writer = csv_writer(out, compression)
     else:
@@ -71,11 +79,12 @@ def lake_publish(
             writer = writer.option("compression", compression)
     (
         writer.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy(*cols)
         .format(file_format)
         .save(uri)
     )
+    return observed(observation, ["rows"])["rows"]
 
 
 def repartition_write(df: DataFrame, uri: str, n: int = 12) -> None:

@@ -53,15 +53,14 @@ def partition_by_day(df: DataFrame, name: str, ts_col: str, day_col: str,
                      cluster_keys: Sequence[str] = ()) -> None:
     """Create or replace a table partitioned by the calendar day of ``ts_col``, clustered by keys.
 
-    Rows are range-partitioned on (day, keys) and sorted within each task, so
-    every file holds one contiguous, sorted run of a day and Parquet
-    statistics can skip row groups on the keys.  Range partitioning samples
-    the data, so a day holding a large share of rows is split over several
-    tasks instead of landing in one.
+    Rows are rebalanced on the day: adaptive execution splits a day that holds a
+    large share of the rows over several tasks, whatever its keys, and merges small
+    ones.  Each task sorts its rows, so Parquet statistics can skip row groups on
+    the keys.
     """
     with_day = df.withColumn(day_col, F.to_date(F.col(ts_col)))
     order = [day_col, *cluster_keys]
-    laid_out = with_day.repartitionByRange(*order).sortWithinPartitions(*order)
+    laid_out = with_day.hint("rebalance", day_col).sortWithinPartitions(*order)
     laid_out.write.mode("overwrite").partitionBy(day_col).saveAsTable(name)
 
 
@@ -86,19 +85,10 @@ def external_table(spark: SparkSession, name: str, location: str, file_format: s
 
 
 def scan_footprint(df: DataFrame) -> DataFrame:
-    """Data files and bytes a scan of ``df`` reads, from the file listing alone.
+    """Data files and bytes a scan of ``df`` reads.
 
-    Pass the table with its partition predicates applied: the optimizer's
-    partition pruning decides which files the scan lists (``inputFiles``),
-    and their sizes come from a metadata-only read of those files, so no row
-    of the table is read to measure it.
+    Pass the table with its partition predicates applied.  Spark tells each row's
+    file and that file's size without reading a column, and counts the files itself.
     """
-    spark = df.sparkSession
-    files = df.inputFiles()
-    if not files:
-        return spark.createDataFrame([(0, 0)], "files_read bigint, bytes_read bigint")
-    sizes = spark.read.format("binaryFile").load(files).select("path", "length")
-    return sizes.agg(
-        F.count(F.lit(1)).alias("files_read"),
-        F.coalesce(F.sum("length"), F.lit(0)).cast("long").alias("bytes_read"),
-    )
+    files = df.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return files.agg(F.count(F.lit(1)).alias("files_read"), F.coalesce(F.sum("file_size"), F.lit(0)).cast("long").alias("bytes_read"))
