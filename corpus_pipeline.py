@@ -40,12 +40,12 @@ def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     A source's share is its size to the power 0.9.  The largest source is taken
     once and the others up to twice, so no document is lost.
     """
-    sized = docs.withColumn("words", word_count(F.col("text")))
-    sources = sized.groupBy("source").agg(F.sum("words").alias("source_size"))
+    words = word_count(F.col("text"))
+    sources = docs.groupBy("source").agg(F.sum(words).alias("source_size"))
     largest = sources.agg(F.max("source_size")).first()[0] or 0
     size = F.col("source_size")
     target = F.least(2.0 * size, F.pow(size, 0.9) * float(largest) ** 0.1)
-    mixed = mix_sources(sized, F.col("words"), F.col("source"), sources.withColumn("target", target), F.xxhash64("doc_id"))
+    mixed = mix_sources(docs, words, F.col("source"), sources.withColumn("target", target), F.xxhash64("doc_id"))
     times = F.greatest(F.lit(1), F.round(F.col("taken") / F.when(F.col("size") > 0, F.col("size"))).cast("int"))
     return mixed.select("row", F.explode(F.sequence(F.lit(1), times))).select(*[F.col(f"row.{c}") for c in docs.columns])
 

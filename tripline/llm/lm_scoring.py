@@ -336,7 +336,10 @@ def _texts(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def pseudo_likelihood(docs: DataFrame, network: WindowNetwork, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_words`` and ``log_likelihood`` of the whole text in place of the text; null and empty texts give 0 and 0.0."""
+    """``docs`` with ``n_words`` and ``log_likelihood`` of the whole text in place of the text; null and empty texts give 0 and 0.0.
+
+    Columns of ``docs`` that have one of these names are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(network.scorer)
 
     @F.pandas_udf("n_words long, log_likelihood double, open array<string>")
@@ -345,7 +348,7 @@ def pseudo_likelihood(docs: DataFrame, network: WindowNetwork, text_col: str = "
 
         return pd.DataFrame([shared.value.score(x) for x in texts], columns=["n_words", "log_likelihood", "open"])
 
-    rest = F.struct(*(docs[c] for c in docs.columns if c != text_col)).alias("doc")
+    rest = F.struct(*(docs[c] for c in docs.columns if c not in (text_col, "n_words", "log_likelihood"))).alias("doc")
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     found = materialise(docs.select(rest, F.monotonically_increasing_id().alias("row"), score(text).alias("found")), "word-scores")
     gains = (

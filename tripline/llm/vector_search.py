@@ -90,8 +90,9 @@ def nearest_neighbours(
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to
     the smaller id.  A row is never its own neighbour.  Vectors that are null,
-    empty, zero or hold a null or a value that isn't finite take no part.  All
-    vectors must have the same length.
+    empty, zero or hold a null or a value that isn't finite take no part.  Only
+    vectors of the same length are compared.  Repeated rows count once; of
+    different vectors with one id, the one with the smallest hash counts.
 
     Each block of queries meets each shard of vectors once, and no task holds
     more than one of either.  ``candidate_share`` is the part of a shard that the
@@ -103,13 +104,12 @@ def nearest_neighbours(
     shards, blocks = -(-n // shard_rows) or 1, -(-asked // block_rows) or 1
     part = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
     other = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    held = vectors.select("id", "vector", part(shards).alias("shard"), other(blocks).alias("block"))
-    asks = queries.select("id", "vector", other(shards).alias("shard"), part(blocks).alias("block"))
+    held = vectors.select("id", "mark", "vector", "width", part(shards).alias("shard"), other(blocks).alias("block"))
+    asks = queries.select("id", "mark", "vector", "width", other(shards).alias("shard"), part(blocks).alias("block"))
 
     def search(table: pa.Table, ask: pa.Table) -> pa.Table:
         found = []
         if len(table) and len(ask):
-            table = table.sort_by("id")
             ids, x = _matrix(table)
             names, q = _matrix(ask)
             at = np.minimum(np.searchsorted(ids, names), len(ids) - 1)
@@ -120,7 +120,8 @@ def nearest_neighbours(
         columns = [np.concatenate([f[i] for f in found]) if found else [] for i in range(3)]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
 
-    hits = held.groupBy("shard", "block").cogroup(asks.groupBy("shard", "block")).applyInArrow(search, "query_id long, vec_id long, score double")
+    groups = ["width", "shard", "block"]
+    hits = held.groupBy(*groups).cogroup(asks.groupBy(*groups)).applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -128,9 +129,12 @@ def nearest_neighbours(
 def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     x = df[vector_col].cast("array<double>")
     fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
-    return df.where(df[id_col].isNotNull() & F.coalesce(fine, F.lit(False))).select(df[id_col].cast("long").alias("id"), x.alias("vector"))
+    return df.where(df[id_col].isNotNull() & F.coalesce(fine, F.lit(False))).select(df[id_col].cast("long").alias("id"), F.xxhash64(x).alias("mark"), x.alias("vector"), F.size(x).alias("width"))
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in rising order, each once, and their vectors."""
+    table = table.sort_by([("id", "ascending"), ("mark", "ascending")])
+    table = table.take(pa.array(np.unique(table["id"].to_numpy(), return_index=True)[1])).combine_chunks()
     values = pa.concat_arrays([c.flatten() for c in table["vector"].chunks]).to_numpy()
     return table["id"].to_numpy(), values.reshape(len(table), -1)
