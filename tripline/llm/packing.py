@@ -8,13 +8,13 @@ more, in chunks of bounded size that mix leftovers of many partitions.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -108,8 +108,8 @@ def _pack(batches: Iterator[pa.RecordBatch], encode, end_id: int, window: int, o
         sequence += 1
 
     for batch in batches:
-        for low in range(0, batch.num_rows, 256):
-            part = batch.slice(low, 256)
+        for low in range(0, batch.num_rows, 2048):
+            part = batch.slice(low, 2048)
             for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
                 ids = np.append(np.asarray(ids, "<u4"), np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), window):
@@ -151,74 +151,93 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], COLUMNS)
 
 
-_SEPARATORS = re.compile("[\x1c-\x1f\x85]")
-
-
 class WordCachedTokenizer:
     """Encodes texts word by word and remembers the ids of each word.
 
-    Right for tokenizers that drop white space, so that no token reaches across
-    it, and that mark the last token of a word with ``word_end``.  Most words of a
-    corpus are repeats, and a lookup costs far less than merging their pairs.
+    Right for byte-level tokenizers that lower-case a text and drop its white
+    space, so that no token reaches across it, and that mark the last token of a
+    word with ``word_end``.  Most words of a corpus are repeats, and a lookup costs
+    far less than merging their pairs.  When ``remembered`` words are known, they
+    become the older half of the memory: the ones that come again move back, and
+    the rest is dropped at the next change.
     """
 
-    def __init__(self, path: str, word_end: str = "</w>", remembered: int = 500_000):
+    def __init__(self, path: str, word_end: str = "</w>", remembered: int = 250_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.model = self.tokenizer.model
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.older: dict[str, bytes] = {}
+        self.stops = {stop: self._encode(stop).tobytes() for stop in ".,"}
+        self.bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.ends = np.zeros(len(self.bytes), bool)
         for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
             self.ends[number] = token.endswith(word_end)
             if self.ends[number] and token.removesuffix(word_end).isalpha() and token.isascii():
                 self.mark = token.removesuffix(word_end)
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        # These separate words for Python alone; such a text is taken as one word.
-        texts = [[text] if _SEPARATORS.search(text) else text.split() for text in texts]
+        # Only ASCII letters and white space are touched here; any other white space stays within a word.
+        lines = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+        words = lines.flatten().dictionary_encode()
+        ids = self._lookup(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        by_word = pa.LargeListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<u4")))
+        found = by_word.take(words.indices)
+        cuts = found.offsets.to_numpy()[lines.offsets.to_numpy()] if len(found) else [0] * (len(texts) + 1)
+        every = found.values.to_numpy()
+        return [every[low:high] for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+
+    def _lookup(self, words: list[str]) -> list[bytes]:
         if len(self.known) > self.remembered:
-            self.known.clear()
-        out = []
-        for words in texts:
-            try:
-                ids = b"".join(map(self.known.get, words))
-            except TypeError:  # some word is new
-                self._learn({w for words in texts for w in words if w not in self.known})
-                ids = b"".join(map(self.known.get, words))
-            out.append(np.frombuffer(ids, "<u4"))
-        return out
+            self.known, self.older = {}, self.known
+        new = [w for w in words if w not in self.known]
+        if new:
+            self.known.update((w, self.older[w]) for w in new if w in self.older)
+            self._learn([w for w in new if w not in self.older])
+        return [self.known[w] for w in words]
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: set[str]) -> None:
-        known, stops = self.known, {stop: self._encode(stop).tobytes() for stop in ".,"}
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        known, stops, letters, others = self.known, [], [], []
+        for word in words:
+            bare = word[:-1] if word[-1:] in self.stops else word
+            if not bare.lower().isalpha():
+                others.append(word)
+                continue
+            if bare is not word:
+                stops.append(word)
+            if bare in known:
+                continue
+            if bare.isascii():
+                # Small ASCII letters reach the model as they are.
+                known[bare] = b"".join([self.bytes[t.id] for t in self.model.tokenize(bare)])
+            else:
+                letters.append(bare)
+        ids = self._encode(" ".join(letters))
+        if not self._keep(letters, ids, np.flatnonzero(self.ends[ids]) + 1):
+            others += letters
+        # The others may be several tokens in a row, so a known word goes between them.
+        mark, ids = self._encode(self.mark), self._encode("".join(f"{w} {self.mark} " for w in others))
+        if len(mark) > 1 or not self._keep(others, ids, np.flatnonzero(ids == mark[0]) + 1, 1):
+            known.update((word, self._encode(word).tobytes()) for word in others)
         # Between a letter and a stop there is always a token boundary.
-        stopped = [w for w in words if w[-1:] in stops and w[:-1].lower().isalpha()]
-        bare = [w for w in words.union(w[:-1] for w in stopped) if w not in known]
-        plain = [w for w in bare if w.lower().isalpha()]
-        ids = self._encode(" ".join(plain))
-        self._keep(plain, ids, np.flatnonzero(self.ends[ids]) + 1)
-        for word in stopped:
-            if word[:-1] in known:
-                known[word] = known[word[:-1]] + stops[word[-1]]
-        # The others may be several tokens in a row; a known word goes between them.
-        mixed = [w for w in words if w not in known]
-        mark = self._encode(self.mark)
-        ids = self._encode("".join(f"{w} {self.mark} " for w in mixed))
-        if len(mark) == 1:
-            self._keep(mixed, ids, np.flatnonzero(ids == mark[0]) + 1, 1)
-        for word in mixed:
-            if word not in known:
-                known[word] = self._encode(word).tobytes()
-
-    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, mark: int = 0) -> None:
-        if len(ends) == len(words):
-            low = 0
-            for word, high in zip(words, ends.tolist(), strict=True):
-                self.known[word], low = ids[low : high - mark].tobytes(), high
+        known.update((word, known[word[:-1]] + self.stops[word[-1]]) for word in stops)
+
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, mark: int = 0) -> bool:
+        """Cut the ids of all words in a row at ``ends``, ``mark`` ids short; false if there aren't as many ends as words."""
+        if len(ends) != len(words):
+            return False
+        data, low = ids.tobytes(), 0
+        for word, high in zip(words, (4 * ends).tolist(), strict=True):
+            self.known[word], low = data[low : high - 4 * mark], high
+        return True
 
 
 @cache
