@@ -155,3 +155,16 @@ def test_windows_of_texts_longer_than_a_slice(monkeypatch):
 def test_empty_tables(no_docs, spark):
     assert dedup_by_content(no_docs).count() == link_near_copies(no_docs).count() == remove_repeats(no_docs).count() == 0
     assert keep_one_of_each_text(spark.createDataFrame([], SCHEMA)).columns == no_docs.columns
+
+
+def test_the_suffix_array_decides_what_repeats(monkeypatch):
+    """Different pieces with a passage in common; the order of their suffixes shows its windows."""
+    rng = random.Random(9)
+    passage, own = made_up_text(rng, 60).encode()[:150], ["".join(rng.choices(x, k=80)).encode() for x in ("klm", "nop", "qrs")]
+    pieces = [x + passage + x[::-1] for x in own]
+    sizes = []
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda text: sizes.append(len(text)) or suffix_array(text))
+    table = pa.table({"doc_id": [5, 2, 9], "start": [0, 7, 0], "windows": [len(p) - 99 for p in pieces], "piece": pieces})
+    found = [r for batch in suffix_dedup._shard(table, 100) for r in batch.to_pylist()]
+    assert sizes == [3 * len(passage)]
+    assert sorted(map(str, found)) == sorted(str({"doc_id": d, "low": 80, "high": 230}) for d in (5, 9))

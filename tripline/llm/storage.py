@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tripline.session import run_folder
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
+def materialise(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet in a new folder that all executors share, and read it back.
 
     This cuts the lineage: a lost executor costs a read of the files, not the
@@ -15,5 +15,5 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     the table, which it can't do right behind an aggregate.
     """
     folder = run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -68,20 +68,22 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     place = np.arange(len(seeds)) - np.repeat(np.cumsum(held) - held, held) + np.repeat(ends - held, held)
     order[place] = seeds[by_letter]
 
-    order, letters, small = order.tolist(), text.tolist(), smaller.tolist()
+    # For each suffix the bucket of the one before it, if that is larger or smaller than its neighbour; -1 for all others.
+    larger, less = np.full((2, n + 1), -1)
+    larger[1:n] = np.where(smaller[:-1], -1, text[:-1])
+    less[1:n] = np.where(smaller[:-1], text[:-1], -1)
+    order, larger, less = order.tolist(), larger.tolist(), less.tolist()
     free = (ends - counts).tolist()
-    for i in range(n):  # larger suffixes, from the front
-        j = order[i] - 1
-        if j >= 0 and not small[j]:
-            c = letters[j]
-            order[free[c]] = j
+    for j in order:  # from the front; the loop comes to what it puts in
+        c = larger[j]
+        if c >= 0:
+            order[free[c]] = j - 1
             free[c] += 1
     free = (ends - 1).tolist()
-    for i in range(n - 1, -1, -1):  # smaller suffixes, from the back
-        j = order[i] - 1
-        if j >= 0 and small[j]:
-            c = letters[j]
-            order[free[c]] = j
+    for j in reversed(order):
+        c = less[j]
+        if c >= 0:
+            order[free[c]] = j - 1
             free[c] -= 1
     return np.array(order, np.int64)
 

@@ -3,8 +3,8 @@
 Every window of ``length`` bytes chooses one of its short grams, the one with
 the smallest hash.  Equal windows choose the same gram, so a shard that holds
 all windows of a gram finds all their repeats.  Grams that occur once are
-dropped before any text moves.  Within a shard, hashes rule out windows that
-occur once.  The suffixes of what is left are sorted and neighbours compared; of
+dropped before any text moves.  Within a shard, identical pieces of text count as
+one, and hashes rule out windows that occur once.  The suffixes of what is left are sorted and neighbours compared; of
 equal windows the earliest stays.
 """
 
@@ -24,7 +24,7 @@ from tripline.llm.suffix_array import common_prefixes, suffix_array
 GRAM = 40
 #: Windows are taken in slices of this many, which keep the arrays over them within a processor's cache.
 SLICE = 1 << 18
-#: Pieces that one gram may bring to a shard; windows of more frequent grams are dealt out one by one.
+#: Different pieces of one gram that a task may hold; windows of a gram with more are dealt out one by one.
 SHARD_PIECES = 10_000
 #: Text that a task takes at once; grams are kept whole.
 SHARD_BYTES = 1 << 21
@@ -133,9 +133,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     copies = materialise(prints.join(copied, "sha").where("doc_id != first").select("doc_id"), "later-copies")
 
     shared = _shared_grams(rows, length).join(copies, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
-    pieces = materialise(_pieces(rows.join(shared, "doc_id"), length), "repeated-pieces")
-    crowded = materialise(pieces.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_PIECES).select("gram"), "frequent-grams")
-    ranges = _in_shards(pieces.join(crowded, "gram", "left_anti"), length).unionByName(_one_by_one(pieces.join(crowded, "gram"), length))
+    pieces = materialise(_pieces(rows.join(shared, "doc_id"), length), "repeated-pieces", compression="zstd")
+    found = materialise(_in_sorted_shards(pieces, length), "repeats", compression="zstd")
+    left = found.where("piece IS NOT NULL").drop("low", "high")
+    crowded = materialise(left.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > SHARD_PIECES).select("gram"), "frequent-grams")
+    ranges = found.where("piece IS NULL").select("doc_id", "low", "high")
+    ranges = ranges.unionByName(_in_shards(left.join(crowded, "gram", "left_anti"), length)).unionByName(_one_by_one(left.join(crowded, "gram"), length))
     ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     ranges = ranges.unionByName(copies.select("doc_id", F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(2**62).alias("high"))).alias("ranges")))
 
@@ -209,8 +212,54 @@ def _pieces(rows: DataFrame, length: int) -> DataFrame:
     return rows.select("doc_id", "text", "grams").mapInArrow(read, "gram long, doc_id long, start long, windows long, piece binary")
 
 
+def _in_sorted_shards(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeats among the pieces of each gram, from suffix arrays over many grams at a time.
+
+    A range sort deals out the pieces, so a frequent gram is spread over several
+    tasks.  Each settles the grams that it holds whole and gives their repeats
+    (``doc_id``, ``low``, ``high``).  Of the grams at either end it passes on one of each
+    piece (``gram``, ``doc_id``, ``start``, ``windows``, ``piece``).
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = sorted_blocks(batches, "gram", SHARD_BYTES)
+        block, low = next(blocks, None), None
+        while block is not None:
+            after, grams = next(blocks, None), block["gram"].to_numpy()
+            low = int(np.searchsorted(grams, grams[0], "right")) if low is None else 0
+            high = len(grams) if after is not None else max(int(np.searchsorted(grams, grams[-1])), low)
+            for ranges in _shard(block.slice(low, high - low), length):
+                yield _padded(ranges)
+            for end in (block.slice(0, low), block.slice(high)):
+                ranges, left = _one_of_each(end, length)
+                yield from map(_padded, [*ranges, *left.to_batches()])
+            block = after
+
+    sorted_pieces = pieces.repartitionByRange("gram", "doc_id", "start").sortWithinPartitions("gram")
+    return sorted_pieces.mapInArrow(search, ", ".join(f"{f.name} {'binary' if f.name == 'piece' else 'long'}" for f in _FOUND))
+
+
+_FOUND = pa.schema([(c, pa.binary() if c == "piece" else pa.int64()) for c in ("gram", "doc_id", "start", "windows", "piece", "low", "high")])
+
+
+def _padded(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch`` with nulls for the columns of ``_FOUND`` that it lacks."""
+    has = set(batch.schema.names)
+    return pa.RecordBatch.from_arrays([batch.column(f.name).cast(f.type) if f.name in has else pa.nulls(len(batch), f.type) for f in _FOUND], schema=_FOUND)
+
+
+def _one_of_each(table: pa.Table, length: int) -> tuple[list[pa.RecordBatch], pa.Table]:
+    """The first of identical pieces, in order of occurrence, and the ranges of the others: they are repeats as a whole."""
+    table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    first: dict[bytes, int] = {}
+    new = np.array([first.setdefault(text, k) == k for k, text in enumerate(table["piece"].to_pylist())], bool)
+    later = table.filter(pa.array(~new))
+    ranges = [_ranges(*(later[c].to_numpy() for c in ("doc_id", "start", "windows")), length)] if len(later) else []
+    return ranges, table.filter(pa.array(new))
+
+
 def _in_shards(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeats among the pieces of each gram, from suffix arrays over many grams at a time."""
+    """Repeats among the pieces of grams that the sorted shards held in part."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in sorted_blocks(batches, "gram", SHARD_BYTES):
@@ -224,30 +273,18 @@ def _ranges(doc: np.ndarray, start: np.ndarray, windows: np.ndarray, length: int
 
 
 def _shard(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
-    table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])  # text order is then the order of occurrence
+    ranges, table = _one_of_each(table, length)
+    yield from ranges
     doc, start, windows = (table[c].to_numpy() for c in ("doc_id", "start", "windows"))
-    texts = table["piece"].to_pylist()
-
-    # All but the first of identical pieces are repeats as a whole.
-    new = _firsts(texts)
-    if not new.all():
-        yield _ranges(doc[~new], start[~new], windows[~new], length)
-    doc, start, windows = doc[new], start[new], windows[new]
-    data = b"".join(text for text, is_new in zip(texts, new.tolist(), strict=True) if is_new)
+    data = b"".join(table["piece"].to_pylist())
+    if not data:
+        return
+    # Windows whose hash occurs once are no repeats; the suffix array decides about all others.
     base = np.cumsum(windows + length - 1) - (windows + length - 1)
-    hashes = _hashes(np.frombuffer(data, np.uint8), length)
-    # Cut the pieces down to the windows that occur again, which makes more of them identical, as long as this pays.
-    size = 0
-    while size == 0 or windows.sum() < 0.9 * size:
-        size = windows.sum()
-        base, windows, (piece, offset) = _again(hashes, base, windows)
-        if not len(base):
-            return
-        doc, start = doc[piece], start[piece] + offset
-        new = _firsts([data[b : b + w + length - 1] for b, w in zip(base.tolist(), windows.tolist(), strict=True)])
-        if not new.all():
-            yield _ranges(doc[~new], start[~new], windows[~new], length)
-        doc, start, windows, base = doc[new], start[new], windows[new], base[new]
+    base, windows, (piece, offset) = _again(_hashes(np.frombuffer(data, np.uint8), length), base, windows)
+    if not len(base):
+        return
+    doc, start = doc[piece], start[piece] + offset
     text = np.frombuffer(b"".join(data[b : b + w + length - 1] for b, w in zip(base.tolist(), windows.tolist(), strict=True)), np.uint8)
     order = suffix_array(text)
     # Only suffixes that begin a window count; between two of them the shortest common prefix holds.
@@ -267,12 +304,6 @@ def _shard(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
         yield _ranges(doc[piece[low]], start[piece[low]] + offset[low], np.diff(np.append(runs, len(repeated))), length)
 
 
-def _firsts(texts: list[bytes]) -> np.ndarray:
-    """Whether each text is the first of its kind."""
-    first: dict[bytes, int] = {}
-    return np.array([first.setdefault(text, k) == k for k, text in enumerate(texts)], bool)
-
-
 def _again(hashes: np.ndarray, base: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
     """Runs of windows whose hash occurs more than once: place in the text, number of windows, and (piece, offset in it)."""
     piece = np.repeat(np.arange(len(base)), windows)
