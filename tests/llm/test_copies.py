@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import SCHEMA, made_up_rows, made_up_text
-from tripline.llm import suffix_dedup
+from tripline.llm import jaccard_join, suffix_dedup
 from tripline.llm.exact_dedup import dedup_by_content, keep_one_of_each_text
 from tripline.llm.groups import connected_components
 from tripline.llm.jaccard_join import _links, link_near_copies
@@ -77,17 +77,36 @@ def test_near_copies(docs, rows, n, percent):
     assert {tuple(r) for r in link_near_copies(docs, n, percent).collect()} == expected
 
 
-def test_large_groups_of_near_copies(spark):
-    """More variants of one text than a block holds, all different."""
+def variants(count):
+    """Different texts that each replace one word of the same text."""
     rng = random.Random(3)
     words = made_up_text(rng, 150).split()
     texts = []
-    for _ in range(600):
+    for _ in range(count):
         own = list(words)
         own[rng.randrange(len(own))] = made_up_text(rng, 1, "klmnopq")
         texts.append(" ".join(own))
-    docs = spark.createDataFrame([(i + 7, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    assert {r["component_id"] for r in link_near_copies(docs, 4, 85).collect()} == {7}
+    return texts
+
+
+def test_large_groups_of_near_copies(spark, monkeypatch):
+    """More variants of one text than a block holds; twice as many send about twice as many sets."""
+    sent, verified = [], jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "BLOCK", 32)
+    monkeypatch.setattr(jaccard_join, "_verified", lambda members, tasks, percent: sent.append(tasks.count()) or verified(members, tasks, percent))
+    total = []
+    for count in (300, 600):
+        docs = spark.createDataFrame([(i + 7, t) for i, t in enumerate(variants(count))], "doc_id long, text string")
+        assert {r["component_id"] for r in link_near_copies(docs, 4, 85).collect()} == {7}
+        total.append(sum(sent))
+        sent.clear()
+    assert total[1] < 2.5 * total[0]
+
+
+@pytest.mark.parametrize("block", [2, 5])
+def test_near_copies_in_lists_longer_than_a_block(docs, rows, block, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    test_near_copies(docs, rows, 4, 85)
 
 
 def test_components_of_a_long_chain(spark):
@@ -99,9 +118,11 @@ def test_components_of_a_long_chain(spark):
 
 def test_links_at_the_exact_threshold():
     sets = [list(range(100)), list(range(80)), list(range(79))]
-    group = pa.table({"node": [1, 2, 3], "elements": pa.array(sets, pa.list_(pa.int64()))})
+    group = pa.table({"node": [1, 2, 3], "label": [1, 2, 3], "elements": pa.array(sets, pa.list_(pa.int64()))})
     assert [x.tolist() for x in _links(group, 80)] == [[1, 2], [2, 3]]
     assert [x.tolist() for x in _links(group.take([0, 2]), 80)] == [[], []]
+    connected = group.set_column(1, "label", pa.array([1, 1, 3]))
+    assert [sorted(x.tolist()) for x in _links(connected, 80)] == [[3], [2]]
 
 
 @pytest.mark.parametrize("letters", [1, 2, 5])

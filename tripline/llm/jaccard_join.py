@@ -9,6 +9,7 @@ by size, expanded to their members, and verified on their whole sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tripline.llm.groups import connected_components, sorted_groups
 from tripline.llm.storage import materialise
 
-#: Members of a candidate list that are verified together; longer lists are split into pairs of such blocks.
+#: Members of a candidate list that are verified together; longer lists are dealt into such blocks.
 BLOCK = 256
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -162,16 +163,18 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
     )
     prefixes = materialise(prefixes, "prefixes")
     groups = prefixes.groupBy("group").agg(F.count("*").alias("members"), F.first("prefix").alias("prefix"), F.first("n").alias("n"))
-    entries = materialise(groups.select("group", "members", "n", F.explode("prefix").alias("element")), "group-prefixes")
+    # Sizes that allow a link lie in one class or in two neighbouring ones, which meet under the upper.
+    width = math.log(100 / percent) * 1.001 + 0.001
+    size_class = F.floor(F.log("n") / width)
+    entries = groups.withColumn("class", F.explode(F.array(size_class, size_class + 1))).select("group", "members", "class", F.explode("prefix").alias("element"))
+    entries = materialise(entries.select("group", "members", F.xxhash64("element", "class").alias("list")), "group-prefixes")
     # Many elements bring the same groups together; one of them is enough.
     lists = (
-        entries.groupBy("element").agg(
-            F.sum("members").alias("size"), F.sum(F.xxhash64("group").cast("decimal(38,0)")).alias("held"), F.min("n").alias("least"), F.max("n").alias("most")
-        )
-        .where("size > 1").groupBy("size", "held").agg(F.min("element").alias("element"))
+        entries.groupBy("list").agg(F.sum("members").alias("size"), F.sum(F.xxhash64("group").cast("decimal(38,0)")).alias("held"))
+        .where("size > 1").groupBy("size", "held").agg(F.min("list").alias("list"))
     )
-    lists = materialise(lists.select("element", "size"), "candidate-lists")
-    return entries.join(lists, "element").select(F.col("element").alias("list"), "group", "size").join(prefixes.select("group", "node"), "group").drop("group")
+    lists = materialise(lists.select("list", "size"), "candidate-lists")
+    return entries.join(lists, "list").select("list", "group", "size").join(prefixes.select("group", "node"), "group").drop("group")
 
 
 def _links_between(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
@@ -180,22 +183,54 @@ def _links_between(members: DataFrame, candidates: DataFrame, percent: int) -> D
     The first takes the longest list of each document.  Most groups are then
     connected, and the second needs only those lists that still hold several.
     """
-    longest = candidates.groupBy("node").agg(F.max(F.struct("size", "list"))["list"].alias("list")).select("list").distinct()
+    longest = candidates.groupBy("node").agg(F.max(F.struct("size", "list")).alias("longest")).select("longest.*").distinct()
     longest = materialise(longest, "longest-lists")
-    links = materialise(_verified(members, candidates.join(longest, "list"), percent), "first-links")
+    links = materialise(_verified(members, _within_blocks(candidates.join(longest.select("list"), "list")), percent), "first-links")
     labels = materialise(connected_components(links), "first-components")
-    rest = candidates.join(longest, "list", "left_anti").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    # Lists that fit in one block have been compared in full.
+    rest = candidates.join(longest.where(F.col("size") <= BLOCK).select("list"), "list", "left_anti")
+    rest = rest.join(labels, "node", "left").select("list", "node", F.coalesce("component", "node").alias("label"))
     several = rest.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("list")
-    return links.unionByName(_verified(members, candidates.join(materialise(several, "open-lists"), "list"), percent))
+    rest = materialise(rest.join(materialise(several, "open-lists"), "list"), "open-candidates")
+    return links.unionByName(_verified(members, _across_labels(rest), percent))
 
 
-def _verified(members: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """Links between candidates, as many as it takes to connect those of each block that belong together."""
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = candidates.withColumn("blocks", blocks).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    task = F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other"))
-    rows = pairs.select(task.alias("task"), "node").join(members, "node").repartition("task").sortWithinPartitions("task", "node")
+def _within_blocks(candidates: DataFrame) -> DataFrame:
+    """Deal each list into blocks: ``task``, ``node`` and ``label``.
+
+    Long lists are dealt twice, each time differently.  The blocks of the second
+    time mix those of the first, so a large group of near copies comes out
+    connected although each member is sent only twice.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK)
+    deals = F.explode(F.when(blocks > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    dealt = candidates.select("list", "node", blocks.alias("blocks"), deals.alias("deal"))
+    task = F.xxhash64("list", "deal", F.pmod(F.xxhash64("node", "deal"), "blocks"))
+    return dealt.select(task.alias("task"), "node", F.col("node").alias("label"))
+
+
+def _across_labels(candidates: DataFrame) -> DataFrame:
+    """Bring together all members of a list whose labels differ: ``task``, ``node`` and ``label``.
+
+    A label with many members has blocks of its own, which never meet each other.
+    """
+    labels = candidates.groupBy("list", "label").agg(F.count("*").alias("members"))
+    large = F.col("members") > BLOCK
+    rest = labels.where(~large).groupBy("list").agg(F.sum("members").alias("others"))
+    labels = labels.join(rest, "list", "left").select("list", "label", large.alias("large"), F.ceil(F.when(large, F.col("members")).otherwise(F.col("others")) / BLOCK).alias("parts"))
+    block = F.when(F.col("large"), F.xxhash64("label", F.pmod(F.xxhash64("node"), "parts"))).otherwise(F.pmod(F.xxhash64("label"), "parts"))
+    dealt = materialise(candidates.join(labels, ["list", "label"]).select("list", "node", "label", block.alias("block")), "dealt-candidates")
+
+    blocks = dealt.groupBy("list", "block").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    other = blocks.select("list", F.col("block").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    pairs = blocks.join(other, "list").where("block <= other AND least(low, other_low) != greatest(high, other_high)")
+    pairs = pairs.select("list", F.xxhash64("list", "block", "other").alias("task"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return dealt.join(pairs, ["list", "block"]).select("task", "node", "label")
+
+
+def _verified(members: DataFrame, tasks: DataFrame, percent: int) -> DataFrame:
+    """Links between the nodes of each task, as many as it takes to connect the labels that belong together."""
+    rows = tasks.join(members, "node").repartition("task").sortWithinPartitions("task", "node")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "task"):
@@ -203,16 +238,20 @@ def _verified(members: DataFrame, candidates: DataFrame, percent: int) -> DataFr
             if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return rows.select("task", "node", "elements").mapInArrow(verify, "a long, b long")
+    return rows.select("task", "node", "label", "elements").mapInArrow(verify, "a long, b long")
 
 
 def _links(group: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    _, label, members = np.unique(group["label"].to_numpy(), return_inverse=True, return_counts=True)
+    if members.max() > 1:
+        # With the largest label last, its members needn't be compared with each other.
+        order = np.lexsort((label, members[label]))
+        group, label = group.take(order), label[order]
     node, sets = group["node"].to_numpy(), group["elements"].combine_chunks()
     sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
     size = np.diff(sets.offsets.to_numpy())
     starts = np.concatenate([[0], np.cumsum(size)[:-1]])
     _, element = np.unique(sets.flatten().to_numpy(), return_inverse=True)
-    label = np.arange(len(node))
     a, b = [], []
     marked = np.zeros(element.max(initial=0) + 1, bool)
     for i in range(len(node) - 1):
