@@ -13,7 +13,7 @@ from tests.conftest import data_root, normalise
 from tripline.feeds import FHV_COLUMNS
 from tripline.session import configure
 from tripline.sinks.files import csv_writer
-from tripline.streaming import jobs
+from tripline.streaming import counts, jobs
 
 
 def land(df, landing, file_format):
@@ -46,6 +46,27 @@ def test_pickup_day_counts_survive_restart(spark, scratch_dir, sf):
     assert normalise(got.collect()) == normalise(batch.collect()) == normalise(again.collect())
 
 
+def test_counts_are_read_from_the_newest_snapshot(spark, scratch_dir, monkeypatch):
+    """Made-up changes of ten batches; a snapshot follows every fourth."""
+    monkeypatch.setattr(counts, "SNAPSHOT_EVERY", 4)
+    sink = f"{scratch_dir}/sink"
+    write = counts.write_changes(sink)
+    expected = {}
+    for batch in range(10):
+        changed = {"every": batch + 1, None: 100 + batch, f"only {batch}": 7}
+        write(spark.createDataFrame(list(changed.items()), "base string, trips long"), batch)
+        expected |= changed
+        if batch == 7:  # a batch that is tried again changes nothing
+            write(spark.createDataFrame(list(changed.items()), "base string, trips long"), batch)
+    found = counts.current_counts(spark, sink, ["base"])
+    assert {r["base"]: r["trips"] for r in found.collect()} == expected
+    assert found.count() == len(expected)
+    # Only the newest snapshot and the batches after it are read.
+    for batch in (0, 5):
+        write(spark.createDataFrame([("never read", -1)], "base string, trips long"), batch)
+    assert {r["base"]: r["trips"] for r in counts.current_counts(spark, sink, ["base"]).collect()} == expected
+
+
 def test_base_month_counts_any_grouping(spark, scratch_dir, sf):
     configure(spark)
     fhv = spark.read.parquet(f"{sf}/fhv_trips.parquet")
