@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,3 +175,28 @@ def test_cached_words_encode_as_whole_texts(rows):
     tokenizer = WordCachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = [r[1] or "" for r in rows] + ["it's he'll, a.b x.. 5.5 ½. é.", "<|endoftext|> a<|endoftext|>,", "İI. ́a b́, \x1c x\x85y　z", "你好。 abc日本, ٣,"]
     assert [x.tolist() for x in tokenizer(texts)] == [tokenizer._encode(t).tolist() for t in texts]
+
+
+def test_remembered_words_take_little_memory():
+    import os
+
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("needs the folder of tokenizer files")
+    tokenizer = WordCachedTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), remembered=50_000)
+    # Made-up words, nearly all different.
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=9)) for _ in range(100)) for _ in range(400)]
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        for low in range(0, len(texts), 50):
+            tokenizer(texts[low : low + 50])
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 100 * 40_000
+    # Ids stay right when words are forgotten and come again.
+    tokenizer.remembered = 1000
+    for part in (texts[:20], texts[10:30], texts[:20]):
+        assert [x.tolist() for x in tokenizer(part)] == [tokenizer._encode(t).tolist() for t in part]
+    assert len(tokenizer.words) <= 2000

@@ -108,8 +108,8 @@ def _pack(batches: Iterator[pa.RecordBatch], encode, end_id: int, window: int, o
         sequence += 1
 
     for batch in batches:
-        for low in range(0, batch.num_rows, 2048):
-            part = batch.slice(low, 2048)
+        for low in range(0, batch.num_rows, 512):
+            part = batch.slice(low, 512)
             for doc, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
                 ids = np.append(np.asarray(ids, "<u4"), np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), window):
@@ -157,20 +157,21 @@ class WordCachedTokenizer:
     Right for byte-level tokenizers that lower-case a text and drop its white
     space, so that no token reaches across it, and that mark the last token of a
     word with ``word_end``.  Most words of a corpus are repeats, and a lookup costs
-    far less than merging their pairs.  When ``remembered`` words are known, they
-    become the older half of the memory: the ones that come again move back, and
-    the rest is dropped at the next change.
+    far less than merging their pairs.  Words and ids are kept in two Arrow arrays,
+    which take a small part of the memory of as many Python objects.  When there are
+    over ``remembered`` words, those that came again stay and the rest is dropped.
     """
 
-    def __init__(self, path: str, word_end: str = "</w>", remembered: int = 250_000):
+    def __init__(self, path: str, word_end: str = "</w>", remembered: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.words = pa.array([], pa.large_string())
+        self.ids = _id_lists([])
+        self.again = np.zeros(0, bool)
         self.stops = {stop: self._encode(stop).tobytes() for stop in ".,"}
         self.bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.ends = np.zeros(len(self.bytes), bool)
@@ -183,29 +184,36 @@ class WordCachedTokenizer:
         # Only ASCII letters and white space are touched here; any other white space stays within a word.
         lines = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
         words = lines.flatten().dictionary_encode()
-        ids = self._lookup(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        by_word = pa.LargeListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), "<u4")))
-        found = by_word.take(words.indices)
+        found = self._lookup(words.dictionary).take(words.indices)
         cuts = found.offsets.to_numpy()[lines.offsets.to_numpy()] if len(found) else [0] * (len(texts) + 1)
         every = found.values.to_numpy()
         return [every[low:high] for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
 
-    def _lookup(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > self.remembered:
-            self.known, self.older = {}, self.known
-        new = [w for w in words if w not in self.known]
-        if new:
-            self.known.update((w, self.older[w]) for w in new if w in self.older)
-            self._learn([w for w in new if w not in self.older])
-        return [self.known[w] for w in words]
+    def _lookup(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words."""
+        at = pc.index_in(words, self.words)
+        is_new = at.is_null().to_numpy(zero_copy_only=False)
+        at = at.fill_null(0).to_numpy().astype(np.int64)
+        self.again[at[~is_new]] = True
+        if is_new.any():
+            new = words.filter(pa.array(is_new))
+            at[is_new] = len(self.words) + np.arange(len(new))
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = pa.concat_arrays([self.ids, _id_lists(self._learn(new.to_pylist()))])
+            self.again = np.append(self.again, np.zeros(len(new), bool))
+        found = self.ids.take(pa.array(at))
+        if len(self.words) > self.remembered:
+            stays = pa.array(self.again)
+            self.words, self.ids = self.words.filter(stays), self.ids.filter(stays)
+            self.again = np.zeros(len(self.words), bool)
+        return found
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _learn(self, words: list[str]) -> None:
-        known, stops, letters, others = self.known, [], [], []
+    def _learn(self, words: list[str]) -> list[bytes]:
+        known: dict[str, bytes] = {}
+        stops, letters, others = [], [], []
         for word in words:
             bare = word[:-1] if word[-1:] in self.stops else word
             if not bare.lower().isalpha():
@@ -221,23 +229,30 @@ class WordCachedTokenizer:
             else:
                 letters.append(bare)
         ids = self._encode(" ".join(letters))
-        if not self._keep(letters, ids, np.flatnonzero(self.ends[ids]) + 1):
+        if not _keep(known, letters, ids, np.flatnonzero(self.ends[ids]) + 1):
             others += letters
         # The others may be several tokens in a row, so a known word goes between them.
         mark, ids = self._encode(self.mark), self._encode("".join(f"{w} {self.mark} " for w in others))
-        if len(mark) > 1 or not self._keep(others, ids, np.flatnonzero(ids == mark[0]) + 1, 1):
+        if len(mark) > 1 or not _keep(known, others, ids, np.flatnonzero(ids == mark[0]) + 1, 1):
             known.update((word, self._encode(word).tobytes()) for word in others)
         # Between a letter and a stop there is always a token boundary.
         known.update((word, known[word[:-1]] + self.stops[word[-1]]) for word in stops)
+        return [known[word] for word in words]
 
-    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, mark: int = 0) -> bool:
-        """Cut the ids of all words in a row at ``ends``, ``mark`` ids short; false if there aren't as many ends as words."""
-        if len(ends) != len(words):
-            return False
-        data, low = ids.tobytes(), 0
-        for word, high in zip(words, (4 * ends).tolist(), strict=True):
-            self.known[word], low = data[low : high - 4 * mark], high
-        return True
+
+def _keep(known: dict[str, bytes], words: list[str], ids: np.ndarray, ends: np.ndarray, mark: int = 0) -> bool:
+    """Cut the ids of all words in a row at ``ends``, ``mark`` ids short; false if there aren't as many ends as words."""
+    if len(ends) != len(words):
+        return False
+    data, low = ids.tobytes(), 0
+    for word, high in zip(words, (4 * ends).tolist(), strict=True):
+        known[word], low = data[low : high - 4 * mark], high
+    return True
+
+
+def _id_lists(ids: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(ids), "<u4")))
 
 
 @cache
