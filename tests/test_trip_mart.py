@@ -39,3 +39,31 @@ def test_a_trip_can_break_several_rules(spark):
     zones = spark.createDataFrame([(1, "A", None)], "LocationID long, Borough string, Zone string")
     found = trip_mart.checked_trips({"fhv": fhv}, zones).collect()
     assert sorted(r["broken"] for r in found) == [["missing_time"], ["negative_duration", "outside_file_month", "unknown_zone"]]
+
+
+FHV = "dispatching_base_num string, pickup_datetime string, dropOff_datetime string, PUlocationID string, DOlocationID string, source_file string"
+
+
+def test_trips_are_gathered_by_month_before_they_get_zone_names(spark):
+    zones = spark.createDataFrame([(1, "A", "B")], "LocationID long, Borough string, Zone string")
+    plan = trip_mart.checked_trips({"fhv": spark.createDataFrame([], FHV)}, zones)._jdf.queryExecution().analyzed().toString()
+    assert plan.rindex("Join LeftOuter") < plan.index("RebalancePartitions")
+
+
+def test_many_months_missing_values_and_repeats_in_one_writer(spark, scratch_dir):
+    """More months than files that a writer keeps open, and a file without a month in its name."""
+    configure(spark)
+    months = [f"{year}-{month:02d}" for year in (2018, 2019) for month in range(1, 13)]
+    rows = [("B1", f"{m}-05 10:00:00", f"{m}-05 11:00:00", zone, "1.0", f"fhv_tripdata_{m}.csv.gz") for m in months for zone in ("1", None, "9")]
+    rows += [(None, None, None, None, None, "fhv_tripdata_2019-01.csv.gz"), ("B1", "2019-01-05 10:00:00", "2019-01-05 11:00:00", "1", "1", "other.csv")]
+    zones = spark.createDataFrame([(1, "A", None)], "LocationID long, Borough string, Zone string")
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    mart = trip_mart.build_trip_mart({"fhv": spark.createDataFrame(rows + rows, FHV).coalesce(1)}, zones, scratch_dir)
+    assert spark.conf.get(key) == before
+    kept = [(r["year"], r["month"], r["PULocationID"], r["pickup_borough"], r["dropoff_borough"]) for r in mart.trips.collect()]
+    assert sorted(kept, key=str) == sorted(((int(m[:4]), int(m[5:]), *pickup, "A") for m in months for pickup in ((1, "A"), (None, None))), key=str)
+    rejected = sorted((r["source_file"], *r["broken"]) for r in mart.rejected.collect())
+    unknown = [(f"fhv_tripdata_{m}.csv.gz", "unknown_zone") for m in months]
+    assert rejected == sorted([*unknown, ("fhv_tripdata_2019-01.csv.gz", "missing_time"), ("other.csv", "outside_file_month")])
+    assert all(r["rows"] == 2 * r["extra_copies"] == 2 * (r["rejected"] + r["kept"]) for r in mart.files.collect())

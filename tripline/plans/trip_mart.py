trip_mart_all_feeds: gather trips by month before they get zone names

Symptom: Building the trip mart shuffled 535 MB for 0.08 GB of trips, far more than it reads.
Evidence: 312 MB of that was the shuffle by month before the write. It carried four borough and zone names, the rules and the outcome of every trip, all of which follow from ids and times.
Fix: Trips are gathered by feed, year and month as soon as repeats are gone, and names are joined behind that shuffle. Narrow rows mean more rows to a task, so the writer keeps a file open for each month instead of sorting wide rows in memory.
Effect: at 1 GB of input CPU 970 -> 1037 s, shuffle 5.25 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 15 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5354 -> 4965 s, shuffle 30.66 -> 19.09 GB, spill 3.61 -> 4.82 GB, read 9.90 -> 9.89 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 940 -> 885 MB; with hot keys, at 1 GB of input CPU 1059 -> 902 s, shuffle 5.12 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -12,11 +12,13 @@ from tripline.functions import file_month_end, file_month_start
 from tripline.operators.aggregates import count_if
 from tripline.operators.joins import join_both_zones
 from tripline.plans.trips import canonical
+from tripline.session import setting
 
 COLUMNS = (
     "feed", "year", "month", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID",
     "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone", "trip_distance", "total_amount",
 )
+OPEN_FILES = 16
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,9 @@ def checked_trips(feeds: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
     column are one trip.  The rules: both times are there, the dropoff isn't
     before the pickup, the pickup lies in the month of its file, and zone ids
     are in the lookup unless they are missing.
+
+    Trips are gathered by feed, year and month, a large month in several tasks,
+    before they get their names, so that a write by month shuffles ids only.
     """
     parts = None
     for name, raw in feeds.items():
@@ -42,7 +47,8 @@ def checked_trips(feeds: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
         part = canonical(distinct, FEEDS[name], extra=("copies",))
         parts = part if parts is None else parts.unionByName(part)
     lookup = zones.select("LocationID", F.col("Borough").alias("borough"), F.col("Zone").alias("zone"), F.lit(True).alias("known"))
-    named = join_both_zones(parts, lookup, columns=("borough", "zone", "known"), how="left")
+    by_month = parts.hint("rebalance", "feed", "year", "month")
+    named = join_both_zones(by_month, lookup, columns=("borough", "zone", "known"), how="left")
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
     unknown = [F.col(i).isNotNull() & F.col(f"{side}_known").isNull() for i, side in (("PULocationID", "pickup"), ("DOLocationID", "dropoff"))]
     in_month = (pickup >= file_month_start("source_file")) & (pickup < file_month_end("source_file"))
@@ -62,12 +68,16 @@ def build_trip_mart(feeds: dict[str, DataFrame], zones: DataFrame, root: str) ->
     Kept and rejected trips go to ``{root}/trips/outcome=``, then by feed, year and
     month.  Those of one month are spread over as many writers as they need.  A
     rerun replaces everything.
+
+    A writer meets few months, so it keeps a file open for each instead of sorting
+    its trips; with more than ``OPEN_FILES`` it sorts the rest.
     """
     spark = zones.sparkSession
     levels = ("outcome", "feed", "year", "month")
     trips = checked_trips(feeds, zones).withColumn("outcome", F.when(F.size("broken") == 0, "kept").otherwise("rejected"))
-    writer = trips.hint("rebalance", *levels).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*levels).parquet(f"{root}/trips")
+    writer = trips.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+        writer.partitionBy(*levels).parquet(f"{root}/trips")
     written = _read_back(spark, trips, f"{root}/trips")
     kept = F.col("outcome") == "kept"
     files = written.groupBy("source_file").agg(
