@@ -160,6 +160,44 @@ def test_only_candidates_of_the_trees_are_scored():
     assert scores == pytest.approx(x[rows] @ x[0])
 
 
+def test_candidates_are_read_a_few_at_a_time():
+    x = np.random.default_rng(0).normal(size=(5000, 64))
+    read = []
+
+    class Watched:
+        def __getitem__(self, rows):
+            read.append(len(rows))
+            return x[rows]
+
+    forest = PrefixForest(x, trees=8)
+    forest.vectors = Watched()
+    forest.search(x[:1], np.array([0]), k=5, candidates=2500)
+    assert sum(read) >= 2500 and max(read) * 64 * 8 <= 2**19
+
+
+@pytest.mark.parametrize("candidates", [1, 60, 700, 5000])
+def test_search_takes_the_longest_prefix_that_brings_enough(candidates):
+    """Against going through all prefixes one by one; some vectors are equal or lie close together."""
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(800, 8))
+    x[:200] = x[0]
+    x[200:400] = x[200] + rng.normal(scale=1e-6, size=(200, 8))
+    asked = np.array([0, 200, 300, 500, 799])
+    forest = PrefixForest(x, trees=4)
+    strings = np.empty_like(forest.keys)
+    np.put_along_axis(strings, forest.order, forest.keys, 1)
+    queries = forest._strings(np.column_stack([x[asked], np.zeros(len(asked))]))
+    for q, own, (rows, scores) in zip(queries, asked, forest.search(x[asked], asked, 800, candidates), strict=True):
+        for length in range(32, -1, -1):
+            free = np.uint64(32 - length)
+            found = (strings >> free == (q >> free)[:, None]).any(0)
+            if found.sum() >= min(candidates, 800):
+                break
+        found[own] = False
+        assert rows.tolist() == np.flatnonzero(found).tolist()
+        assert scores == pytest.approx(x[rows] @ x[own])
+
+
 def test_few_or_no_vectors(spark):
     vectors = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [-3.0])], "vec_id long, embedding array<double>")
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), k=20).orderBy("rank").collect()

op3_prefix_forest_search: score candidates in small blocks, look up only prefixes that can matter

Symptom: The nearest-vector search took 1229 CPU seconds a GB, 1031 of them in Python.
Evidence: Of 640 queries on one shard, most time went to copying about 8000 candidate vectors for each query, 4 MB at a time, just to multiply them once. Another part went to looking up all 32 prefix lengths in every tree, though those beyond the sixth held too few vectors.
Fix: Candidates are copied and multiplied in blocks that fit the processor's cache. Prefixes are looked up from short to long until none holds enough vectors, and each tree lies in one piece of memory. Queries get the same candidates and the same scores.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 169 -> 166 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5704 -> 3742 s, shuffle 1.84 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 235 -> 160 s, peak JVM execution memory of a task 275 -> 275 MB; with hot keys, at 0.6 GB of input CPU 167 -> 168 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BITS = 32
+CACHED_VALUES = 65_536
 
 
 class PrefixForest:
@@ -32,9 +33,10 @@ class PrefixForest:
         scaled = vectors / longest
         rest = np.sqrt(np.maximum(0.0, 1 - (scaled * scaled).sum(1)))
         self.planes = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, trees * BITS))
-        keys = self._strings(np.column_stack([scaled, rest]))
-        self.order = np.argsort(keys, axis=0, kind="stable")
-        self.keys = np.take_along_axis(keys, self.order, 0)
+        # A row for each tree, so that what lies side by side in a tree does so in memory.
+        keys = np.ascontiguousarray(self._strings(np.column_stack([scaled, rest])).T)
+        self.order = np.argsort(keys, axis=1, kind="stable")
+        self.keys = np.take_along_axis(keys, self.order, 1)
 
     def _strings(self, x: np.ndarray) -> np.ndarray:
         bits = (x @ self.planes > 0).reshape(len(x), -1, BITS)
@@ -42,32 +44,38 @@ class PrefixForest:
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int, candidates: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query the rows and inner products of its best candidates; row ``own`` is left out."""
-        keys = self._strings(np.column_stack([queries, np.zeros(len(queries))]))
-        n, trees = self.keys.shape
-        low = np.zeros((BITS + 1, len(queries), trees), np.int64)
-        high = np.full((BITS + 1, len(queries), trees), n, np.int64)
+        keys = self._strings(np.column_stack([queries, np.zeros(len(queries))])).T
+        trees, n = self.keys.shape
+        enough = min(candidates, n)
+        low, high = [np.zeros(keys.shape, np.int64)], [np.full(keys.shape, n)]
+        # The longest prefix whose ranges could bring enough.  They overlap, so it may take a shorter one.
+        deepest = np.zeros(len(queries), np.int64)
         for length in range(1, BITS + 1):
             free = np.uint64(BITS - length)
-            for t in range(trees):
-                prefix = keys[:, t] >> free << free
-                low[length, :, t] = np.searchsorted(self.keys[:, t], prefix)
-                high[length, :, t] = np.searchsorted(self.keys[:, t], prefix + (np.uint64(1) << free))
+            first = keys >> free << free
+            after = first + (np.uint64(1) << free)
+            low.append(np.stack([np.searchsorted(tree, of) for tree, of in zip(self.keys, first, strict=True)]))
+            high.append(np.stack([np.searchsorted(tree, of) for tree, of in zip(self.keys, after, strict=True)]))
+            wide = (high[length] - low[length]).sum(0) >= enough
+            if not wide.any():
+                break
+            deepest[wide] = length
+        block = max(1, CACHED_VALUES // queries.shape[1])
         out = []
         for q, query in enumerate(queries):
-            for length in range(BITS, -1, -1):
-                # Ranges overlap, so counting them first saves marking where too few can be found.
-                if length and (high[length, q] - low[length, q]).sum() < min(candidates, n):
-                    continue
-                found = np.zeros(n, bool)
+            found = np.zeros(n, bool)
+            for length in range(deepest[q], -1, -1):
                 for t in range(trees):
-                    found[self.order[low[length, q, t] : high[length, q, t], t]] = True
-                if found.sum() >= min(candidates, n):
+                    found[self.order[t, low[length][t, q] : high[length][t, q]]] = True
+                if found.sum() >= enough:
                     break
             if own[q] >= 0:
                 found[own[q]] = False
             rows = np.flatnonzero(found)
             if len(rows) > k:
-                near = self.vectors[rows] @ query
+                # A few at a time, so that their copies stay in the processor's cache.
+                parts = np.split(rows, range(block, len(rows), block))
+                near = np.concatenate([self.vectors[part] @ query for part in parts])
                 worst = np.partition(near, -k)[-k]
                 rows = rows[near >= worst - 1e-9 * (1 + abs(worst))]
             # Row by row, so that equal vectors get equal scores to the last bit.
